@@ -94,17 +94,14 @@ def memory_scores(
         .select(*keys, order, *carried, (F.col("_block") + 1).alias("_block"), F.lit(True).alias("_ctx"))
     )
     unioned = base.unionByName(context, allowMissingColumns=True)
-    w = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(-m, -1)
-    warr = F.array(*[F.lit(float(wk)) for wk in weights])
+    w = Window.partitionBy(*keys, "_block").orderBy(order)
     out_df = unioned
     for out in inputs:
-        # Newest first, so element k (from 1) is lag k and meets weight w[k].
-        window_vals = F.reverse(F.collect_list(f"_x_{out}").over(w))
-        raw = F.aggregate(
-            F.zip_with(window_vals, warr, lambda x, wk: F.coalesce(x * wk, F.lit(0.0))),
-            F.lit(0.0),
-            lambda acc, v: acc + v,
-        )
+        # Lag k meets weight w[k]; a missing lag (before the first row) adds nothing.
+        terms = [F.coalesce(F.lag(f"_x_{out}", k).over(w), F.lit(0.0)) * F.lit(float(wk)) for k, wk in enumerate(weights, 1)]
+        raw = terms[0]
+        for term in terms[1:]:
+            raw = raw + term
         out_df = out_df.withColumn(out, F.when(F.col(order) >= m, raw).otherwise(raw / F.lit(total)))
     return out_df.filter(~F.col("_ctx")).drop("_block", "_ctx", *carried)
 

@@ -23,6 +23,7 @@ from analogcast.operators.features import build_features, load_weights
 from analogcast.operators.stations import station_assignment
 from analogcast.sources import feeds, readings, station_pages, weather_archive
 from analogcast.sources.catalog import default_station_code
+from analogcast.session import materialize
 from analogcast.sources.tables import read_table
 
 
@@ -48,6 +49,13 @@ class Pipeline:
         self.spark = spark
         self.data_dir = data_dir
         self.params = params
+        self._kept: dict = {}
+
+    def _keep(self, key, build) -> DataFrame:
+        """Materialize an intermediate once per pipeline (see :func:`materialize`)."""
+        if key not in self._kept:
+            self._kept[key] = materialize(build())
+        return self._kept[key]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -70,7 +78,8 @@ class Pipeline:
         return self.cleaned.clean
 
     def profile(self, as_of=None) -> DataFrame:
-        return P.build_weekly_profile(self.clean, as_of, self.params)
+        """Weekly profile from readings up to ``as_of``; small (2,016 rows per segment), kept once."""
+        return self._keep(("profile", as_of), lambda: P.build_weekly_profile(self.clean, as_of, self.params))
 
     @cached_property
     def weights(self) -> list[float]:
@@ -103,8 +112,11 @@ class Pipeline:
 
     def features(self, as_of=None) -> DataFrame:
         """Feature table; with ``as_of`` the profile only uses readings up to it."""
-        return build_features(
-            self.clean, self.profile(as_of), self.assignment(), self.hourly, self.weights, self.params
+        return self._keep(
+            ("features", as_of),
+            lambda: build_features(
+                self.clean, self.profile(as_of), self.assignment(), self.hourly, self.weights, self.params
+            ),
         )
 
     # ---- live feeds -----------------------------------------------------------
@@ -275,9 +287,9 @@ class Pipeline:
     def live_forecast_stages(self, as_of=None, use_weather: bool = True, use_traffic: bool = True) -> dict:
         as_of = self.resolve_as_of(as_of)
         profile = self.profile(as_of)
-        features = build_features(self.clean, profile, self.assignment(), self.hourly, self.weights, self.params)
+        features = self.features(as_of)
         ceilings = P.segment_ceilings(self.clean, self.segments, as_of, self.params.ceiling_fill)
-        conds = self.live_conditions(as_of, profile)
+        conds = self._keep(("conditions", as_of), lambda: self.live_conditions(as_of, profile))
         scenario = self.live_scenario(as_of, conds)
         stages = self.forecast(scenario, features, profile, ceilings, use_weather, use_traffic)
         stages.update(as_of=as_of, profile=profile, features=features, conditions=conds, scenario=scenario, ceilings=ceilings)

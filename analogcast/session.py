@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "analogcast", extra: dict | None = None) -> SparkSession:
@@ -34,10 +35,28 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``, if set."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
         return value
     return spark.sparkContext.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an intermediate that several stages read.
+
+    With a checkpoint folder configured the frame is written there (reliable
+    checkpoint, so a lost executor does not force a recompute from the raw
+    archive); without one it is persisted to memory and local disk.
+    """
+    if checkpoint_dir(df.sparkSession):
+        # Persist first so writing the checkpoint does not compute the frame a second time.
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        written = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return written
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder; set ``fallback`` only when none is configured."""
     current = checkpoint_dir(spark)
