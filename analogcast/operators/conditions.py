@@ -47,6 +47,34 @@ def moments_for(as_of, current: DataFrame, recent: DataFrame) -> DataFrame:
     return cur.join(rec, how="full").select(_ts(as_of).alias("as_of"), "current_id", "recent_id")
 
 
+def _latest_by_time(moments: DataFrame, snaps: DataFrame, time_col: str, out: str, lookback_days: int) -> DataFrame:
+    """Per moment, the newest snapshot whose ``time_col`` is at or before it, within ``lookback_days``.
+
+    An as-of join written as an equi-join on day buckets: each moment meets
+    only the snapshots of its own and the previous days, so the work is spread
+    over many tasks however long the feed history grows.
+    """
+    def day(c):
+        return F.unix_date(F.to_date(c))
+
+    m = moments.select("as_of", F.explode(F.sequence(day(F.col("as_of")) - lookback_days, day(F.col("as_of")))).alias("_day"))
+    s = snaps.select(F.col("snapshot_id").alias("_id"), F.col(time_col).alias("_t")).withColumn("_day", day(F.col("_t")))
+    return (
+        m.join(s, "_day")
+        .filter(F.col("_t") <= F.col("as_of"))
+        .groupBy("as_of")
+        .agg(F.max_by("_id", F.struct("_t", "_id")).alias(out))
+    )
+
+
+def moments_table(moments: DataFrame, current: DataFrame, recent: DataFrame, lookback_days: int = 2) -> DataFrame:
+    """``as_of, current_id, recent_id`` for many moments at once (see :func:`moments_for`)."""
+    m = moments.select("as_of").distinct()
+    cur = _latest_by_time(m, current, "as_of", "current_id", lookback_days)
+    rec = _latest_by_time(m, recent, "start", "recent_id", lookback_days)
+    return m.join(cur, "as_of", "left").join(rec, "as_of", "left")
+
+
 def resolve_current_speeds(
     moments: DataFrame,
     current_rows: DataFrame,

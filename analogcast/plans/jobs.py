@@ -27,6 +27,7 @@ from analogcast.sources.catalog import segment_centroids as _segment_centroids
 from analogcast.sources.catalog import station_directory as _station_directory
 from analogcast.sources.road_volumes import road_volume_table as _road_volume_table
 from analogcast.sources.requests import resolve_scenarios
+from analogcast.sinks import documents as D
 
 
 def _pl(spark, data_dir, params=None) -> Pipeline:
@@ -433,3 +434,128 @@ def live_forecast(spark: SparkSession, data_dir: str, as_of=None, use_weather: b
     Segments with status ``ok`` get H rows; the others one row with their status.
     """
     return _bands_with_status(_stages(spark, data_dir, as_of, use_weather, use_traffic))
+
+
+_WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
+
+def _day_choice(day: str, on: datetime) -> tuple[list[int], int]:
+    """Allowed weekdays and baseline weekday of a day choice seen on date ``on``."""
+    d0 = on.weekday()
+    c = str(day).strip().lower()
+    if c == "today":
+        return [d0], d0
+    if c == "weekday":
+        return [0, 1, 2, 3, 4], (1 if d0 >= 5 else d0)
+    if c == "weekend":
+        return [5, 6], max(5, d0)
+    if c in _WEEKDAYS:
+        n = _WEEKDAYS.index(c)
+        return [n], n
+    if c.isdigit() and 0 <= int(c) <= 6:
+        return [int(c)], int(c)
+    raise ValueError(f"unknown day choice: {day!r}")
+
+
+def typical_day_outlook(spark: SparkSession, data_dir: str, day: str = "friday", clock: str = "17:30", on=None) -> DataFrame:
+    """Percentile speed bands for a chosen weekday and clock time.
+
+    History at exactly that slot (the day's own class when too few), both
+    memory scores zero and the profile median as the starting speed. The
+    forecast steps are dated from ``on`` (default: the newest reading's date).
+    Segments with status ``ok`` get H rows; the others one row with their status.
+    """
+    pl = _pl(spark, data_dir)
+    on = pl.resolve_as_of(on) if on is not None else pl.latest_reading
+    if on is None:
+        raise ValueError("no clean readings to date the outlook from")
+    hh, mm = (int(x) for x in clock.strip().split(":"))
+    start = on.replace(hour=hh, minute=mm, second=0, microsecond=0)
+    days, baseline_dow = _day_choice(day, start)
+    return _bands_with_status(pl.typical_stages(days, baseline_dow, start))
+
+
+def history_report(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Recorded speeds of catalog segments in a date range, capped at 85, ISO times, null speeds kept."""
+    pl = _pl(spark, data_dir)
+    rows = R.date_range(pl.clean, start, end)
+    cap = pl.params.report_speed_cap
+    return rows.select(
+        "pair_id",
+        "seq",
+        F.date_format(F.col("snapped"), D.ISO_FORMAT).alias("insert_time"),
+        F.when(F.col("speed") > cap, F.lit(cap)).otherwise(F.col("speed")).alias("speed"),
+    )
+
+
+def report_documents(spark: SparkSession, data_dir: str, start=None, end=None, out_dir=None, run_label=None) -> DataFrame:
+    """The history report as one nested JSON document per segment; written gzipped when ``out_dir`` is given."""
+    pl = _pl(spark, data_dir)
+    rows = R.date_range(pl.clean, start, end)
+    cap = pl.params.report_speed_cap
+    report = rows.select(
+        "pair_id",
+        "seq",
+        "snapped",
+        F.date_format(F.col("snapped"), D.ISO_FORMAT).alias("insert_time"),
+        F.when(F.col("speed") > cap, F.lit(cap)).otherwise(F.col("speed")).alias("speed"),
+    )
+    docs = D.report_documents(report, start, end)
+    if out_dir is not None:
+        D.write_documents(docs, out_dir, run_label or "report")
+    return docs
+
+
+def model_documents(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
+    """The weekly profile as one keyed document per segment and weekday; written when ``out_dir`` is given."""
+    docs = D.model_documents(_pl(spark, data_dir).profile())
+    if out_dir is not None:
+        docs.write.mode("overwrite").option("compression", "gzip").json(out_dir)
+    return docs
+
+
+def forecast_documents(spark: SparkSession, data_dir: str, as_of=None, out_dir=None) -> DataFrame:
+    """One nested forecast document per catalog segment; written under a folder per run when ``out_dir`` is given."""
+    pl = _pl(spark, data_dir)
+    st = pl.live_forecast_stages(as_of)
+    docs = D.forecast_documents(_bands_with_status(st), st["as_of"])
+    if out_dir is not None:
+        D.write_documents(docs, out_dir, st["as_of"].strftime("%Y%m%dT%H%M%S"))
+    return docs
+
+
+def stream_conditions(spark: SparkSession, data_dir: str, folder=None, as_of=None) -> DataFrame:
+    """Six-hour live traffic score and current speed of every feed segment at every snapshot moment,
+    maintained by a stream over the landed snapshots.
+
+    ``folder`` holds the stream's checkpoint, snapshot store and output (default:
+    under the session's checkpoint folder). The profile is built from readings
+    at or before ``as_of`` (default: all readings).
+    """
+    from analogcast.streaming import feeds as S
+
+    pl = _pl(spark, data_dir)
+    profile = pl.full_profile(pl.profile(as_of))
+    folder = folder or S.work_folder(spark, "stream_conditions")
+    return S.run_stream_conditions(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", profile, pl.weights, folder)
+
+
+def stream_forecasts(spark: SparkSession, data_dir: str, folder=None) -> DataFrame:
+    """Forecast documents issued by a stream over the landed current-feed snapshots.
+
+    Each micro-batch issues and archives a forecast run for its newest valid
+    snapshot under ``<folder>/documents/run=<time>``; the result lists every
+    archived document with its run.
+    """
+    from analogcast.streaming import feeds as S
+
+    folder = folder or S.work_folder(spark, "stream_forecasts")
+    docs_folder = f"{folder}/documents"
+
+    def issue(as_of, label):
+        forecast_documents(spark, data_dir, as_of=as_of, out_dir=docs_folder)
+
+    runs = S.forecast_batches(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", folder, issue)
+    if runs.limit(1).count() == 0:
+        return spark.createDataFrame([], "run string, doc string")
+    return spark.read.text(docs_folder).select(F.col("run").cast("string").alias("run"), F.col("value").alias("doc"))

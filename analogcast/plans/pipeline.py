@@ -261,14 +261,19 @@ class Pipeline:
         ceilings: DataFrame,
         use_weather: bool,
         use_traffic: bool,
+        borrow: bool = True,
     ) -> dict[str, DataFrame]:
-        """Every stage of the analog forecast for a conditions frame."""
+        """Every stage of the analog forecast for a conditions frame.
+
+        With ``borrow`` the baseline also covers live-feed segments without a
+        profile, through the donor's profile.
+        """
         p = self.params
         history, cands, levelled, relaxed, chosen = A.search_analogs(features, scenario, use_weather, use_traffic, p)
         futures = A.analog_futures(chosen, features, p.horizon)
         quant = FC.horizon_quantiles(futures, relaxed, p.horizon)
         starts = scenario.select(*A.KEYS, F.col("forecast_tick").alias("start_tick"), "baseline_week_slot")
-        base = FC.baseline_ahead(starts, self.full_profile(profile), p.horizon)
+        base = FC.baseline_ahead(starts, self.full_profile(profile) if borrow else profile, p.horizon)
         blended = FC.blend_forecast(quant, base, ceilings, scenario, p)
         spread = FC.spread_percentiles(blended, base, p)
         return {
@@ -296,3 +301,50 @@ class Pipeline:
         catalog = self.segments.select("pair_id").distinct().withColumn("scenario_id", F.lit(0))
         stages["coverage"] = FC.forecast_coverage(catalog, scenario, stages["relaxed"])
         return stages
+
+    def typical_scenario(self, profile: DataFrame, days, baseline_dow: int, start: datetime, scenario_id: int = 0) -> DataFrame:
+        """Conditions of a typical-day outlook: both scores zero, radius zero, current speed the profile median.
+
+        ``start`` gives the clock time (snapped to the grid) and the dates of the
+        forecast steps; the baseline and the analogs' slot come from ``baseline_dow``.
+        """
+        days = [int(d) for d in days]
+        cls = [5, 6] if all(d >= 5 for d in days) else [0, 1, 2, 3, 4]
+        slot = moment_week_slot(start) % SLOTS_PER_DAY
+        ws = int(baseline_dow) * SLOTS_PER_DAY + slot
+        med = P.with_week_slot(profile).filter(F.col("week_slot") == ws)
+        return med.select(
+            F.lit(scenario_id).alias("scenario_id"),
+            "pair_id",
+            F.lit(0.0).alias("traffic_score"),
+            F.lit(0.0).alias("weather_score"),
+            F.col("p50").alias("current_speed"),
+            F.lit(ws).alias("target_week_slot"),
+            F.array(*[F.lit(d) for d in days]).alias("days"),
+            F.array(*[F.lit(d) for d in cls]).alias("class_days"),
+            F.lit(0).alias("radius_minutes"),
+            F.lit(None).cast("long").alias("start_tick"),
+            F.lit(None).cast("long").alias("end_tick"),
+            F.lit(moment_tick(start)).cast("long").alias("forecast_tick"),
+            F.lit(ws).alias("baseline_week_slot"),
+        )
+
+    @cached_property
+    def latest_reading(self) -> datetime | None:
+        """Snapped time of the newest clean reading."""
+        return _scalar(self.clean.agg(F.max("snapped").alias("m")), "m")
+
+    def typical_stages(self, days, baseline_dow: int, start: datetime) -> dict:
+        """Every stage of a typical-day outlook over all history."""
+        profile = self.profile()
+        features = self.features()
+        ceilings = P.segment_ceilings(self.clean, self.segments, None, self.params.ceiling_fill)
+        scenario = self.typical_scenario(profile, days, baseline_dow, start)
+        stages = self.forecast(scenario, features, profile, ceilings, False, False, borrow=False)
+        catalog = self.segments.select("pair_id").distinct().withColumn("scenario_id", F.lit(0))
+        coverage = FC.forecast_coverage(catalog, scenario, stages["relaxed"])
+        stages["coverage"] = coverage.withColumn(
+            "status", F.when(F.col("status") == "no_live_data", F.lit("insufficient_history")).otherwise(F.col("status"))
+        )
+        stages.update(profile=profile, features=features, scenario=scenario, ceilings=ceilings)
+        return stages
