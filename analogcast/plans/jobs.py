@@ -559,3 +559,132 @@ def stream_forecasts(spark: SparkSession, data_dir: str, folder=None) -> DataFra
     if runs.limit(1).count() == 0:
         return spark.createDataFrame([], "run string, doc string")
     return spark.read.text(docs_folder).select(F.col("run").cast("string").alias("run"), F.col("value").alias("doc"))
+
+
+def _request_scenarios(pl: Pipeline, req: DataFrame, conds: DataFrame, profile: DataFrame, as_of) -> dict:
+    """Distinct forecast scenarios of the live and typical requests, keyed by the smallest request id sharing them.
+
+    Requests asking the same question share one analog search; ``members``
+    maps every request to its scenario.
+    """
+    from analogcast.plans.pipeline import moment_tick
+    from analogcast.sources.requests import class_days
+
+    live = req.filter(F.col("mode") == "live")
+    typical = req.filter(F.col("mode") == "typical")
+    live_sig = ["days", "use_weather", "use_traffic", "range_start", "range_end"]
+    typ_sig = ["days", "baseline_dow", "start"]
+    live_ids = live.groupBy(*live_sig).agg(F.min("request_id").alias("scenario_id"))
+    typ_ids = typical.groupBy(*typ_sig).agg(F.min("request_id").alias("scenario_id"))
+    members = live.join(live_ids, live_sig, "left").select("request_id", "scenario_id").unionByName(
+        typical.join(typ_ids, typ_sig).select("request_id", "scenario_id")
+    )
+    ws = moment_week_slot(as_of)
+    # Every live scenario covers every feed segment: the small, deduplicated scenario table is broadcast.
+    live_sc = conds.crossJoin(F.broadcast(live_ids)).select(
+        "scenario_id",
+        "pair_id",
+        "traffic_score",
+        "weather_score",
+        "current_speed",
+        F.lit(ws).alias("target_week_slot"),
+        "days",
+        class_days(F.col("days")).alias("class_days"),
+        A.severity_radius(F.col("weather_score"), pl.params).alias("radius_minutes"),
+        F.floor((F.unix_micros(F.col("range_start").cast("timestamp")) / 1000000 + 150) / 300).cast("long").alias("start_tick"),
+        F.floor((F.unix_micros(F.col("range_end").cast("timestamp")) / 1000000 + 150) / 300).cast("long").alias("end_tick"),
+        F.lit(moment_tick(as_of)).cast("long").alias("forecast_tick"),
+        F.lit(ws).alias("baseline_week_slot"),
+        "use_weather",
+        "use_traffic",
+    )
+    slot = F.pmod(F.floor((F.unix_micros(F.col("start").cast("timestamp")) / 1000000 + 150) / 300) + 864, 288)
+    typ = typ_ids.withColumn("week_slot", (F.col("baseline_dow") * 288 + slot).cast("int"))
+    med = P.with_week_slot(profile).select("pair_id", "week_slot", "p50")
+    typ_sc = typ.join(med, "week_slot").select(
+        "scenario_id",
+        "pair_id",
+        F.lit(0.0).alias("traffic_score"),
+        F.lit(0.0).alias("weather_score"),
+        F.col("p50").alias("current_speed"),
+        F.col("week_slot").alias("target_week_slot"),
+        "days",
+        class_days(F.col("days")).alias("class_days"),
+        F.lit(0).alias("radius_minutes"),
+        F.lit(None).cast("long").alias("start_tick"),
+        F.lit(None).cast("long").alias("end_tick"),
+        F.floor((F.unix_micros(F.col("start").cast("timestamp")) / 1000000 + 150) / 300).cast("long").alias("forecast_tick"),
+        F.col("week_slot").alias("baseline_week_slot"),
+        F.lit(False).alias("use_weather"),
+        F.lit(False).alias("use_traffic"),
+    )
+    return {"members": members, "scenarios": live_sc.unionByName(typ_sc)}
+
+
+def request_forecasts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Answer every submitted request in one run at ``as_of`` (default: the newest feed moment).
+
+    Live requests use the conditions at ``as_of`` with their own days, filters
+    and date range; typical requests their day and clock with scores zero;
+    report requests get the history report of their date range. Rows carry
+    ``request_id, mode, pair_id`` and either a forecast step (``status,
+    horizon, ts`` and the speed bands) or a report row (``seq, insert_time,
+    speed``). An invalid request gives one row with status ``invalid_request``.
+    """
+    pl = _pl(spark, data_dir)
+    as_of = pl.resolve_as_of(as_of)
+    req = pl._keep(("requests",), lambda: resolve_scenarios(pl.table("forecast_requests")))
+    profile = pl.profile(as_of)
+    features = pl.features(as_of)
+    ceilings = P.segment_ceilings(pl.clean, pl.segments, as_of, pl.params.ceiling_fill)
+    conds = pl._keep(("conditions", as_of), lambda: pl.live_conditions(as_of, profile))
+    sc = _request_scenarios(pl, req, conds, profile, as_of)
+    scenarios = pl._keep(("request_scenarios", as_of), lambda: sc["scenarios"])
+    parts = []
+    for uw in (True, False):
+        for ut in (True, False):
+            group = scenarios.filter((F.col("use_weather") == uw) & (F.col("use_traffic") == ut))
+            st = pl.forecast(group, features, profile, ceilings, uw, ut)
+            keys = group.select(*A.KEYS).distinct()
+            cov = keys.join(st["relaxed"].select(*A.KEYS, "status"), A.KEYS, "left").select(
+                *A.KEYS, F.coalesce(F.col("status"), F.lit("insufficient_history")).alias("status")
+            )
+            bands = st["bands"].join(st["baseline"].select(*A.KEYS, "horizon", "ts"), [*A.KEYS, "horizon"])
+            parts.append(cov.join(bands, A.KEYS, "left"))
+    answers = parts[0]
+    for part in parts[1:]:
+        answers = answers.unionByName(part)
+    catalog = pl.segments.select("pair_id").distinct()
+    members = sc["members"].join(req.select("request_id", "mode"), "request_id")
+    # One answer per request and catalog segment; segments a scenario could not cover get a status only.
+    wanted = catalog.crossJoin(F.broadcast(members))
+    covered = wanted.join(answers, ["scenario_id", "pair_id"], "left").select(
+        "request_id",
+        "mode",
+        "pair_id",
+        F.coalesce(
+            F.col("status"),
+            F.when(F.col("mode") == "live", F.lit("no_live_data")).otherwise(F.lit("insufficient_history")),
+        ).alias("status"),
+        "horizon",
+        "ts",
+        *FORECAST_STATS,
+    )
+    reports = req.filter(F.col("mode") == "report").select("request_id", "mode", "range_start", "range_end")
+    clean = pl.clean
+    cap = pl.params.report_speed_cap
+    in_range = (F.col("range_start").isNull() | (F.col("snapped") >= F.col("range_start"))) & (
+        F.col("range_end").isNull() | (F.col("snapped") <= F.col("range_end"))
+    )
+    report_rows = clean.join(F.broadcast(reports), in_range).select(
+        "request_id",
+        "mode",
+        "pair_id",
+        "seq",
+        F.date_format(F.col("snapped"), D.ISO_FORMAT).alias("insert_time"),
+        F.when(F.col("speed") > cap, F.lit(cap)).otherwise(F.col("speed")).alias("speed"),
+    )
+    invalid = req.filter(F.col("mode") == "invalid").select(
+        "request_id", "mode", F.lit(None).cast("long").alias("pair_id"), F.lit("invalid_request").alias("status")
+    )
+    return covered.unionByName(report_rows, allowMissingColumns=True).unionByName(invalid, allowMissingColumns=True)
