@@ -37,7 +37,11 @@ def segment_mean_speed(clean: DataFrame) -> DataFrame:
 
 
 def raw_profile_quantiles(clean: DataFrame) -> DataFrame:
-    """Exact statistics of every occupied (segment, weekday, slot) cell, plus the segment mean."""
+    """Exact statistics of every occupied (segment, weekday, slot) cell, plus the segment mean.
+
+    The mean comes from a window over the segment's cells (at most 2,016 rows),
+    which leaves the cells partitioned by segment for the fill and smoothing steps.
+    """
     cells = (
         clean.filter(F.col("speed").isNotNull())
         .groupBy("pair_id", "dow", "slot")
@@ -49,8 +53,8 @@ def raw_profile_quantiles(clean: DataFrame) -> DataFrame:
             F.sum("speed").alias("_sum"),
         )
     )
-    means = cells.groupBy("pair_id").agg((F.sum("_sum") / F.sum("n")).alias("mean_speed"))
-    return cells.join(means, "pair_id").select(
+    seg = Window.partitionBy("pair_id")
+    return cells.select(
         "pair_id",
         "dow",
         "slot",
@@ -58,7 +62,7 @@ def raw_profile_quantiles(clean: DataFrame) -> DataFrame:
         "p_min",
         *[F.col("_q")[i].alias(name) for i, name in enumerate(_MIDDLE_STATS)],
         "p_max",
-        "mean_speed",
+        (F.sum("_sum").over(seg) / F.sum("n").over(seg)).alias("mean_speed"),
     )
 
 
@@ -90,21 +94,32 @@ def fill_profile(raw: DataFrame) -> DataFrame:
     """Complete the 7 x 288 grid of every profiled segment.
 
     An empty cell takes the nearest earlier occupied slot of its weekday; leading
-    empty slots take the segment's mean speed.
+    empty slots take the segment's mean speed. Each segment's occupied cells (at
+    most 2,016) are gathered into one map and the grid is generated from it, so
+    the cell aggregate is computed once and stays partitioned by segment.
     """
-    segs = raw.groupBy("pair_id").agg(F.first("mean_speed").alias("mean_speed"))
+    cell = F.struct(*PROFILE_STATS)
+    segs = raw.groupBy("pair_id").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct((F.col("dow") * SLOTS_PER_DAY + F.col("slot")).alias("ws"), cell.alias("c")))
+        ).alias("_cells"),
+        F.first("mean_speed").alias("mean_speed"),
+    )
     grid = segs.select(
-        "pair_id", "mean_speed", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_WEEK - 1))).alias("ws")
+        "pair_id",
+        "mean_speed",
+        F.posexplode(
+            F.transform(F.sequence(F.lit(0), F.lit(SLOTS_PER_WEEK - 1)), lambda ws: F.try_element_at(F.col("_cells"), ws))
+        ).alias("ws", "_cell"),
     ).select(
         "pair_id",
         "mean_speed",
         F.floor(F.col("ws") / SLOTS_PER_DAY).cast("int").alias("dow"),
-        (F.col("ws") % SLOTS_PER_DAY).cast("int").alias("slot"),
+        F.pmod(F.col("ws"), F.lit(SLOTS_PER_DAY)).cast("int").alias("slot"),
+        "_cell",
     )
-    cells = raw.select("pair_id", "dow", "slot", F.struct(*PROFILE_STATS).alias("_cell"))
-    joined = grid.join(cells, ["pair_id", "dow", "slot"], "left")
     w = Window.partitionBy("pair_id", "dow").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    carried = joined.withColumn("_cell", F.last("_cell", ignorenulls=True).over(w))
+    carried = grid.withColumn("_cell", F.last("_cell", ignorenulls=True).over(w))
     return carried.select(
         "pair_id",
         "dow",
@@ -116,19 +131,31 @@ def fill_profile(raw: DataFrame) -> DataFrame:
 def smooth_profile(filled: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
     """Circular moving mean of slots ``i - before .. i + after`` within each weekday, rounded.
 
-    The day's edges are padded with wrapped copies so an ordinary row frame applies.
+    Each (segment, weekday) gathers its 288 filled slots into an array; every
+    smoothed value is the mean of the wrapped neighbours, summed in slot order.
     """
     before, after = params.smoothing_before, params.smoothing_after
-    tail = filled.filter(F.col("slot") >= SLOTS_PER_DAY - before).withColumn(
-        "slot", F.col("slot") - SLOTS_PER_DAY
-    )
-    head = filled.filter(F.col("slot") < after).withColumn("slot", F.col("slot") + SLOTS_PER_DAY)
-    padded = filled.unionByName(tail).unionByName(head)
-    w = Window.partitionBy("pair_id", "dow").orderBy("slot").rowsBetween(-before, after)
-    smoothed = padded.select(
-        "pair_id", "dow", "slot", *[round_half_away(F.avg(s).over(w)).alias(s) for s in PROFILE_STATS]
+    width = float(before + after + 1)
+    days = filled.groupBy("pair_id", "dow").agg(
+        F.array_sort(F.collect_list(F.struct("slot", *PROFILE_STATS))).alias("_a")
     )
-    return smoothed.filter(F.col("slot").between(0, SLOTS_PER_DAY - 1))
+    offsets = F.sequence(F.lit(-before), F.lit(after))
+
+    def smoothed(stat: str):
+        def at(i):
+            total = F.aggregate(
+                offsets,
+                F.lit(0.0),
+                lambda acc, k: acc + F.element_at(F.col("_a"), F.pmod(i + k, F.lit(SLOTS_PER_DAY)) + 1)[stat],
+            )
+            return round_half_away(total / F.lit(width))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1)), at).alias(stat)
+
+    arrays = days.select("pair_id", "dow", *[smoothed(s) for s in PROFILE_STATS])
+    return arrays.select(
+        "pair_id", "dow", F.posexplode(F.arrays_zip(*PROFILE_STATS)).alias("slot", "_v")
+    ).select("pair_id", "dow", F.col("slot").cast("int").alias("slot"), *[F.col(f"_v.{s}").alias(s) for s in PROFILE_STATS])
 
 
 def build_weekly_profile(clean: DataFrame, as_of=None, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:

@@ -28,6 +28,7 @@ from analogcast.sources.catalog import station_directory as _station_directory
 from analogcast.sources.road_volumes import road_volume_table as _road_volume_table
 from analogcast.sources.requests import resolve_scenarios
 from analogcast.sinks import documents as D
+from analogcast.session import broadcast_if_small
 
 
 def _pl(spark, data_dir, params=None) -> Pipeline:
@@ -131,9 +132,18 @@ def profile_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.smooth_profile(P.fill_profile(P.raw_profile_quantiles(pl.clean)), pl.params).select(*P.PROFILE_COLUMNS)
 
 
-def weekly_profile(spark: SparkSession, data_dir: str, as_of=None, stored: DataFrame | None = None) -> DataFrame:
-    """Smoothed weekly profile; segments already in ``stored`` keep their stored rows."""
+def weekly_profile(spark: SparkSession, data_dir: str, as_of=None, stored: DataFrame | None = None, store=None) -> DataFrame:
+    """Smoothed weekly profile; segments already stored keep their stored rows.
+
+    ``stored`` is a profile table already read; ``store`` a profile table folder
+    to which the profiles of segments it does not hold are appended.
+    """
     built = _pl(spark, data_dir).profile(as_of)
+    if store is not None:
+        from analogcast.sinks.tables import append_new_profiles, read_stored_profiles
+
+        append_new_profiles(built, store)
+        return read_stored_profiles(spark, store)
     if stored is None:
         return built
     return P.merge_profiles(stored, built)
@@ -581,7 +591,7 @@ def _request_scenarios(pl: Pipeline, req: DataFrame, conds: DataFrame, profile:
     )
     ws = moment_week_slot(as_of)
     # Every live scenario covers every feed segment: the small, deduplicated scenario table is broadcast.
-    live_sc = conds.crossJoin(F.broadcast(live_ids)).select(
+    live_sc = conds.crossJoin(broadcast_if_small(live_ids)).select(
         "scenario_id",
         "pair_id",
         "traffic_score",
@@ -657,7 +667,7 @@ def request_forecasts(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     catalog = pl.segments.select("pair_id").distinct()
     members = sc["members"].join(req.select("request_id", "mode"), "request_id")
     # One answer per request and catalog segment; segments a scenario could not cover get a status only.
-    wanted = catalog.crossJoin(F.broadcast(members))
+    wanted = catalog.crossJoin(broadcast_if_small(members))
     covered = wanted.join(answers, ["scenario_id", "pair_id"], "left").select(
         "request_id",
         "mode",
@@ -676,7 +686,7 @@ def request_forecasts(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     in_range = (F.col("range_start").isNull() | (F.col("snapped") >= F.col("range_start"))) & (
         F.col("range_end").isNull() | (F.col("snapped") <= F.col("range_end"))
     )
-    report_rows = clean.join(F.broadcast(reports), in_range).select(
+    report_rows = clean.join(broadcast_if_small(reports), in_range).select(
         "request_id",
         "mode",
         "pair_id",

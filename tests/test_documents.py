@@ -37,3 +37,19 @@ def test_report_documents_written_gzipped(spark, small_dir, tmp_path):
         assert all(s == "null" or s <= 85 for s in doc[key]["speed"])
         total += len(doc[key]["speed"])
     assert total == report.count()
+
+
+def test_profile_store_appends_only_new_segments(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    store = str(tmp_path / "profiles")
+    built = jobs.weekly_profile(spark, small_dir)
+    ids = sorted(r[0] for r in built.select("pair_id").distinct().collect())
+    # Seed the store with one segment whose stored values differ from a fresh build.
+    seeded = built.filter(F.col("pair_id") == ids[0]).withColumn("p50", F.lit(-1.0))
+    seeded.write.partitionBy("pair_id").parquet(store)
+    out = jobs.weekly_profile(spark, small_dir, store=store)
+    assert out.count() == built.count()
+    assert out.filter(F.col("pair_id") == ids[0]).filter(F.col("p50") != -1.0).count() == 0
+    again = jobs.weekly_profile(spark, small_dir, store=store)
+    assert again.count() == built.count()
