@@ -546,7 +546,7 @@ def stream_conditions(spark: SparkSession, data_dir: str, folder=None, as_of=Non
 
     pl = _pl(spark, data_dir)
     profile = pl.full_profile(pl.profile(as_of))
-    folder = folder or S.work_folder(spark, "stream_conditions")
+    folder = folder or S.work_folder(spark, "stream_conditions", f"{data_dir}|{as_of}")
     return S.run_stream_conditions(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", profile, pl.weights, folder)
 
 
@@ -559,7 +559,7 @@ def stream_forecasts(spark: SparkSession, data_dir: str, folder=None) -> DataFra
     """
     from analogcast.streaming import feeds as S
 
-    folder = folder or S.work_folder(spark, "stream_forecasts")
+    folder = folder or S.work_folder(spark, "stream_forecasts", data_dir)
     docs_folder = f"{folder}/documents"
 
     def issue(as_of, label):
