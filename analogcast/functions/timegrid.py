@@ -66,6 +66,16 @@ def parse_mixed_timestamp(text: Column) -> Column:
     )
 
 
+def with_parsed_time(df, text_col: str = "insert_time", out: str = "ts"):
+    """``df`` plus the parsed time of ``text_col`` as ``out``, evaluated once per row.
+
+    The parse is produced by a generator, which filters on ``out`` cannot be
+    pushed through; otherwise a later ``out IS NOT NULL`` filter would be
+    rewritten into a second evaluation of the whole parse.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse_mixed_timestamp(F.col(text_col)).alias(out)))))
+
+
 def tick_of(ts: Column) -> Column:
     """Five-minute index since the epoch, halves rounding up."""
     return F.floor((wall_seconds(ts) + STEP_SECONDS // 2) / STEP_SECONDS).cast("long")

@@ -94,15 +94,16 @@ def memory_scores(
         .select(*keys, order, *carried, (F.col("_block") + 1).alias("_block"), F.lit(True).alias("_ctx"))
     )
     unioned = base.unionByName(context, allowMissingColumns=True)
-    w = Window.partitionBy(*keys, "_block").orderBy(order)
-    out_df = unioned
+    # One sliding frame of the previous m rows carries every input; newest first, element k is lag k.
+    w = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(-m, -1)
+    frame = F.reverse(F.collect_list(F.struct(*[F.col(c).alias(c) for c in carried])).over(w))
+    warr = F.array(*[F.lit(float(wk)) for wk in weights])
+    out_df = unioned.withColumn("_frame", frame)
     for out in inputs:
-        # Lag k meets weight w[k]; a missing lag (before the first row) adds nothing.
-        terms = [F.coalesce(F.lag(f"_x_{out}", k).over(w), F.lit(0.0)) * F.lit(float(wk)) for k, wk in enumerate(weights, 1)]
-        raw = terms[0]
-        for term in terms[1:]:
-            raw = raw + term
+        terms = F.zip_with(F.col("_frame"), warr, lambda x, wk: F.coalesce(x[f"_x_{out}"] * wk, F.lit(0.0)))
+        raw = F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v)
         out_df = out_df.withColumn(out, F.when(F.col(order) >= m, raw).otherwise(raw / F.lit(total)))
+    out_df = out_df.drop("_frame")
     return out_df.filter(~F.col("_ctx")).drop("_block", "_ctx", *carried)
 
 

@@ -31,8 +31,8 @@ from analogcast.sinks import documents as D
 from analogcast.session import broadcast_if_small
 
 
-def _pl(spark, data_dir, params=None) -> Pipeline:
-    return Pipeline(spark, data_dir, params or DEFAULT_PARAMS)
+def _pl(spark, data_dir, params=None, reuse: bool = False) -> Pipeline:
+    return Pipeline(spark, data_dir, params or DEFAULT_PARAMS, reuse)
 
 
 # ---- raw archive ---------------------------------------------------------------
@@ -244,7 +244,7 @@ def reading_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     """The feature table of all profiled segments."""
     from analogcast.operators.features import FEATURE_COLUMNS
 
-    return _pl(spark, data_dir).features(as_of).select(*FEATURE_COLUMNS)
+    return _pl(spark, data_dir, reuse=True).features(as_of).select(*FEATURE_COLUMNS)
 
 
 # ---- live feeds and pages ------------------------------------------------------
@@ -340,7 +340,7 @@ def scenario_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- analog search and forecasts -----------------------------------------------
 
 def _stages(spark, data_dir, as_of=None, use_weather=True, use_traffic=True) -> dict:
-    return _pl(spark, data_dir).live_forecast_stages(as_of, use_weather, use_traffic)
+    return _pl(spark, data_dir, reuse=True).live_forecast_stages(as_of, use_weather, use_traffic)
 
 
 def weather_band_matches(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -423,7 +423,7 @@ def forecast_coverage(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 def travel_time_bands(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Travel-time bands from the speed bands and segment lengths."""
-    pl = _pl(spark, data_dir)
+    pl = _pl(spark, data_dir, reuse=True)
     st = pl.live_forecast_stages(as_of)
     return FC.travel_time_bands(st["bands"].select("pair_id", "horizon", *FORECAST_STATS), pl.segments).select(
         "pair_id", "horizon", *TRAVEL_STATS
@@ -475,7 +475,7 @@ def typical_day_outlook(spark: SparkSession, data_dir: str, day: str = "friday",
     forecast steps are dated from ``on`` (default: the newest reading's date).
     Segments with status ``ok`` get H rows; the others one row with their status.
     """
-    pl = _pl(spark, data_dir)
+    pl = _pl(spark, data_dir, reuse=True)
     on = pl.resolve_as_of(on) if on is not None else pl.latest_reading
     if on is None:
         raise ValueError("no clean readings to date the outlook from")
@@ -526,7 +526,7 @@ def model_documents(spark: SparkSession, data_dir: str, out_dir=None) -> DataFra
 
 def forecast_documents(spark: SparkSession, data_dir: str, as_of=None, out_dir=None) -> DataFrame:
     """One nested forecast document per catalog segment; written under a folder per run when ``out_dir`` is given."""
-    pl = _pl(spark, data_dir)
+    pl = _pl(spark, data_dir, reuse=True)
     st = pl.live_forecast_stages(as_of)
     docs = D.forecast_documents(_bands_with_status(st), st["as_of"])
     if out_dir is not None:
@@ -544,7 +544,7 @@ def stream_conditions(spark: SparkSession, data_dir: str, folder=None, as_of=Non
     """
     from analogcast.streaming import feeds as S
 
-    pl = _pl(spark, data_dir)
+    pl = _pl(spark, data_dir, reuse=True)
     profile = pl.full_profile(pl.profile(as_of))
     folder = folder or S.work_folder(spark, "stream_conditions", f"{data_dir}|{as_of}")
     return S.run_stream_conditions(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", profile, pl.weights, folder)
@@ -641,7 +641,7 @@ def request_forecasts(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     horizon, ts`` and the speed bands) or a report row (``seq, insert_time,
     speed``). An invalid request gives one row with status ``invalid_request``.
     """
-    pl = _pl(spark, data_dir)
+    pl = _pl(spark, data_dir, reuse=True)
     as_of = pl.resolve_as_of(as_of)
     req = pl._keep(("requests",), lambda: resolve_scenarios(pl.table("forecast_requests")))
     profile = pl.profile(as_of)

@@ -45,10 +45,13 @@ def moment_week_slot(ts: datetime) -> int:
 class Pipeline:
     """Lazily derived frames of the forecaster over the tables in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, params: ForecastParams = DEFAULT_PARAMS):
+    def __init__(self, spark: SparkSession, data_dir: str, params: ForecastParams = DEFAULT_PARAMS, reuse: bool = False):
+        """With ``reuse`` the clean readings are materialized once, for jobs that read them many times
+        (profile, features, ceilings, donor choice) instead of parsing the raw archive for each."""
         self.spark = spark
         self.data_dir = data_dir
         self.params = params
+        self.reuse = reuse
         self._kept: dict = {}
 
     def _keep(self, key, build) -> DataFrame:
@@ -75,6 +78,8 @@ class Pipeline:
 
     @property
     def clean(self) -> DataFrame:
+        if self.reuse:
+            return self._keep(("clean",), lambda: self.cleaned.clean)
         return self.cleaned.clean
 
     def profile(self, as_of=None) -> DataFrame:

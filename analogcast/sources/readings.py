@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from analogcast.config import SENTINEL
 from analogcast.functions.numeric import parse_speed
-from analogcast.functions.timegrid import parse_mixed_timestamp, with_grid_keys
+from analogcast.functions.timegrid import parse_mixed_timestamp, with_grid_keys, with_parsed_time
 
 CLEAN_COLUMNS = ("seq", "pair_id", "ts", "snapped", "tick", "week_slot", "dow", "slot", "speed")
 
@@ -40,9 +40,7 @@ def normalize_timestamps(raw: DataFrame) -> DataFrame:
 
 def grid_keys(raw: DataFrame) -> DataFrame:
     """Snapped time and calendar keys of every raw line whose time parses."""
-    parsed = raw.select("seq", parse_mixed_timestamp(F.col("insert_time")).alias("ts")).filter(
-        F.col("ts").isNotNull()
-    )
+    parsed = with_parsed_time(raw.select("seq", "insert_time")).filter(F.col("ts").isNotNull())
     return with_grid_keys(parsed).select("seq", "snapped", "tick", "week_slot", "dow", "slot", "hour_key")
 
 
@@ -59,13 +57,14 @@ def clean_readings(raw: DataFrame, catalog: DataFrame) -> CleanReadings:
 
     ``catalog`` needs a ``pair_id`` column. Re-delivered copies stay as separate rows.
     """
-    tagged = raw.select(
-        "seq",
-        "pair_id",
-        "insert_time",
-        "speed",
-        has_sentinel(raw.select("insert_time", "speed")).alias("_sentinel"),
-        parse_mixed_timestamp(F.col("insert_time")).alias("ts"),
+    tagged = with_parsed_time(
+        raw.select(
+            "seq",
+            "pair_id",
+            "insert_time",
+            "speed",
+            has_sentinel(raw.select("insert_time", "speed")).alias("_sentinel"),
+        )
     )
     ids = catalog.select("pair_id").distinct()
     in_catalog = tagged.join(ids, "pair_id", "left_semi")
