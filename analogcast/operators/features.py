@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from analogcast.config import DEFAULT_PARAMS, ForecastParams
 from analogcast.functions.numeric import round_half_away
@@ -73,11 +76,15 @@ def memory_scores(
     ``inputs`` maps output column to input column; nulls count as 0. With
     ``m = min(row, len(weights))`` the score is the raw sum when ``m`` is the
     full window and the raw sum divided by the weights' total otherwise.
+    ``order`` must number each group's rows 0, 1, 2, ... without gaps.
 
     Rows are processed in blocks of ``memory_block_rows`` consecutive row
     numbers; each block also receives the last rows of the block before it as
     read-only context, so a very long or very busy segment is split across
-    tasks and every row still sees its whole window.
+    tasks and every row still sees its whole window. Inside a block the sums
+    are one vectorized convolution (Arrow batches through ``applyInPandas``):
+    a 72-term weighted sum per row is far cheaper there than as window
+    functions, and a block's size is bounded by the parameter.
     """
     keys = list(keys)
     m = len(weights)
@@ -85,26 +92,36 @@ def memory_scores(
     block = params.memory_block_rows
     if block < m:
         raise ValueError("memory_block_rows must be at least the memory length")
-    base = df.withColumn("_block", F.floor(F.col(order) / block)).withColumn("_ctx", F.lit(False))
-    for out, col in inputs.items():
-        base = base.withColumn(f"_x_{out}", F.coalesce(F.col(col).cast("double"), F.lit(0.0)))
-    carried = [f"_x_{out}" for out in inputs]
-    context = (
-        base.filter(F.pmod(F.col(order), F.lit(block)) >= block - m)
-        .select(*keys, order, *carried, (F.col("_block") + 1).alias("_block"), F.lit(True).alias("_ctx"))
+    outs = list(inputs)
+    base = df.select(
+        *keys,
+        order,
+        *[F.coalesce(F.col(col).cast("double"), F.lit(0.0)).alias(f"_x_{out}") for out, col in inputs.items()],
+    ).withColumn("_block", F.floor(F.col(order) / block)).withColumn("_ctx", F.lit(False))
+    context = base.filter(F.pmod(F.col(order), F.lit(block)) >= block - m).withColumn(
+        "_block", F.col("_block") + 1
+    ).withColumn("_ctx", F.lit(True))
+    unioned = base.unionByName(context)
+
+    # kernel[k] is the weight of lag k; lag 0 (the current row) weighs nothing.
+    kernel = np.concatenate([[0.0], np.asarray(weights, dtype="float64")])
+    schema = StructType(
+        [df.schema[k] for k in keys] + [df.schema[order]] + [StructField(out, DoubleType()) for out in outs]
     )
-    unioned = base.unionByName(context, allowMissingColumns=True)
-    # One sliding frame of the previous m rows carries every input; newest first, element k is lag k.
-    w = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(-m, -1)
-    frame = F.reverse(F.collect_list(F.struct(*[F.col(c).alias(c) for c in carried])).over(w))
-    warr = F.array(*[F.lit(float(wk)) for wk in weights])
-    out_df = unioned.withColumn("_frame", frame)
-    for out in inputs:
-        terms = F.zip_with(F.col("_frame"), warr, lambda x, wk: F.coalesce(x[f"_x_{out}"] * wk, F.lit(0.0)))
-        raw = F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v)
-        out_df = out_df.withColumn(out, F.when(F.col(order) >= m, raw).otherwise(raw / F.lit(total)))
-    out_df = out_df.drop("_frame")
-    return out_df.filter(~F.col("_ctx")).drop("_block", "_ctx", *carried)
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="stable")
+        n = len(pdf)
+        rows = pdf[order].to_numpy()
+        result = {k: pdf[k].to_numpy() for k in keys}
+        result[order] = rows
+        for out in outs:
+            raw = np.convolve(pdf[f"_x_{out}"].to_numpy(dtype="float64"), kernel)[:n]
+            result[out] = np.where(rows >= m, raw, raw / total)
+        return pd.DataFrame(result)[~pdf["_ctx"].to_numpy(dtype=bool)]
+
+    scored = unioned.groupBy(*keys, "_block").applyInPandas(score, schema)
+    return df.join(scored, [*keys, order])
 
 
 def build_features(
