@@ -47,3 +47,19 @@ def export_features_csv(features: DataFrame, path: str) -> None:
     features.select(*[F.col(c).cast("string") if c in ("ts",) else F.col(c) for c in features.columns]).write.mode(
         "overwrite"
     ).partitionBy("pair_id").option("header", True).csv(path)
+
+
+def write_clean_readings(clean: DataFrame, path: str) -> None:
+    """Write clean readings partitioned by day, so later date bounds prune whole folders at the scan.
+
+    Rows are range-partitioned by day, segment and tick, so a busy day is split
+    over many tasks instead of landing in one.
+    """
+    (
+        clean.withColumn("day", F.to_date(F.col("snapped")))
+        .repartitionByRange("day", "pair_id", "tick")
+        .sortWithinPartitions("day", "pair_id", "tick", "seq")
+        .write.mode("overwrite")
+        .partitionBy("day")
+        .parquet(path)
+    )

@@ -53,3 +53,22 @@ def test_profile_store_appends_only_new_segments(spark, small_dir, tmp_path):
     assert out.filter(F.col("pair_id") == ids[0]).filter(F.col("p50") != -1.0).count() == 0
     again = jobs.weekly_profile(spark, small_dir, store=store)
     assert again.count() == built.count()
+
+
+def test_clean_readings_written_by_day_read_back(spark, small_dir, tmp_path):
+    from analogcast.sinks.tables import write_clean_readings
+
+    clean = jobs.clean_readings(spark, small_dir)
+    out = str(tmp_path / "clean")
+    write_clean_readings(clean, out)
+    back = spark.read.parquet(out).drop("day").select(*clean.columns)
+    assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
+
+
+def test_features_written_and_read_back(spark, small_dir, tmp_path):
+    from analogcast.sinks.tables import write_features
+
+    feats = jobs.reading_features(spark, small_dir)
+    out = str(tmp_path / "features")
+    write_features(feats, out)
+    assert spark.read.parquet(out).count() == feats.count()
