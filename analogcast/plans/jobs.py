@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from analogcast.config import DEFAULT_PARAMS, FORECAST_STATS, PROFILE_STATS, RESIDUAL_STATS, TRAVEL_STATS, ForecastParams
-from analogcast.functions.timegrid import to_ordinal, from_ordinal
+from analogcast.functions.timegrid import from_ordinal, tick_of, to_ordinal, week_slot_of_tick
 from analogcast.operators import analogs as A
 from analogcast.operators import forecast as FC
 from analogcast.operators import profile as P
@@ -601,14 +601,14 @@ def _request_scenarios(pl: Pipeline, req: DataFrame, conds: DataFrame, profile:
         "days",
         class_days(F.col("days")).alias("class_days"),
         A.severity_radius(F.col("weather_score"), pl.params).alias("radius_minutes"),
-        F.floor((F.unix_micros(F.col("range_start").cast("timestamp")) / 1000000 + 150) / 300).cast("long").alias("start_tick"),
-        F.floor((F.unix_micros(F.col("range_end").cast("timestamp")) / 1000000 + 150) / 300).cast("long").alias("end_tick"),
+        tick_of(F.col("range_start")).alias("start_tick"),
+        tick_of(F.col("range_end")).alias("end_tick"),
         F.lit(moment_tick(as_of)).cast("long").alias("forecast_tick"),
         F.lit(ws).alias("baseline_week_slot"),
         "use_weather",
         "use_traffic",
     )
-    slot = F.pmod(F.floor((F.unix_micros(F.col("start").cast("timestamp")) / 1000000 + 150) / 300) + 864, 288)
+    slot = F.pmod(week_slot_of_tick(tick_of(F.col("start"))), F.lit(288))
     typ = typ_ids.withColumn("week_slot", (F.col("baseline_dow") * 288 + slot).cast("int"))
     med = P.with_week_slot(profile).select("pair_id", "week_slot", "p50")
     typ_sc = typ.join(med, "week_slot").select(
@@ -623,7 +623,7 @@ def _request_scenarios(pl: Pipeline, req: DataFrame, conds: DataFrame, profile:
         F.lit(0).alias("radius_minutes"),
         F.lit(None).cast("long").alias("start_tick"),
         F.lit(None).cast("long").alias("end_tick"),
-        F.floor((F.unix_micros(F.col("start").cast("timestamp")) / 1000000 + 150) / 300).cast("long").alias("forecast_tick"),
+        tick_of(F.col("start")).alias("forecast_tick"),
         F.col("week_slot").alias("baseline_week_slot"),
         F.lit(False).alias("use_weather"),
         F.lit(False).alias("use_traffic"),
