@@ -9,7 +9,7 @@ import pytest
 from analogcast.plans import jobs
 from analogcast.plans.reference_sql import reference_names, reference_sql
 
-TABLES = ("readings", "segments", "decay_weights", "stations")
+TABLES = ("readings", "segments", "decay_weights", "stations", "road_volumes")
 
 
 def _duck(data_dir, sql):
