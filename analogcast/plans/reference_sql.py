@@ -17,7 +17,7 @@ def reference_sql(name: str) -> str:
     """The statement ``name`` with every ``{other}`` placeholder expanded."""
     text = (_FOLDER / f"{name}.sql").read_text()
     body = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
-    return re.sub(r"\{(\w+)\}", lambda m: reference_sql(m.group(1)), body)
+    return re.sub(r"\{([a-z_][a-z0-9_]*)\}", lambda m: reference_sql(m.group(1)), body)
 
 
 def reference_names() -> list[str]:
