@@ -22,13 +22,30 @@ def _duck(data_dir, sql):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     return v
 
 
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    """Rows sorted by their non-float cells, then by floats rounded coarsely, so float noise cannot reorder them."""
+    def key(r):
+        return tuple(repr(round(v, 3)) if isinstance(v, float) else repr(v) for v in r)
+
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=key)
+
+
+def _same(a, b):
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 @pytest.mark.parametrize("name", reference_names())
@@ -37,7 +54,7 @@ def test_job_matches_reference_sql(spark, small_dir, name):
     got = getattr(jobs, name)(spark, small_dir)
     actual = got.select(*cols).collect()
     assert len(actual) == len(expected)
-    assert _rows(actual) == _rows(expected)
+    assert _same(_rows(actual), _rows(expected))
 
 
 def test_reference_sql_on_odd_tables(spark, data_root):
@@ -47,4 +64,4 @@ def test_reference_sql_on_odd_tables(spark, data_root):
     for name in ("clean_readings", "history_report", "segment_ceilings", "segment_catalog", "timestamp_normalization", "grid_keys", "segment_centroids", "nearest_station", "station_directory", "road_volume_table", "current_feed_rows", "recent_feed_rows"):
         cols, expected = _duck(odd, reference_sql(name))
         actual = getattr(jobs, name)(spark, odd).select(*cols).collect()
-        assert _rows(actual) == _rows(expected), name
+        assert _same(_rows(actual), _rows(expected)), name
