@@ -9,7 +9,7 @@ import pytest
 from analogcast.plans import jobs
 from analogcast.plans.reference_sql import reference_names, reference_sql
 
-TABLES = ("readings", "segments", "decay_weights", "stations", "road_volumes", "feed_snapshots")
+TABLES = ("readings", "segments", "decay_weights", "stations", "road_volumes", "feed_snapshots", "forecast_requests")
 
 
 def _duck(data_dir, sql):
@@ -61,7 +61,7 @@ def test_reference_sql_on_odd_tables(spark, data_root):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables beside the scale folders")
-    for name in ("clean_readings", "history_report", "segment_ceilings", "segment_catalog", "timestamp_normalization", "grid_keys", "segment_centroids", "nearest_station", "station_directory", "road_volume_table", "current_feed_rows", "recent_feed_rows"):
+    for name in ("clean_readings", "history_report", "segment_ceilings", "segment_catalog", "timestamp_normalization", "grid_keys", "segment_centroids", "nearest_station", "station_directory", "road_volume_table", "current_feed_rows", "recent_feed_rows", "scenario_resolution", "reading_quality_summary"):
         cols, expected = _duck(odd, reference_sql(name))
         actual = getattr(jobs, name)(spark, odd).select(*cols).collect()
         assert _same(_rows(actual), _rows(expected)), name
