@@ -37,7 +37,6 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id: str
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold lies above 0 and at most at 1")
-    part = F.col("v").getItem
     sound = F.expr("label IS NOT NULL AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf')) AND exists(v, x -> x <> 0)")
     rows = vectors.select(F.col(id).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("v")).withColumn("v", F.when(sound, F.col("v")))
     nodes = rows.where("v IS NOT NULL").groupBy("label", "v").agg(F.min("id").alias("node"), F.count("*").alias("copies")).checkpoint()

@@ -13,14 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .text import LETTERS, Texts, Words, mix, slices, with_text_columns
 
 ORDER = 4
-# Most frequent character runs that a language's model keeps; rarer ones are scored by shorter runs.
+# Character runs that a language's model keeps, the most frequent first; rarer ones are scored by shorter runs.
 MAX_RUNS = 400_000
 # Different words a task counts or remembers before it starts anew.
 TASK_WORDS = 400_000
@@ -108,11 +108,19 @@ def count_runs(docs: DataFrame, label: str, text: str) -> DataFrame:
 
 def train_language_model(docs: DataFrame, label: str = "lang", text: str = "text") -> LanguageModel | None:
     """A model of every labelled language in ``docs``, or None if no text has a label and a letter."""
-    top = Window.partitionBy("lang").orderBy(F.desc("count"), "run")
-    kept = count_runs(docs, label, text).withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= MAX_RUNS).select("lang", "run", "count")
-    frame = kept.toPandas().sort_values(["lang", "run"])
-    if not len(frame):
+    runs = count_runs(docs, label, text).withColumn("size", F.floor(F.log2("count"))).checkpoint()
+    # The number of runs by language and power of two, from the frequent ones down, until the next would be too many.
+    least, kept = {}, {}
+    for r in sorted(runs.groupBy("lang", "size").agg(F.count("*").alias("n")).collect(), key=lambda r: -r["size"]):
+        kept[r.lang] = kept.get(r.lang, 0) + r.n
+        if kept[r.lang] <= MAX_RUNS or r.lang not in least:
+            least[r.lang] = r["size"]
+    if not least:
         return None
+    frequent = F.lit(False)
+    for lang, size in least.items():
+        frequent |= (F.col("lang") == lang) & (F.col("size") >= size)
+    frame = runs.where(frequent).select("lang", "run", "count").toPandas().sort_values(["lang", "run"])
     codes = np.frombuffer("".join(frame["run"]).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, ORDER)
     return _kneser_ney(sorted(frame["lang"].unique()), frame["lang"].to_numpy(), codes, frame["count"].to_numpy(float))
 

@@ -1,4 +1,4 @@
-"""Flat token files: ids of four bytes, lowest first, with an end-of-document id after each document, no index."""
+"""Flat token files: ids of two or four bytes, lowest first, an end-of-document id after each document, no index."""
 
 from __future__ import annotations
 
@@ -9,27 +9,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Kinds of token by their bytes.
+KINDS = {2: "<u2", 4: "<u4"}
 # Tokens of a block: the unit of the scan, whatever the length of files and documents.
 BLOCK_TOKENS = 1 << 20
 
 
-def write_token_files(encoded: DataFrame, path: str, end_id: int, ids: str = "ids") -> None:
+def write_token_files(encoded: DataFrame, path: str, end_id: int, token_bytes: int = 4, ids: str = "ids") -> None:
     """Writes a file for each partition of ``encoded``, whose column ``ids`` has decimal ids joined by commas.
 
     The end-of-document id takes the place of the line end of a text file. Null or empty ids make an empty document.
+    Ids that ``token_bytes`` can't hold fail the job.
     """
 
     def packed(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.array(x.split(",") if x else [], np.uint32).astype("<u4").tobytes() for x in batch.column(0).to_pylist()]
+            rows = [np.array([int(i) for i in x.split(",")] if x else [], KINDS[token_bytes]).tobytes() for x in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["raw"])
 
-    end = np.array([end_id], "<u4").tobytes().decode("latin-1")
+    end = np.array([end_id], KINDS[token_bytes]).tobytes().decode("latin-1")
     raw = encoded.select(ids).mapInArrow(packed, "raw binary").select(F.col("raw").cast("string"))
     raw.write.option("encoding", "ISO-8859-1").option("lineSep", end).text(path)
 
 
-def count_document_tokens(spark: SparkSession, path: str, end_id: int) -> DataFrame:
+def count_document_tokens(spark: SparkSession, path: str, end_id: int, token_bytes: int = 4) -> DataFrame:
     """One row per document in the flat files at ``path``: ``file``, ``document``, ``first_token`` and ``n_tokens``.
 
     ``document`` numbers a file's documents from 0, ``first_token`` is where one begins, and ``n_tokens`` leaves the
@@ -39,13 +42,13 @@ def count_document_tokens(spark: SparkSession, path: str, end_id: int) -> DataFr
     Files are cut into blocks. Each block is searched for the id by itself; running totals over a file's blocks then
     say how many documents came before a block and where the one that reaches into it began.
     """
-    size = 4 * BLOCK_TOKENS
+    size = token_bytes * BLOCK_TOKENS
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0")
     starts = F.expr(f"explode(sequence(0L, length - 1, {size}L))")
     blocks = files.select("path", "length", "content", starts.alias("at")).select(
-        F.col("path").alias("file"), (F.col("at") / 4).cast("long").alias("block"), (F.col("length") / 4).cast("long").alias("tokens"), F.expr(f"substring(content, CAST(at AS INT) + 1, {size})").alias("raw")
+        F.col("path").alias("file"), (F.col("at") / token_bytes).cast("long").alias("block"), (F.col("length") / token_bytes).cast("long").alias("tokens"), F.expr(f"substring(content, CAST(at AS INT) + 1, {size})").alias("raw")
     )
-    ends = blocks.mapInArrow(lambda batches: _ends(batches, end_id), "file string, block long, tokens long, ends array<bigint>")
+    ends = blocks.mapInArrow(lambda batches: _ends(batches, end_id, KINDS[token_bytes]), "file string, block long, tokens long, ends array<bigint>")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     # An end after the last token closes a document that has no id of its own.
     last = F.when((F.col("block") + BLOCK_TOKENS >= F.col("tokens")) & (F.coalesce(F.element_at("ends", -1), F.lit(-1)) != F.col("tokens") - 1), F.array("tokens")).otherwise(F.array().cast("array<bigint>"))
@@ -60,11 +63,11 @@ def count_document_tokens(spark: SparkSession, path: str, end_id: int) -> DataFr
     return each.select("file", (F.col("documents") + F.col("i")).alias("document"), F.col("span.start").alias("first_token"), (F.col("span.end") - F.col("span.start")).alias("n_tokens"))
 
 
-def _ends(batches, end_id: int):
+def _ends(batches, end_id: int, kind: str):
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1)
             raw = row.column("raw")[0].as_buffer()
-            ends = np.flatnonzero(np.frombuffer(raw, "<u4") == end_id) + row.column("block")[0].as_py()
+            ends = np.flatnonzero(np.frombuffer(raw, kind) == end_id) + row.column("block")[0].as_py()
             lists = pa.ListArray.from_arrays(pa.array([0, len(ends)], pa.int32()), pa.array(ends, pa.int64()))
             yield pa.RecordBatch.from_arrays([*row.columns[:3], lists], names=["file", "block", "tokens", "ends"])
