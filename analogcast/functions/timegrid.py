@@ -49,7 +49,8 @@ def parse_mixed_timestamp(text: Column) -> Column:
 
     def seconds(pattern: str) -> Column:
         s = F.regexp_extract(t, pattern, 6)
-        return F.when(s == "", F.lit(0)).otherwise(s.try_cast("int"))
+        # 60 would pass as the next minute.
+        return F.when(s == "", F.lit(0)).when(s.try_cast("int") < 60, s.try_cast("int"))
 
     dash = F.try_make_timestamp_ntz(
         part(_DASH_STYLE, 1), part(_DASH_STYLE, 2), part(_DASH_STYLE, 3),

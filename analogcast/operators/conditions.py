@@ -47,31 +47,31 @@ def moments_for(as_of, current: DataFrame, recent: DataFrame) -> DataFrame:
     return cur.join(rec, how="full").select(_ts(as_of).alias("as_of"), "current_id", "recent_id")
 
 
-def _latest_by_time(moments: DataFrame, snaps: DataFrame, time_col: str, out: str, lookback_days: int) -> DataFrame:
-    """Per moment, the newest snapshot whose ``time_col`` is at or before it, within ``lookback_days``.
+def _latest_by_time(moments: DataFrame, snaps: DataFrame, time_col: str, out: str) -> DataFrame:
+    """Per moment, the newest snapshot whose ``time_col`` is at or before it.
 
-    An as-of join written as an equi-join on day buckets: each moment meets
-    only the snapshots of its own and the previous days, so the work is spread
-    over many tasks however long the feed history grows.
+    An as-of join written as an equi-join on days: each moment meets the
+    snapshots of its own day. A day without an earlier one takes the newest of
+    all days before, a running maximum over one row per day.
     """
     def day(c):
         return F.unix_date(F.to_date(c))
 
-    m = moments.select("as_of", F.explode(F.sequence(day(F.col("as_of")) - lookback_days, day(F.col("as_of")))).alias("_day"))
-    s = snaps.select(F.col("snapshot_id").alias("_id"), F.col(time_col).alias("_t")).withColumn("_day", day(F.col("_t")))
-    return (
-        m.join(s, "_day")
-        .filter(F.col("_t") <= F.col("as_of"))
-        .groupBy("as_of")
-        .agg(F.max_by("_id", F.struct("_t", "_id")).alias(out))
-    )
+    m = moments.select("as_of", day(F.col("as_of")).alias("_day"))
+    s = snaps.select(day(F.col(time_col)).alias("_day"), F.struct(F.col(time_col).alias("t"), F.col("snapshot_id").alias("id")).alias("_snap"))
+    own = m.join(s, "_day").filter(F.col("_snap.t") <= F.col("as_of")).groupBy("as_of").agg(F.max("_snap").alias("_own"))
+    days = m.select("_day", F.lit(None).alias("_snap")).unionByName(s).groupBy("_day").agg(F.max("_snap").alias("_last"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_day", F.max("_last").over(before).alias("_before"))
+    found = m.join(days, "_day").join(own, "as_of", "left").select("as_of", F.coalesce("_own", "_before")["id"].alias(out))
+    return found.filter(F.col(out).isNotNull())
 
 
-def moments_table(moments: DataFrame, current: DataFrame, recent: DataFrame, lookback_days: int = 2) -> DataFrame:
+def moments_table(moments: DataFrame, current: DataFrame, recent: DataFrame) -> DataFrame:
     """``as_of, current_id, recent_id`` for many moments at once (see :func:`moments_for`)."""
     m = moments.select("as_of").distinct()
-    cur = _latest_by_time(m, current, "as_of", "current_id", lookback_days)
-    rec = _latest_by_time(m, recent, "start", "recent_id", lookback_days)
+    cur = _latest_by_time(m, current, "as_of", "current_id")
+    rec = _latest_by_time(m, recent, "start", "recent_id")
     return m.join(cur, "as_of", "left").join(rec, "as_of", "left")
 
 
@@ -163,6 +163,8 @@ def recent_weather_sequence(reports: DataFrame, as_of, memory: int = DEFAULT_PAR
     kept = rep.join(first_old, "station_code", "left").filter(
         (F.col("age") <= memory) | (F.col("age") == F.col("_cut"))
     )
+    # Of reports with the same age the newest counts.
+    kept = kept.groupBy("station_code", "age").agg(F.min("report_no").alias("report_no"), F.min_by("weather", "report_no").alias("weather"))
     steps = latest.select(
         "station_code", F.explode(F.sequence(F.lit(0), F.lit(memory - 1))).alias("step")
     )

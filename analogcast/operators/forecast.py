@@ -94,7 +94,8 @@ def blend_forecast(
     s = F.col("_s")
     out = []
     for r, y in zip(RESIDUAL_STATS, FORECAST_STATS):
-        capped = F.least(F.col(r) + s, F.coalesce(F.col("_cap"), F.col(r) + s))
+        # least() skips nulls, so a missing residual would become the ceiling.
+        capped = F.when(F.col(r).isNotNull(), F.least(F.col(r) + s, F.coalesce(F.col("_cap"), F.col(r) + s)))
         value = (capped * a + (F.lit(1.0) - a) * F.coalesce(F.col("_cur"), s)) * (F.lit(1.0) - d) + d * s
         out.append(round_half_away(value).alias(y))
     return joined.select(*KEYS, "horizon", *out)

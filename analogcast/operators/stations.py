@@ -7,25 +7,17 @@ from pyspark.sql import functions as F
 
 from analogcast.sources.catalog import live_station_candidates, segment_centroids
 
-# Stations are a fixed dimension; above this many rows the nearest-station
-# search refuses to broadcast them rather than replicate an unbounded list.
-MAX_BROADCAST_STATIONS = 100_000
-
 
 def nearest_station(centroids: DataFrame, stations: DataFrame) -> DataFrame:
     """For each centroid, the live station of least squared degree distance; ties to the lower list_order.
 
-    The station list is broadcast after a size check, so every centroid is
-    scored against it inside its own task and reduced with ``min_by``.
+    The station list is one row that every centroid is scored against.
     """
     candidates = live_station_candidates(stations)
-    n = candidates.count()
-    if n > MAX_BROADCAST_STATIONS:
-        raise ValueError(f"{n} candidate stations exceed the broadcast bound {MAX_BROADCAST_STATIONS}")
     table = candidates.select(
         F.collect_list(F.struct("station_code", "lat", "lon", "list_order")).alias("_stations")
     )
-    scored = centroids.select("pair_id", "lat", "lon").join(F.broadcast(table), how="inner").select(
+    scored = centroids.select("pair_id", "lat", "lon").join(table, how="inner").select(
         "pair_id",
         F.transform(
             "_stations",

@@ -28,7 +28,6 @@ from analogcast.sources.catalog import station_directory as _station_directory
 from analogcast.sources.road_volumes import road_volume_table as _road_volume_table
 from analogcast.sources.requests import resolve_scenarios
 from analogcast.sinks import documents as D
-from analogcast.session import broadcast_if_small
 
 
 def _pl(spark, data_dir, params=None, reuse: bool = False) -> Pipeline:
@@ -545,7 +544,7 @@ def stream_conditions(spark: SparkSession, data_dir: str, folder=None, as_of=Non
     from analogcast.streaming import feeds as S
 
     pl = _pl(spark, data_dir, reuse=True)
-    profile = pl.full_profile(pl.profile(as_of))
+    profile = pl.full_profile(pl.profile(as_of), as_of=as_of)
     folder = folder or S.work_folder(spark, "stream_conditions", f"{data_dir}|{as_of}")
     return S.run_stream_conditions(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", profile, pl.weights, folder)
 
@@ -586,12 +585,16 @@ def _request_scenarios(pl: Pipeline, req: DataFrame, conds: DataFrame, profile:
     typ_sig = ["days", "baseline_dow", "start"]
     live_ids = live.groupBy(*live_sig).agg(F.min("request_id").alias("scenario_id"))
     typ_ids = typical.groupBy(*typ_sig).agg(F.min("request_id").alias("scenario_id"))
-    members = live.join(live_ids, live_sig, "left").select("request_id", "scenario_id").unionByName(
-        typical.join(typ_ids, typ_sig).select("request_id", "scenario_id")
-    )
+
+    def scenario_of(requests: DataFrame, ids: DataFrame, sig: list[str]) -> DataFrame:
+        # An open date range is null on both sides.
+        same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in sig]
+        return requests.alias("r").join(ids.alias("s"), same).select("r.request_id", "s.scenario_id")
+
+    members = scenario_of(live, live_ids, live_sig).unionByName(scenario_of(typical, typ_ids, typ_sig))
     ws = moment_week_slot(as_of)
     # Every live scenario covers every feed segment: the small, deduplicated scenario table is broadcast.
-    live_sc = conds.crossJoin(broadcast_if_small(live_ids)).select(
+    live_sc = conds.crossJoin(live_ids).select(
         "scenario_id",
         "pair_id",
         "traffic_score",
@@ -636,7 +639,8 @@ def request_forecasts(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
     Live requests use the conditions at ``as_of`` with their own days, filters
     and date range; typical requests their day and clock with scores zero;
-    report requests get the history report of their date range. Rows carry
+    report requests get the history report of their date range, or one row with status
+    ``no_readings``. Rows carry
     ``request_id, mode, pair_id`` and either a forecast step (``status,
     horizon, ts`` and the speed bands) or a report row (``seq, insert_time,
     speed``). An invalid request gives one row with status ``invalid_request``.
@@ -645,7 +649,7 @@ def request_forecasts(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     as_of = pl.resolve_as_of(as_of)
     req = pl._keep(("requests",), lambda: resolve_scenarios(pl.table("forecast_requests")))
     profile = pl.profile(as_of)
-    features = pl.features(as_of)
+    features = pl.history(as_of)
     ceilings = P.segment_ceilings(pl.clean, pl.segments, as_of, pl.params.ceiling_fill)
     conds = pl._keep(("conditions", as_of), lambda: pl.live_conditions(as_of, profile))
     sc = _request_scenarios(pl, req, conds, profile, as_of)
@@ -654,7 +658,7 @@ def request_forecasts(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     for uw in (True, False):
         for ut in (True, False):
             group = scenarios.filter((F.col("use_weather") == uw) & (F.col("use_traffic") == ut))
-            st = pl.forecast(group, features, profile, ceilings, uw, ut)
+            st = pl.forecast(group, features, profile, ceilings, uw, ut, as_of=as_of)
             keys = group.select(*A.KEYS).distinct()
             cov = keys.join(st["relaxed"].select(*A.KEYS, "status"), A.KEYS, "left").select(
                 *A.KEYS, F.coalesce(F.col("status"), F.lit("insufficient_history")).alias("status")
@@ -667,7 +671,7 @@ def request_forecasts(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     catalog = pl.segments.select("pair_id").distinct()
     members = sc["members"].join(req.select("request_id", "mode"), "request_id")
     # One answer per request and catalog segment; segments a scenario could not cover get a status only.
-    wanted = catalog.crossJoin(broadcast_if_small(members))
+    wanted = catalog.crossJoin(members)
     covered = wanted.join(answers, ["scenario_id", "pair_id"], "left").select(
         "request_id",
         "mode",
@@ -686,7 +690,7 @@ def request_forecasts(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     in_range = (F.col("range_start").isNull() | (F.col("snapped") >= F.col("range_start"))) & (
         F.col("range_end").isNull() | (F.col("snapped") <= F.col("range_end"))
     )
-    report_rows = clean.join(broadcast_if_small(reports), in_range).select(
+    report_rows = clean.join(reports, in_range).select(
         "request_id",
         "mode",
         "pair_id",
@@ -694,7 +698,11 @@ def request_forecasts(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
         F.date_format(F.col("snapped"), D.ISO_FORMAT).alias("insert_time"),
         F.when(F.col("speed") > cap, F.lit(cap)).otherwise(F.col("speed")).alias("speed"),
     )
+    empty = reports.join(clean.select("snapped").distinct(), in_range, "left_anti").select(
+        "request_id", "mode", F.lit(None).cast("long").alias("pair_id"), F.lit("no_readings").alias("status")
+    )
     invalid = req.filter(F.col("mode") == "invalid").select(
         "request_id", "mode", F.lit(None).cast("long").alias("pair_id"), F.lit("invalid_request").alias("status")
     )
-    return covered.unionByName(report_rows, allowMissingColumns=True).unionByName(invalid, allowMissingColumns=True)
+    answered = covered.unionByName(report_rows, allowMissingColumns=True)
+    return answered.unionByName(empty.unionByName(invalid), allowMissingColumns=True)

@@ -124,6 +124,10 @@ class Pipeline:
             ),
         )
 
+    def history(self, as_of) -> DataFrame:
+        """Feature rows that were known at ``as_of``: analogs and what followed them."""
+        return self.features(as_of).filter(F.col("ts") <= F.lit(as_of).cast("timestamp_ntz"))
+
     # ---- live feeds -----------------------------------------------------------
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -169,27 +173,30 @@ class Pipeline:
         rec = self.recent_keys.select("pair_id")
         return cur.unionByName(rec).distinct()
 
-    @cached_property
-    def donor(self):
-        return _scalar(P.busiest_profiled_segment(self.clean), "donor")
+    def donor(self, as_of=None):
+        """The busiest segment of the readings up to ``as_of``."""
+        if ("donor", as_of) not in self._kept:
+            clean = self.clean if as_of is None else self.clean.filter(F.col("snapped") <= F.lit(as_of).cast("timestamp_ntz"))
+            self._kept["donor", as_of] = _scalar(P.busiest_profiled_segment(clean), "donor")
+        return self._kept["donor", as_of]
 
-    def borrowed(self, profile: DataFrame, donor=None) -> DataFrame:
-        return P.borrow_profiles(profile, self.feed_pair_ids(), donor if donor is not None else self.donor)
+    def borrowed(self, profile: DataFrame, donor=None, as_of=None) -> DataFrame:
+        return P.borrow_profiles(profile, self.feed_pair_ids(), donor if donor is not None else self.donor(as_of))
 
-    def full_profile(self, profile: DataFrame, donor=None) -> DataFrame:
-        return profile.unionByName(self.borrowed(profile, donor))
+    def full_profile(self, profile: DataFrame, donor=None, as_of=None) -> DataFrame:
+        return profile.unionByName(self.borrowed(profile, donor, as_of))
 
     def moments(self, as_of) -> DataFrame:
         return C.moments_for(as_of, self.current.rows, self.recent.rows)
 
     def current_speeds(self, as_of, profile: DataFrame) -> DataFrame:
         return C.resolve_current_speeds(
-            self.moments(as_of), self.current_rows.rows, self.recent_keys, self.full_profile(profile)
+            self.moments(as_of), self.current_rows.rows, self.recent_keys, self.full_profile(profile, as_of=as_of)
         )
 
     def traffic_scores(self, as_of, profile: DataFrame) -> DataFrame:
         speeds = self.current_speeds(as_of, profile)
-        return C.live_traffic_scores(speeds, self.recent_rows.rows, self.full_profile(profile), self.weights)
+        return C.live_traffic_scores(speeds, self.recent_rows.rows, self.full_profile(profile, as_of=as_of), self.weights)
 
     def page_reports(self, as_of) -> DataFrame:
         return station_pages.page_reports(self.table("station_pages"), as_of)
@@ -206,7 +213,7 @@ class Pipeline:
     def live_conditions(self, as_of, profile: DataFrame) -> DataFrame:
         """One row per segment of the latest recent feed: both scores and the current speed."""
         speeds = self.current_speeds(as_of, profile)
-        traffic = C.live_traffic_scores(speeds, self.recent_rows.rows, self.full_profile(profile), self.weights)
+        traffic = C.live_traffic_scores(speeds, self.recent_rows.rows, self.full_profile(profile, as_of=as_of), self.weights)
         weather = self.weather_scores(as_of).select("pair_id", "weather_score")
         return (
             speeds.select("as_of", "pair_id", F.col("speed").alias("current_speed"))
@@ -267,6 +274,7 @@ class Pipeline:
         use_weather: bool,
         use_traffic: bool,
         borrow: bool = True,
+        as_of=None,
     ) -> dict[str, DataFrame]:
         """Every stage of the analog forecast for a conditions frame.
 
@@ -278,7 +286,7 @@ class Pipeline:
         futures = A.analog_futures(chosen, features, p.horizon)
         quant = FC.horizon_quantiles(futures, relaxed, p.horizon)
         starts = scenario.select(*A.KEYS, F.col("forecast_tick").alias("start_tick"), "baseline_week_slot")
-        base = FC.baseline_ahead(starts, self.full_profile(profile) if borrow else profile, p.horizon)
+        base = FC.baseline_ahead(starts, self.full_profile(profile, as_of=as_of) if borrow else profile, p.horizon)
         blended = FC.blend_forecast(quant, base, ceilings, scenario, p)
         spread = FC.spread_percentiles(blended, base, p)
         return {
@@ -297,11 +305,11 @@ class Pipeline:
     def live_forecast_stages(self, as_of=None, use_weather: bool = True, use_traffic: bool = True) -> dict:
         as_of = self.resolve_as_of(as_of)
         profile = self.profile(as_of)
-        features = self.features(as_of)
+        features = self.history(as_of)
         ceilings = P.segment_ceilings(self.clean, self.segments, as_of, self.params.ceiling_fill)
         conds = self._keep(("conditions", as_of), lambda: self.live_conditions(as_of, profile))
         scenario = self.live_scenario(as_of, conds)
-        stages = self.forecast(scenario, features, profile, ceilings, use_weather, use_traffic)
+        stages = self.forecast(scenario, features, profile, ceilings, use_weather, use_traffic, as_of=as_of)
         stages.update(as_of=as_of, profile=profile, features=features, conditions=conds, scenario=scenario, ceilings=ceilings)
         catalog = self.segments.select("pair_id").distinct().withColumn("scenario_id", F.lit(0))
         stages["coverage"] = FC.forecast_coverage(catalog, scenario, stages["relaxed"])

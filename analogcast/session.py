@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "analogcast", extra: dict | None = None) -> SparkSession:
@@ -42,20 +41,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-# Rows a small side may hold before it is no longer broadcast (request and scenario tables).
-BROADCAST_ROW_BOUND = 200_000
-
-
-def broadcast_if_small(df: DataFrame, bound: int = BROADCAST_ROW_BOUND) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``bound`` rows, else as it is.
-
-    Beyond the bound Spark plans the join itself (a shuffled or nested-loop join)
-    instead of copying an unbounded table to every executor.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= bound else df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate that several stages read.
 
@@ -80,3 +65,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

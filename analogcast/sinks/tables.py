@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from analogcast.operators.profile import PROFILE_COLUMNS
+from analogcast.session import path_exists
 
 
 def read_stored_profiles(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored profile table at ``path``, or ``None`` when nothing is stored there yet."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    stored = spark.read.parquet(path)
     # The segment comes back from the folder names; give it its own type again.
     return stored.withColumn("pair_id", F.col("pair_id").cast("long")).select(*PROFILE_COLUMNS)
 

@@ -79,6 +79,11 @@ def _flag(v):
     return F.when(text.isin("true", "1"), F.lit(True)).when(text.isin("false", "0"), F.lit(False))
 
 
+def _number(v, path: str):
+    """A number or numeric text; null for anything else, booleans too."""
+    return F.try_variant_get(v, path, "string").try_cast("double")
+
+
 def current_feed_rows(snapshots: DataFrame) -> FeedRows:
     """One row per current snapshot and segment: live speed and stale flag."""
     snaps = current_snapshots(snapshots)
@@ -89,7 +94,7 @@ def current_feed_rows(snapshots: DataFrame) -> FeedRows:
         "landed_at",
         "as_of",
         F.col("_key").try_cast("long").alias("pair_id"),
-        F.try_variant_get("_entry", "$.speed", "double").alias("speed"),
+        _number(F.col("_entry"), "$.speed").alias("speed"),
         _flag(F.col("_entry")).alias("stale"),
     ).filter(F.col("pair_id").isNotNull())
     return FeedRows(rows=rows, quarantine=snaps.quarantine)
@@ -120,7 +125,7 @@ def recent_keys(recent: DataFrame) -> DataFrame:
         )
         .filter(F.col("pair_id").isNotNull())
         .withColumn(
-            "values", F.transform("_items", lambda e: F.try_variant_get(e, "$", "double"))
+            "values", F.transform("_items", lambda e: _number(e, "$"))
         )
         .drop("_items")
     )

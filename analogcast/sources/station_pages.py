@@ -33,7 +33,7 @@ def page_reports(pages: DataFrame, as_of) -> DataFrame:
         "page_id",
         "station_code",
         "fetched_at",
-        F.regexp_extract_all(F.col("body"), F.lit(r"<td[^>]*>(.*?)</td>"), 1).alias("cells"),
+        F.regexp_extract_all(F.col("body"), F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1).alias("cells"),
     )
     n_reports = (F.floor(F.size("cells") / CELLS_PER_REPORT) - 1).cast("int")
     idx = tables.withColumn("_n", n_reports).filter(F.col("_n") > 0).select(
@@ -72,7 +72,7 @@ def page_reports(pages: DataFrame, as_of) -> DataFrame:
 def station_headlines(pages: DataFrame) -> DataFrame:
     """Condition named in the last ``<title>`` of each feed page, and its class."""
     rss = pages.filter(F.col("format") == "rss")
-    titles = F.regexp_extract_all(F.col("body"), F.lit(r"<title[^>]*>(.*?)</title>"), 1)
+    titles = F.regexp_extract_all(F.col("body"), F.lit(r"(?s)<title[^>]*>(.*?)</title>"), 1)
     headline = F.trim(F.try_element_at(titles, F.lit(-1)))
     return rss.select(
         "page_id",
