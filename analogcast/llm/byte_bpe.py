@@ -119,11 +119,11 @@ def _is_text(token: bytes) -> bool:
         return False
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", decode: bool = True) -> DataFrame:
     """``docs`` plus ``ids``, ``n_tokens`` and ``decoded``.
 
     ``ids`` has the token ids in decimal, joined by commas, without special tokens: their strings in a text are
-    ordinary text. ``decoded`` has the bytes that the ids stand for. Null and empty texts have no ids. Columns of
+    ordinary text. ``decoded`` has the bytes that the ids stand for, or null without ``decode``. Null and empty texts have no ids. Columns of
     ``docs`` that have the names of new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -133,7 +133,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -
 
         def work(texts: Texts) -> list:
             ids = [coder.encode(t.decode()) for t in texts.blobs()]
-            return [ids, [i.count(",") + 1 if i else 0 for i in ids], [coder.decode(i) for i in ids]]
+            return [ids, [i.count(",") + 1 if i else 0 for i in ids], [coder.decode(i) if decode else None for i in ids]]
 
         return work
 

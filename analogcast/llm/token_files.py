@@ -24,7 +24,8 @@ def write_token_files(encoded: DataFrame, path: str, end_id: int, token_bytes: i
 
     def packed(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.array([int(i) for i in x.split(",")] if x else [], KINDS[token_bytes]).tobytes() for x in batch.column(0).to_pylist()]
+            texts = (x.as_py() for x in batch.column(0))  # one at a time: a batch may hold many tokens
+            rows = [np.array([int(i) for i in x.split(",")] if x else [], KINDS[token_bytes]).tobytes() for x in texts]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["raw"])
 
     end = np.array([end_id], KINDS[token_bytes]).tobytes().decode("latin-1")
