@@ -437,12 +437,20 @@ def _bands_with_status(st: dict) -> DataFrame:
     )
 
 
-def live_forecast(spark: SparkSession, data_dir: str, as_of=None, use_weather: bool = True, use_traffic: bool = True) -> DataFrame:
+def live_forecast(
+    spark: SparkSession, data_dir: str, as_of=None, use_weather: bool = True, use_traffic: bool = True, day: str = "today", start=None, end=None
+) -> DataFrame:
     """Percentile speed bands for the next 24 hours on every catalog segment.
 
+    ``day`` chooses the weekdays that past situations may come from (``today``,
+    ``weekday``, ``weekend``, a weekday's name or 0 to 6), ``start`` and ``end``
+    their dates.
     Segments with status ``ok`` get H rows; the others one row with their status.
     """
-    return _bands_with_status(_stages(spark, data_dir, as_of, use_weather, use_traffic))
+    pl = _pl(spark, data_dir, reuse=True)
+    as_of = pl.resolve_as_of(as_of)
+    start, end = (None if t is None else pl.resolve_as_of(t) for t in (start, end))
+    return _bands_with_status(pl.live_forecast_stages(as_of, use_weather, use_traffic, _day_choice(day, as_of)[0], start, end))
 
 
 _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")

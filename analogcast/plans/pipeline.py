@@ -302,13 +302,16 @@ class Pipeline:
             "bands": spread,
         }
 
-    def live_forecast_stages(self, as_of=None, use_weather: bool = True, use_traffic: bool = True) -> dict:
+    def live_forecast_stages(
+        self, as_of=None, use_weather: bool = True, use_traffic: bool = True, days=None, start=None, end=None
+    ) -> dict:
+        """Every stage of the live forecast; analogs come from weekdays ``days`` (default: today's) between ``start`` and ``end``."""
         as_of = self.resolve_as_of(as_of)
         profile = self.profile(as_of)
         features = self.history(as_of)
         ceilings = P.segment_ceilings(self.clean, self.segments, as_of, self.params.ceiling_fill)
         conds = self._keep(("conditions", as_of), lambda: self.live_conditions(as_of, profile))
-        scenario = self.live_scenario(as_of, conds)
+        scenario = self.live_scenario(as_of, conds, days, start, end)
         stages = self.forecast(scenario, features, profile, ceilings, use_weather, use_traffic, as_of=as_of)
         stages.update(as_of=as_of, profile=profile, features=features, conditions=conds, scenario=scenario, ceilings=ceilings)
         catalog = self.segments.select("pair_id").distinct().withColumn("scenario_id", F.lit(0))

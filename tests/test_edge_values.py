@@ -88,3 +88,15 @@ def test_later_readings_change_no_analogs(spark, small_dir):
     st = pl.live_forecast_stages(as_of)
     assert st["analogs"].where(F.col("ts") > F.lit(as_of).cast("timestamp_ntz")).count() == 0
     assert st["features"].agg(F.max("ts")).first()[0] <= as_of
+
+
+def test_live_requests_match_the_live_forecast_of_their_day(spark, small_dir):
+    requests = jobs.scenario_resolution(spark, small_dir).where("mode = 'live'").select("request_id", "days", "use_weather", "use_traffic")
+    raw = Pipeline(spark, small_dir).table("forecast_requests").where("start_date IS NULL AND end_date IS NULL")
+    request = raw.join(requests, "request_id").select("request_id", "day", requests.use_weather, requests.use_traffic).orderBy("request_id").first()
+    assert request is not None
+    columns = ["pair_id", "horizon", *FORECAST_STATS]
+    alone = jobs.live_forecast(spark, small_dir, use_weather=request.use_weather, use_traffic=request.use_traffic, day=request.day)
+    asked = jobs.request_forecasts(spark, small_dir).where(F.col("request_id") == request.request_id)
+    rows = [sorted(map(tuple, df.where("status = 'ok'").select(*columns).collect())) for df in (alone, asked)]
+    assert rows[0] and rows[0] == rows[1]
