@@ -11,6 +11,7 @@ import base64
 import os
 import struct
 from collections.abc import Callable
+from functools import cached_property
 
 import regex
 import sentencepiece
@@ -87,16 +88,24 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
 
 
 class ByteBpe:
-    """Encoder and decoder of one task."""
+    """Encoder and decoder of one task.
 
-    def __init__(self, ranks: dict[bytes, int]):
+    Ids are written in decimal and joined by commas, or with ``token_bytes`` as so many bytes each, lowest first.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], token_bytes: int | None = None):
+        self.ranks, self.between = ranks, b"" if token_bytes else ","
+        self.written = (lambda i: i.to_bytes(token_bytes, "little")) if token_bytes else str
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(ranks))
-        self.whole = {t.decode(): str(r) for t, r in ranks.items() if _is_text(t)}
-        self.bytes_of = {str(r): t for t, r in ranks.items()}
+        self.whole = {t.decode(): self.written(r) for t, r in ranks.items() if _is_text(t)}
         self.split, self.known = regex.compile(SPLIT_PATTERN).findall, dict(self.whole)
 
-    def encode(self, text: str) -> str:
-        """Token ids in decimal, joined by commas."""
+    @cached_property
+    def bytes_of(self) -> dict[str, bytes]:
+        return {str(r): t for t, r in self.ranks.items()}
+
+    def encode(self, text: str) -> str | bytes:
+        """The text's token ids."""
         parts, known = self.split(text), self.known
         if new := [p for p in set(parts) if p not in known]:
             if len(known) > REMEMBERED + len(self.whole):
@@ -105,10 +114,11 @@ class ByteBpe:
                 new = [p for p in set(parts) if p not in known]
             # A pre-token that is a token itself stays one, even where merges would not lead to it.
             mapped = [p.encode().decode("latin-1").translate(_TO_PRINTABLE) for p in new]
-            known.update(zip(new, (",".join(map(str, ids)) for ids in self.pieces.encode(mapped, num_threads=1))))
-        return ",".join(map(known.__getitem__, parts))
+            known.update(zip(new, (self.between.join(map(self.written, ids)) for ids in self.pieces.encode(mapped, num_threads=1))))
+        return self.between.join(map(known.__getitem__, parts))
 
     def decode(self, ids: str) -> bytes:
+        """The bytes that decimal ids stand for."""
         return b"".join(map(self.bytes_of.__getitem__, ids.split(","))) if ids else b""
 
 
@@ -119,11 +129,11 @@ def _is_text(token: bytes) -> bool:
         return False
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", decode: bool = True) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """``docs`` plus ``ids``, ``n_tokens`` and ``decoded``.
 
     ``ids`` has the token ids in decimal, joined by commas, without special tokens: their strings in a text are
-    ordinary text. ``decoded`` has the bytes that the ids stand for, or null without ``decode``. Null and empty texts have no ids. Columns of
+    ordinary text. ``decoded`` has the bytes that the ids stand for. Null and empty texts have no ids. Columns of
     ``docs`` that have the names of new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -133,13 +143,27 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", d
 
         def work(texts: Texts) -> list:
             ids = [coder.encode(t.decode()) for t in texts.blobs()]
-            return [ids, [i.count(",") + 1 if i else 0 for i in ids], [coder.decode(i) if decode else None for i in ids]]
+            return [ids, [i.count(",") + 1 if i else 0 for i in ids], [coder.decode(i) for i in ids]]
 
         return work
 
     return with_text_columns(docs, text, ENCODED_FIELDS, setup)
 
 
+def pack_texts(docs: DataFrame, ranks: dict[bytes, int], token_bytes: int, text: str = "text") -> DataFrame:
+    """``docs`` plus ``packed``: the token ids of each text as binary numbers of ``token_bytes`` bytes, lowest first.
+
+    Null and empty texts have no ids. Ids that ``token_bytes`` can't hold fail the job. A column ``packed`` is replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def setup() -> Callable[[Texts], list]:
+        coder = ByteBpe(shared.value, token_bytes)
+        return lambda texts: [[coder.encode(t.decode()) for t in texts.blobs()]]
+
+    return with_text_columns(docs, text, T.StructType([T.StructField("packed", T.BinaryType())]), setup)
+
+
 def with_token_digests(encoded: DataFrame) -> DataFrame:
     """``encoded`` with SHA-256 digests ``ids_sha256`` and ``decoded_sha256`` in place of ids and bytes."""
     return encoded.withColumns({"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2("decoded", 256)}).drop("ids", "decoded")

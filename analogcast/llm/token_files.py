@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,22 +13,13 @@ KINDS = {2: "<u2", 4: "<u4"}
 BLOCK_TOKENS = 1 << 20
 
 
-def write_token_files(encoded: DataFrame, path: str, end_id: int, token_bytes: int = 4, ids: str = "ids") -> None:
-    """Writes a file for each partition of ``encoded``, whose column ``ids`` has decimal ids joined by commas.
+def write_token_files(packed: DataFrame, path: str, end_id: int, token_bytes: int = 4, ids: str = "packed") -> None:
+    """Writes a file for each partition of ``packed``, whose column ``ids`` has binary ids of ``token_bytes`` bytes.
 
     The end-of-document id takes the place of the line end of a text file. Null or empty ids make an empty document.
-    Ids that ``token_bytes`` can't hold fail the job.
     """
-
-    def packed(batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = (x.as_py() for x in batch.column(0))  # one at a time: a batch may hold many tokens
-            rows = [np.array([int(i) for i in x.split(",")] if x else [], KINDS[token_bytes]).tobytes() for x in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["raw"])
-
     end = np.array([end_id], KINDS[token_bytes]).tobytes().decode("latin-1")
-    raw = encoded.select(ids).mapInArrow(packed, "raw binary").select(F.col("raw").cast("string"))
-    raw.write.option("encoding", "ISO-8859-1").option("lineSep", end).text(path)
+    packed.select(F.col(ids).cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", end).text(path)
 
 
 def count_document_tokens(spark: SparkSession, path: str, end_id: int, token_bytes: int = 4) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 import unicodedata
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -32,6 +33,8 @@ def test_ids_and_round_trip(spark, ranks):
         ids = known.encode_ordinary(text)
         assert r["ids"] == ",".join(map(str, ids)) and r.n_tokens == len(ids)
         assert r.decoded == text.encode()
+    for r in byte_bpe.pack_texts(docs, ranks, 2).collect():
+        assert np.frombuffer(r.packed, "<u2").tolist() == known.encode_ordinary(texts[r.doc_id] or "")
 
 
 def test_every_character_splits_alike(ranks):

@@ -15,8 +15,8 @@ def test_counts_of_written_documents(spark, monkeypatch, tmp_path, block, token_
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", block)
     rng = random.Random(block)
     docs = [[rng.choice([0, 10, 80, 13, 50255, 65535]) for _ in range(rng.choice([0, 1, 6, 7, 8, 40]))] for _ in range(60)]
-    rows = [(",".join(map(str, d)),) for d in docs] + [(None,), ("",)]
-    token_files.write_token_files(spark.createDataFrame(rows, "ids string").coalesce(1), str(tmp_path / "a"), END, token_bytes)
+    rows = [(np.array(d, token_files.KINDS[token_bytes]).tobytes(),) for d in docs] + [(None,), (b"",)]
+    token_files.write_token_files(spark.createDataFrame(rows, "packed binary").coalesce(1), str(tmp_path / "a"), END, token_bytes)
     got = sorted((r.document, r.first_token, r.n_tokens) for r in token_files.count_document_tokens(spark, str(tmp_path / "a"), END, token_bytes).collect())
     assert [n for _, _, n in got] == [*map(len, docs), 0, 0]
     assert [d for d, _, _ in got] == list(range(62))
