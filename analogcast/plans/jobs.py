@@ -18,6 +18,9 @@ from analogcast.functions.timegrid import from_ordinal, tick_of, to_ordinal, wee
 from analogcast.operators import analogs as A
 from analogcast.operators import forecast as FC
 from analogcast.operators import profile as P
+from analogcast.operators.episodes import slowdown_episodes as _slowdown_episodes
+from analogcast.operators.episodes import tick_departures
+from analogcast.operators.feed_history import feed_speeds, missing_speeds
 from analogcast.operators.features import attach_residual, attach_weather, memory_scores, number_rows
 from analogcast.functions.weather_codes import weather_cost
 from analogcast.operators.stations import nearest_station as _nearest_station
@@ -28,6 +31,7 @@ from analogcast.sources.catalog import station_directory as _station_directory
 from analogcast.sources.road_volumes import road_volume_table as _road_volume_table
 from analogcast.sources.requests import resolve_scenarios
 from analogcast.sinks import documents as D
+from analogcast.sinks.tables import append_feed_speeds
 
 
 def _pl(spark, data_dir, params=None, reuse: bool = False) -> Pipeline:
@@ -246,6 +250,13 @@ def reading_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     return _pl(spark, data_dir, reuse=True).features(as_of).select(*FEATURE_COLUMNS)
 
 
+def slowdown_episodes(spark: SparkSession, data_dir: str, drop: float = 15, gap_minutes: int = 30) -> DataFrame:
+    """Every spell in which a segment ran ``drop`` mph or more below its profile, with length, depth and weather."""
+    pl = _pl(spark, data_dir, reuse=True)
+    found = _slowdown_episodes(tick_departures(attach_residual(pl.clean, pl.profile())), drop, gap_minutes)
+    return attach_weather(found, pl.assignment(), pl.hourly).select("pair_id", "start_ts", "end_ts", "ticks", "worst", "weather")
+
+
 # ---- live feeds and pages ------------------------------------------------------
 
 def current_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,6 +275,22 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.current.quarantine.unionByName(pl.recent.quarantine)
 
 
+def live_speed_archiving(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Speeds of all landed recent feeds that the readings archive lacks.
+
+    With ``store`` the rows are appended to the table ``<store>/speeds``, which
+    a second run leaves as it is, and payloads that can't be read go to
+    ``<store>/quarantine``; the result is what the table holds.
+    """
+    pl = _pl(spark, data_dir)
+    recent = feeds.recent_snapshots(pl.snapshots.unionByName(pl.table("feed_archive")))
+    found = missing_speeds(feed_speeds(feeds.recent_keys(recent.rows), pl.segments), pl.clean)
+    if store is None:
+        return found
+    recent.quarantine.write.mode("overwrite").parquet(f"{store}/quarantine")
+    return append_feed_speeds(found, f"{store}/speeds")
+
+
 def station_page_reports(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every report on landed station table pages, aged from ``as_of``."""
     pl = _pl(spark, data_dir)

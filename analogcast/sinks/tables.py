@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from analogcast.operators.feed_history import missing_speeds
 from analogcast.operators.profile import PROFILE_COLUMNS
 from analogcast.session import path_exists
 
@@ -32,6 +33,15 @@ def append_new_profiles(built: DataFrame, path: str) -> DataFrame:
     return fresh
 
 
+def append_feed_speeds(speeds: DataFrame, path: str) -> DataFrame:
+    """Append the speeds whose segment and tick the stored table lacks and return the whole table."""
+    spark = speeds.sparkSession
+    if path_exists(spark, path):
+        speeds = missing_speeds(speeds, spark.read.parquet(path))
+    speeds.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_features(features: DataFrame, path: str) -> None:
     """Write the feature table clustered by segment and time, for later searches and exports."""
     (

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Feed stamps look like "Tue Nov 04 2014 08:02:31 GMT-0500": weekday, month, day, year, clock, zone.
 FEED_TIME_PATTERN = r"^\s*\w{3}\s+(\w{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2}):(\d{2})"
 ISO_TIME_PATTERN = r"^\s*(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}))?\s*$"
+# From the first to the newest of the 72 values of a recent payload.
+RECENT_SPAN_MINUTES = 355
 # English month abbreviations in calendar order.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -111,6 +113,11 @@ def recent_snapshots(snapshots: DataFrame) -> FeedRows:
     return FeedRows(rows=rows, quarantine=_quarantine(p, valid))
 
 
+def recent_time(start):
+    """When the newest value of a recent payload was measured: 355 minutes after its ``Start``."""
+    return F.timestamp_add("MINUTE", F.lit(RECENT_SPAN_MINUTES), start)
+
+
 def recent_keys(recent: DataFrame) -> DataFrame:
     """``snapshot_id, pair_id, values``: every key but Start; ``values`` null unless a list."""
     return (

@@ -11,6 +11,7 @@ TABLES = (
     "stations",
     "weather_files",
     "feed_snapshots",
+    "feed_archive",
     "station_pages",
     "road_volumes",
     "decay_weights",
