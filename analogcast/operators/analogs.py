@@ -5,7 +5,7 @@ run in one plan. A *conditions* frame holds one row per scenario and segment:
 
 ``scenario_id, pair_id, traffic_score, weather_score, current_speed,
 target_week_slot, days (array<int>), class_days (array<int>), radius_minutes,
-start_tick, end_tick`` (the last two nullable for an open range).
+start_ts, end_ts`` (the last two nullable for an open range).
 
 Order of the filters matters: date range, weather band, traffic band ranked
 among the weather-matched rows, then weekday and time with relaxation.
@@ -34,10 +34,10 @@ def severity_radius(weather_score: Column, params: ForecastParams = DEFAULT_PARA
 
 def ranged_history(features: DataFrame, conditions: DataFrame) -> DataFrame:
     """Feature rows of each scenario's segments inside its date range, with ``range_row_no`` from 0."""
-    cond = conditions.select(*KEYS, "start_tick", "end_tick")
+    cond = conditions.select(*KEYS, "start_ts", "end_ts")
     hist = features.join(cond, "pair_id")
-    in_range = (F.col("start_tick").isNull() | (F.col("tick") >= F.col("start_tick"))) & (
-        F.col("end_tick").isNull() | (F.col("tick") <= F.col("end_tick"))
+    in_range = (F.col("start_ts").isNull() | (F.col("ts") >= F.col("start_ts"))) & (
+        F.col("end_ts").isNull() | (F.col("ts") <= F.col("end_ts"))
     )
     hist = hist.filter(in_range)
     first = hist.groupBy(*KEYS).agg(F.min("row_no").alias("_first_row"), F.max("row_no").alias("last_row"))
@@ -189,11 +189,13 @@ def analog_futures(analogs: DataFrame, features: DataFrame, horizon: int) -> Dat
         F.col("seq").alias("analog_seq"),
         "row_no",
         "last_row",
+        "end_ts",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
     ).withColumn("_future_row", F.col("row_no") + F.col("horizon"))
     keys = keys.filter(F.col("_future_row") <= F.col("last_row"))
-    fut = features.select("pair_id", F.col("row_no").alias("_future_row"), F.col("residual").alias("future_residual"))
-    return keys.join(fut, ["pair_id", "_future_row"]).select(
+    fut = features.select("pair_id", F.col("row_no").alias("_future_row"), "ts", F.col("residual").alias("future_residual"))
+    known = F.col("end_ts").isNull() | (F.col("ts") <= F.col("end_ts"))
+    return keys.join(fut, ["pair_id", "_future_row"]).filter(known).select(
         *KEYS, "analog_seq", F.col("horizon").cast("int").alias("horizon"), "future_residual"
     )
 

@@ -16,6 +16,7 @@ from analogcast.config import DEFAULT_PARAMS, SLOTS_PER_WEEK, ForecastParams
 from analogcast.functions.timegrid import tick_of, week_slot_of_tick
 from analogcast.functions.weather_codes import weather_cost
 from analogcast.operators.profile import with_week_slot
+from analogcast.sources.station_pages import has_report
 
 
 def _ts(value):
@@ -145,6 +146,25 @@ def live_traffic_scores(
     )
 
 
+def pages_in_use(pages: DataFrame, moments: DataFrame) -> DataFrame:
+    """The station pages that count at each of many moments: per station the newest with a report.
+
+    ``station_code`` becomes a struct of ``as_of`` and the code, so what is done per station afterwards is done per
+    moment too. A page counts from its fetch to the station's next one; it meets the moments of those days.
+    """
+    def day(c):
+        return F.unix_date(F.to_date(c))
+
+    by_time = Window.partitionBy("station_code").orderBy("fetched_at", "page_id")
+    spans = pages.filter(has_report(F.col("format"), F.col("body"))).select("page_id", "station_code", "fetched_at", F.lead("fetched_at").over(by_time).alias("_until"))
+    last = F.coalesce("_until", _ts(moments.agg(F.max("as_of")).first()[0]))
+    days = F.sequence(day(F.col("fetched_at")), F.greatest(day(F.col("fetched_at")), day(last)))
+    met = spans.withColumn("_day", F.explode(days)).join(moments.select("as_of", day(F.col("as_of")).alias("_day")), "_day")
+    used = met.filter((F.col("fetched_at") <= F.col("as_of")) & (F.col("_until").isNull() | (F.col("as_of") < F.col("_until"))))
+    key = F.struct("as_of", "station_code").alias("station_code")
+    return used.select("page_id", "as_of").join(pages, "page_id").select("page_id", key, "fetched_at", "format", "body")
+
+
 def recent_weather_sequence(reports: DataFrame, as_of, memory: int = DEFAULT_PARAMS.memory) -> DataFrame:
     """Per station, the class at each of ``memory`` five-minute steps before ``as_of``.
 

@@ -8,7 +8,7 @@ the forecast is the live one with weather and traffic matching on.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from analogcast.config import DEFAULT_PARAMS, FORECAST_STATS, PROFILE_STATS, RES
 from analogcast.functions.timegrid import from_ordinal, tick_of, to_ordinal, week_slot_of_tick
 from analogcast.operators import analogs as A
 from analogcast.operators import forecast as FC
+from analogcast.operators.departures import trip_minutes
 from analogcast.operators import profile as P
 from analogcast.operators.episodes import slowdown_episodes as _slowdown_episodes
 from analogcast.operators.episodes import tick_departures
@@ -30,6 +31,7 @@ from analogcast.sources.catalog import segment_centroids as _segment_centroids
 from analogcast.sources.catalog import station_directory as _station_directory
 from analogcast.sources.road_volumes import road_volume_table as _road_volume_table
 from analogcast.sources.requests import resolve_scenarios
+from analogcast.session import materialize
 from analogcast.sinks import documents as D
 from analogcast.sinks.tables import append_feed_speeds
 
@@ -568,41 +570,75 @@ def forecast_documents(spark: SparkSession, data_dir: str, as_of=None, out_dir=N
     return docs
 
 
-def stream_conditions(spark: SparkSession, data_dir: str, folder=None, as_of=None) -> DataFrame:
+def _stream_start(pl: Pipeline, profile_end) -> datetime:
+    """The last moment before ``profile_end``; by default the day of the earliest current payload begins there."""
+    from analogcast.streaming.feeds import on_time
+
+    if profile_end is None:
+        first = on_time(pl.snapshots)[0].agg(F.min("as_of")).first()[0]
+        if first is None:
+            raise ValueError("no valid current-feed snapshot to end the profile at")
+        profile_end = first.replace(hour=0, minute=0, second=0, microsecond=0)
+    return pl.resolve_as_of(profile_end) - timedelta(microseconds=1)
+
+
+def stream_conditions(spark: SparkSession, data_dir: str, folder=None, profile_end=None, donor=None) -> DataFrame:
     """Six-hour live traffic score and current speed of every feed segment at every snapshot moment,
     maintained by a stream over the landed snapshots.
 
-    ``folder`` holds the stream's checkpoint, snapshot store and output (default:
-    under the session's checkpoint folder). The profile is built from readings
-    at or before ``as_of`` (default: all readings).
+    All moments use one profile, from readings before ``profile_end`` (default: 00:00 of the earliest
+    moment's day); segments without one use that of ``donor``. ``folder`` holds the stream's checkpoint,
+    snapshot store and output (default: under the session's checkpoint folder), apart for each profile,
+    so another profile starts anew.
     """
     from analogcast.streaming import feeds as S
 
     pl = _pl(spark, data_dir, reuse=True)
-    profile = pl.full_profile(pl.profile(as_of), as_of=as_of)
-    folder = folder or S.work_folder(spark, "stream_conditions", f"{data_dir}|{as_of}")
+    known = _stream_start(pl, profile_end)
+    profile = materialize(pl.full_profile(pl.profile(known), donor, known))
+    folder = f"{folder or S.work_folder(spark, 'stream_conditions', data_dir)}/{known:%Y%m%dT%H%M%S}-{donor or 'busiest'}"
     return S.run_stream_conditions(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", profile, pl.weights, folder)
 
 
-def stream_forecasts(spark: SparkSession, data_dir: str, folder=None) -> DataFrame:
-    """Forecast documents issued by a stream over the landed current-feed snapshots.
+def _snapshot_forecasts(pl: Pipeline, moments: DataFrame, known: datetime) -> DataFrame:
+    """Speed bands of each of ``moments`` from the payloads and readings up to it."""
+    from analogcast.streaming.feeds import conditions_at
+
+    profile = pl.full_profile(pl.profile(known), as_of=known)
+    return pl.forecasts_at(moments, materialize(conditions_at(moments, pl.snapshots, profile, pl.weights)), known)
 
-    Each micro-batch issues and archives a forecast run for its newest valid
-    snapshot under ``<folder>/documents/run=<time>``; the result lists every
-    archived document with its run.
+
+def departure_advice(spark: SparkSession, data_dir: str, profile_end=None) -> DataFrame:
+    """Minutes on every road for each departure of the next 24 hours, and the least within an hour of it.
+
+    Speeds are the medians of the newest run of :func:`stream_forecasts`.
+    """
+    from analogcast.streaming.feeds import on_time
+
+    pl = _pl(spark, data_dir, reuse=True)
+    newest = materialize(on_time(pl.snapshots)[0].agg(F.max("as_of").alias("as_of")))
+    forecast = _snapshot_forecasts(pl, newest, _stream_start(pl, profile_end)).filter("status = 'ok'")
+    return trip_minutes(forecast, pl.segments)
+
+
+def stream_forecasts(spark: SparkSession, data_dir: str, folder=None, profile_end=None) -> DataFrame:
+    """Forecast documents issued by a stream, one run for each landed current-feed snapshot.
+
+    The snapshots of a micro-batch are forecast in one search, each from readings and payloads up to its own
+    moment. Runs are archived under ``<folder>/documents``; the result lists every archived document with
+    its run. ``profile_end`` is that of :func:`stream_conditions`.
     """
     from analogcast.streaming import feeds as S
 
-    folder = folder or S.work_folder(spark, "stream_forecasts", data_dir)
-    docs_folder = f"{folder}/documents"
+    pl = _pl(spark, data_dir, reuse=True)
+    known = _stream_start(pl, profile_end)
 
-    def issue(as_of, label):
-        forecast_documents(spark, data_dir, as_of=as_of, out_dir=docs_folder)
+    def issue(moments: DataFrame) -> DataFrame:
+        documents = D.forecast_documents(_snapshot_forecasts(pl, moments, known), F.col("as_of"), ("as_of", "pair_id"))
+        return documents.select(F.date_format("as_of", "yyyyMMdd'T'HHmmss").alias("run"), "doc")
 
-    runs = S.forecast_batches(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", folder, issue)
-    if runs.limit(1).count() == 0:
-        return spark.createDataFrame([], "run string, doc string")
-    return spark.read.text(docs_folder).select(F.col("run").cast("string").alias("run"), F.col("value").alias("doc"))
+    folder = folder or S.work_folder(spark, "stream_forecasts", data_dir)
+    return S.forecast_batches(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", folder, issue)
 
 
 def _request_scenarios(pl: Pipeline, req: DataFrame, conds: DataFrame, profile: DataFrame, as_of) -> dict:
@@ -639,8 +675,8 @@ def _request_scenarios(pl: Pipeline, req: DataFrame, conds: DataFrame, profile:
         "days",
         class_days(F.col("days")).alias("class_days"),
         A.severity_radius(F.col("weather_score"), pl.params).alias("radius_minutes"),
-        tick_of(F.col("range_start")).alias("start_tick"),
-        tick_of(F.col("range_end")).alias("end_tick"),
+        F.col("range_start").alias("start_ts"),
+        F.col("range_end").alias("end_ts"),
         F.lit(moment_tick(as_of)).cast("long").alias("forecast_tick"),
         F.lit(ws).alias("baseline_week_slot"),
         "use_weather",
@@ -659,8 +695,8 @@ def _request_scenarios(pl: Pipeline, req: DataFrame, conds: DataFrame, profile:
         "days",
         class_days(F.col("days")).alias("class_days"),
         F.lit(0).alias("radius_minutes"),
-        F.lit(None).cast("long").alias("start_tick"),
-        F.lit(None).cast("long").alias("end_tick"),
+        F.lit(None).cast("timestamp_ntz").alias("start_ts"),
+        F.lit(None).cast("timestamp_ntz").alias("end_ts"),
         tick_of(F.col("start")).alias("forecast_tick"),
         F.col("week_slot").alias("baseline_week_slot"),
         F.lit(False).alias("use_weather"),

@@ -14,7 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from analogcast.config import DEFAULT_PARAMS, SLOTS_PER_DAY, ForecastParams
+from analogcast.config import DEFAULT_PARAMS, FORECAST_STATS, SLOTS_PER_DAY, ForecastParams
+from analogcast.functions.timegrid import from_wall_seconds, tick_of, wall_seconds, week_slot_of_tick
 from analogcast.operators import analogs as A
 from analogcast.operators import conditions as C
 from analogcast.operators import forecast as FC
@@ -23,6 +24,7 @@ from analogcast.operators.features import build_features, load_weights
 from analogcast.operators.stations import station_assignment
 from analogcast.sources import feeds, readings, station_pages, weather_archive
 from analogcast.sources.catalog import default_station_code
+from analogcast.sources.requests import class_days
 from analogcast.session import materialize
 from analogcast.sources.tables import read_table
 
@@ -247,8 +249,6 @@ class Pipeline:
         radius = (
             F.lit(int(radius_minutes)) if radius_minutes is not None else A.severity_radius(F.col("weather_score"), self.params)
         )
-        start_tick = moment_tick(start) if start is not None else None
-        end_tick = moment_tick(end) if end is not None else None
         return conditions.select(
             F.lit(scenario_id).alias("scenario_id"),
             "pair_id",
@@ -259,8 +259,8 @@ class Pipeline:
             F.array(*[F.lit(int(d)) for d in days]).alias("days"),
             F.array(*[F.lit(int(d)) for d in cls]).alias("class_days"),
             radius.alias("radius_minutes"),
-            F.lit(start_tick).cast("long").alias("start_tick"),
-            F.lit(end_tick).cast("long").alias("end_tick"),
+            F.lit(start).cast("timestamp_ntz").alias("start_ts"),
+            F.lit(end).cast("timestamp_ntz").alias("end_ts"),
             F.lit(moment_tick(as_of)).cast("long").alias("forecast_tick"),
             F.lit(ws).alias("baseline_week_slot"),
         )
@@ -318,6 +318,47 @@ class Pipeline:
         stages["coverage"] = FC.forecast_coverage(catalog, scenario, stages["relaxed"])
         return stages
 
+    def forecasts_at(self, moments: DataFrame, conditions: DataFrame, known: datetime) -> DataFrame:
+        """Live forecasts of many moments in one search: ``as_of, pair_id, status, horizon, ts`` and the speed bands.
+
+        ``conditions`` has a row per moment and live segment (``as_of, pair_id, traffic_score, current_speed``). Each
+        of the ``moments`` is a scenario whose history ends there. Profile and ceilings come from readings up to ``known``.
+        """
+        pages = C.pages_in_use(self.table("station_pages"), moments)
+        reports = station_pages.page_reports(pages, F.col("station_code.as_of"))
+        sequence = C.recent_weather_sequence(reports, F.col("station_code.as_of"), self.params.memory)
+        scores = C.station_weather_scores(sequence, self.weights, self.params).select("station_code.as_of", "station_code.station_code", "weather_score")
+        weather = self.assignment().select("pair_id", "station_code").join(scores, "station_code").select("as_of", "pair_id", "weather_score")
+        tick = tick_of(F.col("as_of"))
+        slot = week_slot_of_tick(tick)
+        scenario = materialize(
+            conditions.join(weather, ["as_of", "pair_id"], "left")
+            .withColumn("weather_score", F.coalesce("weather_score", F.lit(0.0)))
+            .withColumn("days", F.array(F.floor(slot / SLOTS_PER_DAY).cast("int")))
+            .select(
+                wall_seconds(F.col("as_of")).alias("scenario_id"),
+                "pair_id",
+                "traffic_score",
+                "weather_score",
+                "current_speed",
+                slot.alias("target_week_slot"),
+                "days",
+                class_days(F.col("days")).alias("class_days"),
+                A.severity_radius(F.col("weather_score"), self.params).alias("radius_minutes"),
+                F.lit(None).cast("timestamp_ntz").alias("start_ts"),
+                F.col("as_of").alias("end_ts"),
+                tick.alias("forecast_tick"),
+                slot.alias("baseline_week_slot"),
+            )
+        )
+        ceilings = P.segment_ceilings(self.clean, self.segments, known, self.params.ceiling_fill)
+        st = self.forecast(scenario, self.features(known), self.profile(known), ceilings, True, True, as_of=known)
+        # One status for each catalog segment and moment.
+        wanted = self.segments.select("pair_id").distinct().crossJoin(moments.select(wall_seconds(F.col("as_of")).alias("scenario_id")))
+        bands = st["bands"].join(st["baseline"].select(*A.KEYS, "horizon", "ts"), [*A.KEYS, "horizon"])
+        answers = FC.forecast_coverage(wanted, scenario, st["relaxed"]).join(bands, A.KEYS, "left")
+        return answers.select(from_wall_seconds(F.col("scenario_id")).alias("as_of"), "pair_id", "status", "horizon", "ts", *FORECAST_STATS)
+
     def typical_scenario(self, profile: DataFrame, days, baseline_dow: int, start: datetime, scenario_id: int = 0) -> DataFrame:
         """Conditions of a typical-day outlook: both scores zero, radius zero, current speed the profile median.
 
@@ -339,8 +380,8 @@ class Pipeline:
             F.array(*[F.lit(d) for d in days]).alias("days"),
             F.array(*[F.lit(d) for d in cls]).alias("class_days"),
             F.lit(0).alias("radius_minutes"),
-            F.lit(None).cast("long").alias("start_tick"),
-            F.lit(None).cast("long").alias("end_tick"),
+            F.lit(None).cast("timestamp_ntz").alias("start_ts"),
+            F.lit(None).cast("timestamp_ntz").alias("end_ts"),
             F.lit(moment_tick(start)).cast("long").alias("forecast_tick"),
             F.lit(ws).alias("baseline_week_slot"),
         )

@@ -20,6 +20,15 @@ CELLS_PER_REPORT = 18
 DAY_OFFSET, CLOCK_OFFSET, CONDITION_OFFSET = 0, 1, 4
 
 
+def _cells(body) -> F.Column:
+    return F.regexp_extract_all(body, F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1)
+
+
+def has_report(page_format, body) -> F.Column:
+    """Whether a page is a table page with a report: cells for one beside the leading and trailing ones."""
+    return (page_format == "table") & (F.size(_cells(body)) >= 2 * CELLS_PER_REPORT)
+
+
 def _as_of_lit(as_of) -> F.Column:
     if isinstance(as_of, F.Column):
         return as_of
@@ -33,7 +42,7 @@ def page_reports(pages: DataFrame, as_of) -> DataFrame:
         "page_id",
         "station_code",
         "fetched_at",
-        F.regexp_extract_all(F.col("body"), F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1).alias("cells"),
+        _cells(F.col("body")).alias("cells"),
     )
     n_reports = (F.floor(F.size("cells") / CELLS_PER_REPORT) - 1).cast("int")
     idx = tables.withColumn("_n", n_reports).filter(F.col("_n") > 0).select(
