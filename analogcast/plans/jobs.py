@@ -33,7 +33,7 @@ from analogcast.sources.road_volumes import road_volume_table as _road_volume_ta
 from analogcast.sources.requests import resolve_scenarios
 from analogcast.session import materialize
 from analogcast.sinks import documents as D
-from analogcast.sinks.tables import append_feed_speeds
+from analogcast.sinks.tables import append_feed_speeds, export_features_csv, merge_stored_profiles, store_version
 
 
 def _pl(spark, data_dir, params=None, reuse: bool = False) -> Pipeline:
@@ -141,31 +141,29 @@ def weekly_profile(spark: SparkSession, data_dir: str, as_of=None, stored: DataF
     """Smoothed weekly profile; segments already stored keep their stored rows.
 
     ``stored`` is a profile table already read; ``store`` a profile table folder
-    to which the profiles of segments it does not hold are appended.
+    that gains the profiles of segments it does not hold.
     """
     built = _pl(spark, data_dir).profile(as_of)
     if store is not None:
-        from analogcast.sinks.tables import append_new_profiles, read_stored_profiles
-
-        append_new_profiles(built, store)
-        return read_stored_profiles(spark, store)
+        return merge_stored_profiles(built, store)
     if stored is None:
         return built
     return P.merge_profiles(stored, built)
 
 
-def profile_merge(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
-    """Upsert of freshly built profiles into a stored table (empty by default)."""
+def profile_merge(spark: SparkSession, data_dir: str, stored: DataFrame | None = None, store: str | None = None) -> DataFrame:
+    """Upsert of freshly built profiles into a stored table (empty by default), or into the one in the folder ``store``."""
     built = _pl(spark, data_dir).profile()
-    if stored is None:
-        stored = built.limit(0)
-    return P.merge_profiles(stored, built)
+    if store is not None:
+        return merge_stored_profiles(built, store)
+    return P.merge_profiles(built.limit(0) if stored is None else stored, built)
 
 
-def segment_ceilings(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Highest recorded speed of every catalog segment."""
+def segment_ceilings(spark: SparkSession, data_dir: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Highest recorded speed of every catalog segment; kept as JSON documents in the folder ``store`` if given."""
     pl = _pl(spark, data_dir)
-    return P.segment_ceilings(pl.clean, pl.segments, as_of, pl.params.ceiling_fill)
+    found = P.segment_ceilings(pl.clean, pl.segments, as_of, pl.params.ceiling_fill)
+    return found if store is None else store_version(found, store, "json")
 
 
 def reading_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,14 +190,19 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return _nearest_station(_segment_centroids(pl.segments), pl.stations)
 
 
-def station_assignment(spark: SparkSession, data_dir: str, default_code=None) -> DataFrame:
-    """Every catalog segment's station: the nearest, or the default when unlocated."""
-    return _pl(spark, data_dir).assignment(default_code)
+def station_assignment(spark: SparkSession, data_dir: str, default_code=None, store: str | None = None) -> DataFrame:
+    """Every catalog segment's station: the nearest, or the default when unlocated.
+
+    Kept as JSON documents in the folder ``store`` if given.
+    """
+    found = _pl(spark, data_dir).assignment(default_code)
+    return found if store is None else store_version(found, store, "json")
 
 
-def station_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All monthly archive files as one report table."""
-    return _pl(spark, data_dir).archive.reports
+def station_archive_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """All monthly archive files as one report table; kept in the folder ``store`` if given."""
+    found = _pl(spark, data_dir).archive.reports
+    return found if store is None else store_version(found, store)
 
 
 def station_archive_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,11 +248,14 @@ def weather_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reading_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The feature table of all profiled segments."""
+def reading_features(spark: SparkSession, data_dir: str, as_of=None, csv_folder: str | None = None) -> DataFrame:
+    """The feature table of all profiled segments; exported as CSV per segment to the new ``csv_folder`` if given."""
     from analogcast.operators.features import FEATURE_COLUMNS
 
-    return _pl(spark, data_dir, reuse=True).features(as_of).select(*FEATURE_COLUMNS)
+    found = _pl(spark, data_dir, reuse=True).features(as_of).select(*FEATURE_COLUMNS)
+    if csv_folder is not None:
+        export_features_csv(found, csv_folder)
+    return found
 
 
 def slowdown_episodes(spark: SparkSession, data_dir: str, drop: float = 15, gap_minutes: int = 30) -> DataFrame:
@@ -289,7 +295,7 @@ def live_speed_archiving(spark: SparkSession, data_dir: str, store: str | None =
     found = missing_speeds(feed_speeds(feeds.recent_keys(recent.rows), pl.segments), pl.clean)
     if store is None:
         return found
-    recent.quarantine.write.mode("overwrite").parquet(f"{store}/quarantine")
+    store_version(recent.quarantine, f"{store}/quarantine")
     return append_feed_speeds(found, f"{store}/speeds")
 
 

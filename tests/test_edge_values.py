@@ -11,7 +11,7 @@ from analogcast.operators import conditions as C
 from analogcast.operators import forecast as FC
 from analogcast.plans import jobs
 from analogcast.plans.pipeline import Pipeline
-from analogcast.sinks.tables import append_new_profiles, read_stored_profiles
+from analogcast.sinks.tables import merge_stored_profiles, read_stored_profiles
 from analogcast.sources import feeds, station_pages
 
 
@@ -68,8 +68,8 @@ def test_profile_store_keeps_stored_rows(spark, small_dir, tmp_path):
     profile = Pipeline(spark, small_dir).profile()
     ids = [r.pair_id for r in profile.select("pair_id").distinct().orderBy("pair_id").limit(2).collect()]
     assert read_stored_profiles(spark, path) is None
-    append_new_profiles(profile.where(F.col("pair_id") == ids[0]), path)
-    append_new_profiles(profile.where(F.col("pair_id").isin(ids)), path)
+    merge_stored_profiles(profile.where(F.col("pair_id") == ids[0]), path)
+    merge_stored_profiles(profile.where(F.col("pair_id").isin(ids)), path)
     assert read_stored_profiles(spark, path).count() == profile.where(F.col("pair_id").isin(ids)).count()
     (tmp_path / "broken").mkdir()
     with pytest.raises(Exception):

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from analogcast.operators.episodes import slowdown_episodes, tick_departures
 from analogcast.plans import jobs
+from analogcast.sinks.tables import newest_version
 
 
 def test_episodes_end_at_other_ticks_and_long_gaps(spark):
@@ -42,4 +43,4 @@ def test_feed_speeds_fill_the_archive_once(spark, tmp_path):
     for _ in range(2):
         stored = jobs.live_speed_archiving(spark, str(tmp_path), store)
         assert sorted((r.snapped, r.speed, r.snapshot_id) for r in stored.collect()) == expected
-    assert [r.snapshot_id for r in spark.read.parquet(f"{store}/quarantine").collect()] == [3]
+    assert [r.snapshot_id for r in spark.read.parquet(newest_version(spark, f"{store}/quarantine")).collect()] == [3]
