@@ -15,8 +15,8 @@ from analogcast.config import SLOTS_PER_DAY, SLOTS_PER_WEEK, STEP_SECONDS
 # 1970-01-01 was a Thursday: tick 0 sits at week slot 3 * 288 = 864.
 EPOCH_WEEK_SLOT = 864
 
-_DASH_STYLE = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
-_SLASH_STYLE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+# Seconds stop at 59: 60 would pass as the next minute.
+_TIME_STYLES = r"^(\d{4}-\d{1,2}-\d{1,2}|\d{1,2}/\d{1,2}/\d{4}) \d{1,2}:\d{2}(:[0-5]\d)?$"
 
 _WEEKDAY_NAMES = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
@@ -40,31 +40,26 @@ def from_wall_seconds(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds.cast("long"), epoch_ntz())
 
 
-def parse_mixed_timestamp(text: Column) -> Column:
-    """Read ``yyyy-MM-dd H:mm[:ss]`` or ``M/d/yyyy H:mm[:ss]`` (trimmed); null otherwise."""
+def _time_parts(text: Column) -> Column:
+    """The numbers of a landed time in their written order; null if it has neither style."""
     t = F.trim(text)
+    return F.split(F.when(t.rlike(_TIME_STYLES), t), "[-/ :]")
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(t, pattern, idx).try_cast("int")
 
-    def seconds(pattern: str) -> Column:
-        s = F.regexp_extract(t, pattern, 6)
-        # 60 would pass as the next minute.
-        return F.when(s == "", F.lit(0)).when(s.try_cast("int") < 60, s.try_cast("int"))
+def _time_of_parts(parts: Column) -> Column:
+    year_first = F.length(F.get(parts, F.lit(0))) == 4
 
-    dash = F.try_make_timestamp_ntz(
-        part(_DASH_STYLE, 1), part(_DASH_STYLE, 2), part(_DASH_STYLE, 3),
-        part(_DASH_STYLE, 4), part(_DASH_STYLE, 5), seconds(_DASH_STYLE),
-    )
-    slash = F.try_make_timestamp_ntz(
-        part(_SLASH_STYLE, 3), part(_SLASH_STYLE, 1), part(_SLASH_STYLE, 2),
-        part(_SLASH_STYLE, 4), part(_SLASH_STYLE, 5), seconds(_SLASH_STYLE),
-    )
-    return (
-        F.when(t.rlike(_DASH_STYLE), dash)
-        .when(t.rlike(_SLASH_STYLE), slash)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    def date_part(dashed: int, slashed: int) -> Column:
+        return F.get(parts, F.when(year_first, F.lit(dashed)).otherwise(F.lit(slashed))).cast("int")
+
+    hour, minute, second = (F.get(parts, F.lit(i)).cast("int") for i in (3, 4, 5))
+    seconds = F.when(parts.isNotNull(), F.coalesce(second, F.lit(0)))
+    return F.try_make_timestamp_ntz(date_part(0, 2), date_part(1, 0), date_part(2, 1), hour, minute, seconds)
+
+
+def parse_mixed_timestamp(text: Column) -> Column:
+    """Read ``yyyy-MM-dd H:mm[:ss]`` or ``M/d/yyyy H:mm[:ss]`` (trimmed); null otherwise."""
+    return _time_of_parts(_time_parts(text))
 
 
 def with_parsed_time(df, text_col: str = "insert_time", out: str = "ts"):
@@ -74,7 +69,8 @@ def with_parsed_time(df, text_col: str = "insert_time", out: str = "ts"):
     pushed through; otherwise a later ``out IS NOT NULL`` filter would be
     rewritten into a second evaluation of the whole parse.
     """
-    return df.select("*", F.inline(F.array(F.struct(parse_mixed_timestamp(F.col(text_col)).alias(out)))))
+    split = df.withColumn("_parts", _time_parts(F.col(text_col)))
+    return split.select(*df.columns, F.inline(F.array(F.struct(_time_of_parts(F.col("_parts")).alias(out)))))
 
 
 def tick_of(ts: Column) -> Column:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from analogcast.config import DEFAULT_PARAMS, SLOTS_PER_DAY, ForecastParams
 from analogcast.functions.timegrid import circular_distance
-from analogcast.operators.ordering import bucket_of, quantile_buckets, rank_in_buckets
+from analogcast.operators.ordering import bucket_of, quantile_cuts, rank_in_buckets
+from analogcast.session import materialize
 
 KEYS = ["scenario_id", "pair_id"]
 LEVELS = 5
@@ -33,19 +34,19 @@ def severity_radius(weather_score: Column, params: ForecastParams = DEFAULT_PARA
 
 
 def ranged_history(features: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Feature rows of each scenario's segments inside its date range, with ``range_row_no`` from 0."""
-    cond = conditions.select(*KEYS, "start_ts", "end_ts")
-    hist = features.join(cond, "pair_id")
-    in_range = (F.col("start_ts").isNull() | (F.col("ts") >= F.col("start_ts"))) & (
-        F.col("end_ts").isNull() | (F.col("ts") <= F.col("end_ts"))
-    )
-    hist = hist.filter(in_range)
-    first = hist.groupBy(*KEYS).agg(F.min("row_no").alias("_first_row"), F.max("row_no").alias("last_row"))
-    return hist.join(first, KEYS).withColumn("range_row_no", (F.col("row_no") - F.col("_first_row")).cast("int")).drop(
-        "_first_row"
+    """Feature rows of each scenario's segments inside its date range."""
+    hist = features.join(conditions.select(*KEYS, "start_ts", "end_ts"), "pair_id")
+    return hist.filter(
+        (F.col("start_ts").isNull() | (F.col("ts") >= F.col("start_ts"))) & (F.col("end_ts").isNull() | (F.col("ts") <= F.col("end_ts")))
     )
 
 
+def with_range_row_no(history: DataFrame) -> DataFrame:
+    """Adds ``range_row_no``, which counts each segment's rows from the first inside the date range."""
+    first = history.groupBy(*KEYS).agg(F.min("row_no").alias("_first_row"))
+    return history.join(first, KEYS).withColumn("range_row_no", (F.col("row_no") - F.col("_first_row")).cast("int")).drop("_first_row")
+
+
 def weather_band(history: DataFrame, conditions: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
     """Rows whose weather memory lies within ``max(0.3 w, 2)`` of the scenario's score ``w``, inclusive."""
     w = F.col("_w")
@@ -75,6 +76,7 @@ def traffic_band(candidates: DataFrame, conditions: DataFrame, params: ForecastP
         F.max("traffic_score").alias("_max"),
         F.sum(F.when(F.col("traffic_score") <= F.col("_c"), 1).otherwise(0)).alias("_le"),
         F.first("_c").alias("_c"),
+        quantile_cuts("traffic_score", params.rank_buckets).alias("_cuts"),
     )
     L = F.col("_L").cast("double")
     g = F.when(F.col("_c") >= F.col("_max"), F.lit(0.999) * L).otherwise(F.col("_le").cast("double"))
@@ -90,21 +92,19 @@ def traffic_band(candidates: DataFrame, conditions: DataFrame, params: ForecastP
     wide = (hi1 - lo1) < params.traffic_band_min_rows
     band = stats.select(
         *KEYS,
+        "_cuts",
         F.when(wide, lo2).otherwise(lo1).cast("long").alias("_lo"),
         F.when(wide, hi2).otherwise(hi1).cast("long").alias("_hi"),
         F.when(wide, F.lit(2 * params.traffic_band)).otherwise(F.lit(params.traffic_band)).alias("band"),
     )
-    cuts = quantile_buckets(rows, KEYS, "traffic_score", params.rank_buckets)
     ranked = rank_in_buckets(
-        rows.join(cuts, KEYS),
+        candidates.join(band, KEYS),
         KEYS,
         bucket_of(F.col("traffic_score"), F.col("_cuts")),
         ["traffic_score", "row_no"],
         "rank",
-    ).drop("_cuts", "_c")
-    return ranked.join(band, KEYS).filter((F.col("rank") >= F.col("_lo")) & (F.col("rank") < F.col("_hi"))).drop(
-        "_lo", "_hi"
     )
+    return ranked.filter((F.col("rank") >= F.col("_lo")) & (F.col("rank") < F.col("_hi"))).drop("_lo", "_hi", "_cuts")
 
 
 def _day_distance(days: Column, week_slot: Column, target_slot: Column) -> Column:
@@ -181,22 +181,21 @@ def chosen_analogs(levelled: DataFrame, relaxed: DataFrame) -> DataFrame:
 def analog_futures(analogs: DataFrame, features: DataFrame, horizon: int) -> DataFrame:
     """Each analog paired with the residual of the rows 1..H after it inside the date range.
 
-    Only keys travel through the fan-out; the residual comes from one equi-join
-    on ``(pair_id, row_no)``, which is unique per feature row and cannot skew.
+    Residuals are packed into blocks of H consecutive rows. An analog's future
+    lies in two blocks at most, so it is shuffled once for each of them and
+    becomes H rows only after the join.
     """
-    keys = analogs.select(
-        *KEYS,
-        F.col("seq").alias("analog_seq"),
-        "row_no",
-        "last_row",
-        "end_ts",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
-    ).withColumn("_future_row", F.col("row_no") + F.col("horizon"))
-    keys = keys.filter(F.col("_future_row") <= F.col("last_row"))
-    fut = features.select("pair_id", F.col("row_no").alias("_future_row"), "ts", F.col("residual").alias("future_residual"))
-    known = F.col("end_ts").isNull() | (F.col("ts") <= F.col("end_ts"))
-    return keys.join(fut, ["pair_id", "_future_row"]).filter(known).select(
-        *KEYS, "analog_seq", F.col("horizon").cast("int").alias("horizon"), "future_residual"
+    row = F.struct("row_no", "ts", "residual")
+    blocks = features.groupBy("pair_id", F.floor(F.col("row_no") / horizon).alias("_block")).agg(F.collect_list(row).alias("_rows"))
+    met = F.sequence(F.floor((F.col("row_no") + 1) / horizon), F.floor((F.col("row_no") + horizon) / horizon))
+    wanted = analogs.select(*KEYS, F.col("seq").alias("analog_seq"), "row_no", "end_ts", F.explode(met).alias("_block"))
+    step = F.col("_row.row_no") - F.col("row_no")
+    known = F.col("end_ts").isNull() | (F.col("_row.ts") <= F.col("end_ts"))
+    return (
+        wanted.join(blocks, ["pair_id", "_block"])
+        .withColumn("_row", F.explode("_rows"))
+        .filter(step.between(1, horizon) & known)
+        .select(*KEYS, "analog_seq", step.cast("int").alias("horizon"), F.col("_row.residual").alias("future_residual"))
     )
 
 
@@ -209,11 +208,12 @@ def search_analogs(
 ):
     """Run the whole search; returns ``(history, candidates, levelled, relaxed, analogs)``."""
     history = ranged_history(features, conditions)
-    cands = history
+    cands = history.select(*KEYS, "seq", "ts", "row_no", "week_slot", "traffic_score", "weather_score", "residual", "end_ts")
     if use_weather:
         cands = weather_band(cands, conditions, params)
     if use_traffic:
-        cands = traffic_band(cands, conditions, params)
+        # Ranking reads the candidates three times, and its result is read twice.
+        cands = materialize(traffic_band(materialize(cands), conditions, params))
     levelled = time_levels(cands, conditions)
     relaxed = relaxation(levelled, params)
     analogs = chosen_analogs(levelled, relaxed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -82,46 +82,35 @@ def memory_scores(
     numbers; each block also receives the last rows of the block before it as
     read-only context, so a very long or very busy segment is split across
     tasks and every row still sees its whole window. Inside a block the sums
-    are one vectorized convolution (Arrow batches through ``applyInPandas``):
-    a 72-term weighted sum per row is far cheaper there than as window
-    functions, and a block's size is bounded by the parameter.
+    are one vectorized convolution over Arrow columns: a 72-term weighted sum
+    per row is far cheaper there than as window functions, and a block's size
+    is bounded by the parameter. All columns of ``df`` pass through the blocks,
+    so select those that are needed first.
     """
-    keys = list(keys)
     m = len(weights)
     total = float(sum(weights))
     block = params.memory_block_rows
     if block < m:
         raise ValueError("memory_block_rows must be at least the memory length")
-    outs = list(inputs)
-    base = df.select(
-        *keys,
-        order,
-        *[F.coalesce(F.col(col).cast("double"), F.lit(0.0)).alias(f"_x_{out}") for out, col in inputs.items()],
-    ).withColumn("_block", F.floor(F.col(order) / block)).withColumn("_ctx", F.lit(False))
-    context = base.filter(F.pmod(F.col(order), F.lit(block)) >= block - m).withColumn(
-        "_block", F.col("_block") + 1
-    ).withColumn("_ctx", F.lit(True))
-    unioned = base.unionByName(context)
-
+    # The last rows of a block go to the next one too.
+    own = F.floor(F.col(order) / block)
+    blocks = F.when(F.pmod(F.col(order), F.lit(block)) >= block - m, F.array(own, own + 1)).otherwise(F.array(own))
     # kernel[k] is the weight of lag k; lag 0 (the current row) weighs nothing.
     kernel = np.concatenate([[0.0], np.asarray(weights, dtype="float64")])
-    schema = StructType(
-        [df.schema[k] for k in keys] + [df.schema[order]] + [StructField(out, DoubleType()) for out in outs]
-    )
+    columns = df.columns
+    schema = StructType(df.schema.fields + [StructField(out, DoubleType()) for out in inputs])
 
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        n = len(pdf)
-        rows = pdf[order].to_numpy()
-        result = {k: pdf[k].to_numpy() for k in keys}
-        result[order] = rows
-        for out in outs:
-            raw = np.convolve(pdf[f"_x_{out}"].to_numpy(dtype="float64"), kernel)[:n]
-            result[out] = np.where(rows >= m, raw, raw / total)
-        return pd.DataFrame(result)[~pdf["_ctx"].to_numpy(dtype=bool)]
+    def score(table: pa.Table) -> pa.Table:
+        table = table.sort_by(order)
+        rows = table[order].to_numpy()
+        scored = table.select(columns)
+        for out, col in inputs.items():
+            values = table[col].cast(pa.float64()).fill_null(0.0).to_numpy()
+            raw = np.convolve(values, kernel)[: len(rows)]
+            scored = scored.append_column(out, pa.array(np.where(rows >= m, raw, raw / total)))
+        return scored.filter(pa.array(rows // block == table["_block"].to_numpy()))
 
-    scored = unioned.groupBy(*keys, "_block").applyInPandas(score, schema)
-    return df.join(scored, [*keys, order])
+    return df.withColumn("_block", F.explode(blocks)).groupBy(*keys, "_block").applyInArrow(score, schema)
 
 
 def build_features(
@@ -133,12 +122,13 @@ def build_features(
     params: ForecastParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Clean readings of profiled segments with row numbers, residuals, weather and both memory scores."""
-    with_res = attach_residual(clean, profile)
-    with_weather = attach_weather(with_res, assignment, hourly).withColumn(
+    # Numbering reads its input twice, so it comes before the joins.
+    profiled = clean.join(profile.select("pair_id").distinct(), "pair_id", "left_semi")
+    with_residual = attach_residual(number_rows(profiled, params), profile)
+    with_weather = attach_weather(with_residual, assignment, hourly).withColumn(
         "_cost", weather_cost(F.col("weather"), params.weather_costs)
     )
-    numbered = number_rows(with_weather, params)
-    scored = memory_scores(
-        numbered, {"traffic_score": "residual", "weather_score": "_cost"}, weights, params
-    )
+    kept = [c for c in FEATURE_COLUMNS if c not in ("traffic_score", "weather_score")] + ["snapped", "week_slot", "station_code"]
+    scores = {"traffic_score": "residual", "weather_score": "_cost"}
+    scored = memory_scores(with_weather.select(*kept, "_cost"), scores, weights, params)
     return scored.select(*FEATURE_COLUMNS, "snapped", "week_slot", "station_code")

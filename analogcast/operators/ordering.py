@@ -41,15 +41,13 @@ def rank_in_buckets(
     )
 
 
-def quantile_buckets(df: DataFrame, keys: Sequence[str], score: str, n_buckets: int, accuracy: int = 1000) -> DataFrame:
-    """Per group, ``n_buckets - 1`` approximate score cut points, as an array column ``_cuts``.
+def quantile_cuts(score: str, n_buckets: int, accuracy: int = 1000) -> Column:
+    """Aggregate: up to ``n_buckets - 1`` approximate cut points of a group's scores.
 
     Bucket boundaries only balance the work; exactness of ranks does not depend on them.
     """
     fractions = [i / n_buckets for i in range(1, n_buckets)]
-    return df.groupBy(*keys).agg(
-        F.array_distinct(F.percentile_approx(score, fractions, accuracy)).alias("_cuts")
-    )
+    return F.array_distinct(F.percentile_approx(score, fractions, accuracy))
 
 
 def bucket_of(score: Column, cuts: Column) -> Column:

@@ -232,9 +232,8 @@ def traffic_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour decay-weighted memory of each reading's preceding residuals."""
     pl = _pl(spark, data_dir)
     res = number_rows(attach_residual(pl.clean, pl.profile()), pl.params)
-    return memory_scores(res, {"traffic_score": "residual"}, pl.weights, pl.params).select(
-        "seq", "pair_id", "row_no", "traffic_score"
-    )
+    scored = memory_scores(res.select("seq", "pair_id", "row_no", "residual"), {"traffic_score": "residual"}, pl.weights, pl.params)
+    return scored.select("seq", "pair_id", "row_no", "traffic_score")
 
 
 def weather_memory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,9 +242,8 @@ def weather_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     rw = attach_weather(pl.clean, pl.assignment(), pl.hourly).withColumn(
         "_cost", weather_cost(F.col("weather"), pl.params.weather_costs)
     )
-    return memory_scores(number_rows(rw, pl.params), {"weather_score": "_cost"}, pl.weights, pl.params).select(
-        "seq", "pair_id", "weather_score"
-    )
+    numbered = number_rows(rw, pl.params).select("seq", "pair_id", "row_no", "_cost")
+    return memory_scores(numbered, {"weather_score": "_cost"}, pl.weights, pl.params).select("seq", "pair_id", "weather_score")
 
 
 def reading_features(spark: SparkSession, data_dir: str, as_of=None, csv_folder: str | None = None) -> DataFrame:
@@ -340,21 +338,21 @@ def borrowed_profiles(spark: SparkSession, data_dir: str, donor=None) -> DataFra
 
 def current_speeds(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Speed now of every segment in the recent feed."""
-    pl = _pl(spark, data_dir)
+    pl = _pl(spark, data_dir, reuse=True)
     as_of = pl.resolve_as_of(as_of)
     return pl.current_speeds(as_of, pl.profile(as_of)).select("pair_id", "speed", "source")
 
 
 def live_traffic_scores(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Six-hour live traffic memory of every feed segment."""
-    pl = _pl(spark, data_dir)
+    pl = _pl(spark, data_dir, reuse=True)
     as_of = pl.resolve_as_of(as_of)
     return pl.traffic_scores(as_of, pl.profile(as_of)).select("pair_id", "traffic_score")
 
 
 def live_conditions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Traffic score, weather score and current speed of every feed segment at a moment."""
-    pl = _pl(spark, data_dir)
+    pl = _pl(spark, data_dir, reuse=True)
     as_of = pl.resolve_as_of(as_of)
     return pl.live_conditions(as_of, pl.profile(as_of))
 
@@ -380,14 +378,14 @@ def _stages(spark, data_dir, as_of=None, use_weather=True, use_traffic=True) ->
 def weather_band_matches(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """History whose weather memory is close to each segment's current weather score."""
     st = _stages(spark, data_dir, as_of)
-    band = A.weather_band(st["history"], st["scenario"])
+    band = A.weather_band(A.with_range_row_no(st["history"]), st["scenario"])
     return band.select("seq", "pair_id", F.col("range_row_no").alias("row_no"), "weather_score")
 
 
 def traffic_band_matches(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Weather-matched history ranked near each segment's current traffic score."""
     st = _stages(spark, data_dir, as_of)
-    band = A.traffic_band(A.weather_band(st["history"], st["scenario"]), st["scenario"])
+    band = A.traffic_band(A.weather_band(A.with_range_row_no(st["history"]), st["scenario"]), st["scenario"])
     return band.select("seq", "pair_id", F.col("range_row_no").alias("row_no"), "rank", "band")
 
 

@@ -182,23 +182,33 @@ class Pipeline:
             self._kept["donor", as_of] = _scalar(P.busiest_profiled_segment(clean), "donor")
         return self._kept["donor", as_of]
 
-    def borrowed(self, profile: DataFrame, donor=None, as_of=None) -> DataFrame:
-        return P.borrow_profiles(profile, self.feed_pair_ids(), donor if donor is not None else self.donor(as_of))
+    def borrowed(self, profile: DataFrame, donor=None, as_of=None, segments: DataFrame | None = None) -> DataFrame:
+        """Donor profiles for those of ``segments`` (default: all that any feed names) without one."""
+        segments = self.feed_pair_ids() if segments is None else segments
+        return P.borrow_profiles(profile, segments, donor if donor is not None else self.donor(as_of))
 
-    def full_profile(self, profile: DataFrame, donor=None, as_of=None) -> DataFrame:
-        return profile.unionByName(self.borrowed(profile, donor, as_of))
+    def full_profile(self, profile: DataFrame, donor=None, as_of=None, segments: DataFrame | None = None) -> DataFrame:
+        return profile.unionByName(self.borrowed(profile, donor, as_of, segments))
 
-    def moments(self, as_of) -> DataFrame:
-        return C.moments_for(as_of, self.current.rows, self.recent.rows)
+    def live_speeds(self, as_of, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Current speeds, and traffic scores, of the segments in the recent feed.
+
+        Only the two payloads that count at ``as_of`` are expanded.
+        """
+        moment = C.moments_for(as_of, self.current.rows, self.recent.rows).first()
+        used = [] if moment is None else [i for i in (moment["current_id"], moment["recent_id"]) if i is not None]
+        payloads = self.snapshots.filter(F.col("snapshot_id").isin(used))
+        moments = self.spark.createDataFrame([] if moment is None else [moment], "as_of timestamp_ntz, current_id {0}, recent_id {0}".format(self.snapshots.schema["snapshot_id"].dataType.simpleString()))
+        keys = feeds.recent_keys(feeds.recent_snapshots(payloads).rows)
+        known = self.full_profile(profile, as_of=as_of, segments=keys)
+        speeds = C.resolve_current_speeds(moments, feeds.current_feed_rows(payloads).rows, keys, known)
+        return speeds, C.live_traffic_scores(speeds, feeds.recent_feed_rows(payloads).rows, known, self.weights)
 
     def current_speeds(self, as_of, profile: DataFrame) -> DataFrame:
-        return C.resolve_current_speeds(
-            self.moments(as_of), self.current_rows.rows, self.recent_keys, self.full_profile(profile, as_of=as_of)
-        )
+        return self.live_speeds(as_of, profile)[0]
 
     def traffic_scores(self, as_of, profile: DataFrame) -> DataFrame:
-        speeds = self.current_speeds(as_of, profile)
-        return C.live_traffic_scores(speeds, self.recent_rows.rows, self.full_profile(profile, as_of=as_of), self.weights)
+        return self.live_speeds(as_of, profile)[1]
 
     def page_reports(self, as_of) -> DataFrame:
         return station_pages.page_reports(self.table("station_pages"), as_of)
@@ -214,8 +224,7 @@ class Pipeline:
 
     def live_conditions(self, as_of, profile: DataFrame) -> DataFrame:
         """One row per segment of the latest recent feed: both scores and the current speed."""
-        speeds = self.current_speeds(as_of, profile)
-        traffic = C.live_traffic_scores(speeds, self.recent_rows.rows, self.full_profile(profile, as_of=as_of), self.weights)
+        speeds, traffic = self.live_speeds(as_of, profile)
         weather = self.weather_scores(as_of).select("pair_id", "weather_score")
         return (
             speeds.select("as_of", "pair_id", F.col("speed").alias("current_speed"))
@@ -286,7 +295,9 @@ class Pipeline:
         futures = A.analog_futures(chosen, features, p.horizon)
         quant = FC.horizon_quantiles(futures, relaxed, p.horizon)
         starts = scenario.select(*A.KEYS, F.col("forecast_tick").alias("start_tick"), "baseline_week_slot")
-        base = FC.baseline_ahead(starts, self.full_profile(profile, as_of=as_of) if borrow else profile, p.horizon)
+        if borrow:
+            profile = self.full_profile(profile, as_of=as_of, segments=scenario)
+        base = FC.baseline_ahead(starts, profile, p.horizon)
         blended = FC.blend_forecast(quant, base, ceilings, scenario, p)
         spread = FC.spread_percentiles(blended, base, p)
         return {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,17 +46,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate that several stages read.
 
-    With a checkpoint folder configured the frame is written there (reliable
-    checkpoint, so a lost executor does not force a recompute from the raw
-    archive); without one it is persisted to memory and local disk.
+    With a checkpoint folder configured the frame is written there as Parquet:
+    a lost executor costs no recompute from the raw archive, each reader scans
+    only the columns it needs, and Spark plans joins by the table's real size.
+    Without one it is persisted to memory and local disk.
     """
-    if checkpoint_dir(df.sparkSession):
-        # Persist first so writing the checkpoint does not compute the frame a second time.
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        written = kept.checkpoint(eager=True)
-        kept.unpersist()
-        return written
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = checkpoint_dir(df.sparkSession)
+    if not folder:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{folder}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
