@@ -1,13 +1,13 @@
 """Worked examples of the time grid, memory scores, blending and relaxation on small built rows."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from analogcast.config import ForecastParams
 from analogcast.functions.timegrid import from_ordinal, parse_mixed_timestamp, to_ordinal, with_grid_keys
 from analogcast.operators.features import memory_scores
-from analogcast.operators.analogs import relaxation, severity_radius
+from analogcast.operators.analogs import analog_futures, relaxation, severity_radius
 
 
 def test_grid_keys_round_half_up_and_cross_the_year(spark):
@@ -72,3 +72,27 @@ def test_relaxation_picks_first_level_above_ten(spark):
     assert got[1] == (0, 11, "ok")
     assert got[2] == (2, 12, "ok")
     assert got[3][0] is None and got[3][2] == "insufficient_history"
+
+
+def test_futures_are_the_next_rows_inside_the_date_range(spark):
+    day = datetime(2012, 3, 1)
+    rows = [(7, r, day + timedelta(minutes=5 * r), float(10 * r)) for r in range(10)]
+    features = spark.createDataFrame(rows, "pair_id long, row_no int, ts timestamp_ntz, residual double")
+    # The first range ends with row 8, the second is open; row 9 has no future.
+    wanted = [(0, 7, 101, 1, day + timedelta(minutes=40)), (0, 7, 107, 7, day + timedelta(minutes=40)), (1, 7, 107, 7, None), (1, 7, 109, 9, None)]
+    analogs = spark.createDataFrame(wanted, "scenario_id int, pair_id long, seq long, row_no int, end_ts timestamp_ntz")
+    got = {(r["scenario_id"], r["analog_seq"], r["horizon"], r["future_residual"]) for r in analog_futures(analogs, features, 3).collect()}
+    assert got == {(0, 101, 1, 20.0), (0, 101, 2, 30.0), (0, 101, 3, 40.0), (0, 107, 1, 80.0), (1, 107, 1, 80.0), (1, 107, 2, 90.0)}
+
+
+def test_memory_of_a_split_segment_equals_that_of_one_block(spark):
+    rows = [(1, r, None if r == 4 else float(r % 5), f"n{r}") for r in range(23)]
+    df = spark.createDataFrame(rows, "pair_id long, row_no int, x double, note string")
+    weights = [4.0, 2.0, 1.0]
+
+    def scores(block):
+        out = memory_scores(df, {"score": "x"}, weights, ForecastParams(memory_block_rows=block))
+        return sorted((r["row_no"], r["note"], r["score"]) for r in out.collect())
+
+    assert scores(3) == scores(7) == scores(1000)
+    assert len(scores(3)) == 23
