@@ -195,13 +195,12 @@ class Pipeline:
 
         Only the two payloads that count at ``as_of`` are expanded.
         """
-        moment = C.moments_for(as_of, self.current.rows, self.recent.rows).first()
-        used = [] if moment is None else [i for i in (moment["current_id"], moment["recent_id"]) if i is not None]
+        moment = self._keep(("moment", as_of), lambda: C.moments_for(as_of, self.current.rows, self.recent.rows))
+        used = [i for row in moment.select("current_id", "recent_id").take(1) for i in row if i is not None]
         payloads = self.snapshots.filter(F.col("snapshot_id").isin(used))
-        moments = self.spark.createDataFrame([] if moment is None else [moment], "as_of timestamp_ntz, current_id {0}, recent_id {0}".format(self.snapshots.schema["snapshot_id"].dataType.simpleString()))
         keys = feeds.recent_keys(feeds.recent_snapshots(payloads).rows)
         known = self.full_profile(profile, as_of=as_of, segments=keys)
-        speeds = C.resolve_current_speeds(moments, feeds.current_feed_rows(payloads).rows, keys, known)
+        speeds = C.resolve_current_speeds(moment, feeds.current_feed_rows(payloads).rows, keys, known)
         return speeds, C.live_traffic_scores(speeds, feeds.recent_feed_rows(payloads).rows, known, self.weights)
 
     def current_speeds(self, as_of, profile: DataFrame) -> DataFrame:
