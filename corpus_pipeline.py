@@ -11,7 +11,7 @@ from analogcast.llm.language_id import identify_language, train_language_model
 from analogcast.llm.queries import is_contaminated, tokenizer_ranks
 from analogcast.llm.secrets import fit_randomness_cut, redacted, with_secrets
 from analogcast.llm.simhash import near_duplicate_groups, with_fingerprint
-from analogcast.session import checkpoint_dir
+from analogcast.session import checkpoint_dir, materialize
 from analogcast.sources.tables import read_table
 
 
@@ -21,9 +21,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of the smallest id in each group of near duplicates."""
-    groups = near_duplicate_groups(with_fingerprint(docs.select("doc_id", "text")).select("doc_id", "fingerprint"))
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near duplicates: that of the smallest id, or any if no row of it has an id.
+
+    Ids may repeat or be null, so rows are told apart by a number that is stored with them.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    # Null ids come last in the order of these.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicate_groups(with_fingerprint(rows.select(place.alias("place"), "text")), id="place")
+    return rows.join(groups.where("place._row = component_id._row").select("place._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
