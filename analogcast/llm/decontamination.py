@@ -89,14 +89,14 @@ class WindowSearch:
 def benchmark_windows(benchmark: DataFrame, window: int, id: str, text: str) -> list[WindowSearch]:
     """A search for each length of window that the benchmark's items give."""
     by_size: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
-    for item, body in benchmark.where(F.col(id).isNotNull() & F.col(text).isNotNull()).select(F.col(id).cast("string"), text).toLocalIterator():
+    for item, body in benchmark.where(F.col(text).isNotNull()).select(F.col(id).cast("string"), text).toLocalIterator():
         raw = np.frombuffer(body.encode(), np.uint8)
         w = Words(Texts(raw, np.array([0, len(raw)])), ALNUM, lower=True)
         data = w.data.tobytes()
         words = [data[a:b] for a, b in zip(w.start.tolist(), w.end.tolist())]
-        size = min(window, len(words))
+        size, named = min(window, len(words)), [] if item is None else [item]
         for i in range(len(words) - size + 1 if size else 0):
-            by_size.setdefault(size, {}).setdefault(tuple(words[i : i + size]), set()).add(item)
+            by_size.setdefault(size, {}).setdefault(tuple(words[i : i + size]), set()).update(named)
     return [WindowSearch(list(x), [sorted(v) for v in x.values()]) for _, x in sorted(by_size.items())]
 
 
@@ -105,8 +105,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, t
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. Each ``window`` consecutive
     words of an item make a window; a shorter item is one window. ``items`` has the ids as strings, in order, each
-    once. Null or empty texts have no words; items without an id or a word are left out; an empty benchmark hits
-    nothing. Columns of ``docs`` that have the names of new ones are replaced.
+    once; an item without an id is searched like others, but not listed. Null or empty texts have no words; an empty
+    benchmark hits nothing. Columns of ``docs`` that have the names of new ones are replaced.
 
     The benchmark is a curated set of test items, small beside the documents: its windows, about 150 bytes for
     each word of it, go to every executor.

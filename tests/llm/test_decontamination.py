@@ -17,12 +17,12 @@ def brute_force(text, items, window):
     for item, body in items:
         p = words(body)
         k = min(window, len(p))
-        grams = {tuple(p[i : i + k]) for i in range(len(p) - k + 1)} if k and item is not None else set()
+        grams = {tuple(p[i : i + k]) for i in range(len(p) - k + 1)} if k else set()
         for i in range(len(w) - k + 1):
             if tuple(w[i : i + k]) in grams:
                 hit |= set(range(i, i + k))
                 found.add(item)
-    return len(w), len(hit), sorted(found)
+    return len(w), len(hit), sorted(found - {None})
 
 
 def test_matches_brute_force(spark):
@@ -44,3 +44,10 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id string, text string")
     assert [(r.n_words, r.n_hit, r["items"]) for r in benchmark_overlap(docs, none).collect()] == [(2, 0, [])]
     assert benchmark_overlap(docs.limit(0), none).collect() == []
+
+
+def test_items_without_an_id_are_searched(spark):
+    docs = spark.createDataFrame([(1, "see one two three here")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "One two three"), ("a", "two three here")], "item_id string, text string")
+    assert [(r.n_hit, r["items"]) for r in benchmark_overlap(docs, items.where("item_id IS NULL")).collect()] == [(3, [])]
+    assert [(r.n_hit, r["items"]) for r in benchmark_overlap(docs, items).collect()] == [(4, ["a"])]
