@@ -163,9 +163,12 @@ def _stem_counts(batches):
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """A model fitted to texts with a label of 0 or 1, ``MAX_LABELLED`` of each at most, chosen by a hash of the id.
 
-    Without a labelled text the known words and first weights stay as they are.
+    Where a label has more texts than that, the chosen ones weigh as much as all of them, so scores keep to the share
+    of toxic texts among all labelled ones. Without a labelled text the known words and first weights stay as they are.
     """
-    ids = [labels.where(F.col(toxic) == value).select(id, F.col(toxic).cast("int").alias("toxic")).orderBy(F.xxhash64(id), id).limit(MAX_LABELLED) for value in (0, 1)]
+    labels = labels.where(F.col(id).isNotNull() & F.col(toxic).isin(0, 1)).select(id, F.col(toxic).cast("int").alias("toxic"))
+    weight = {r.toxic: max(1.0, r["count"] / MAX_LABELLED) for r in labels.groupBy("toxic").count().collect()}
+    ids = [labels.where(F.col("toxic") == value).orderBy(F.xxhash64(id), id).limit(MAX_LABELLED) for value in (0, 1)]
     some = docs.where(F.col(id).isNotNull() & F.col(text).isNotNull()).select(id, F.col(text).alias("text")).join(F.broadcast(ids[0].union(ids[1])), id).select("text", "toxic")
     texts = {r.toxic: r["count"] for r in some.groupBy("toxic").count().collect()}
     clean, bad = texts.get(0, 0), texts.get(1, 0)
@@ -187,7 +190,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id",
 
     # Alike texts are one row with a count.
     rows = some.mapInArrow(features, "found array<double>, toxic int").groupBy("found", "toxic").count().collect()
-    model.weights = _fit(np.array([r.found for r in rows]), np.array([r.toxic for r in rows]), np.array([r["count"] for r in rows]), model.weights)
+    model.weights = _fit(np.array([r.found for r in rows]), np.array([r.toxic for r in rows]), np.array([r["count"] * weight[r.toxic] for r in rows]), model.weights)
     return model
 
 

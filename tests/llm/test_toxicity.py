@@ -42,3 +42,11 @@ def test_learns_stems_from_labels(spark):
     untrained = t.train_toxicity_model(docs, labels.limit(0))
     assert untrained.weights[-1] == t.BIAS
     assert t.score_toxicity(docs.limit(0), untrained).collect() == []
+
+
+def test_a_sample_of_one_label_keeps_the_share_of_toxic_texts(spark, monkeypatch):
+    docs = spark.range(1020).selectExpr("id AS doc_id", "'a plain day' AS text", "CAST(id < 20 AS INT) AS toxic")
+    score = lambda: t.score_toxicity(docs.limit(1), t.train_toxicity_model(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))).first().score
+    whole = score()
+    monkeypatch.setattr(t, "MAX_LABELLED", 100)
+    assert abs(score() - whole) < 1e-6
