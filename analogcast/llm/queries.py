@@ -12,6 +12,7 @@ from .byte_bpe import encode_texts, read_ranks, with_token_digests
 from .decontamination import benchmark_overlap
 from .embeddings import near_duplicate_vectors
 from .language_id import held_out, identify_language, train_language_model
+from .packing import document_pieces, pack_best_fit, with_token_ids
 from .secrets import fit_randomness_cut, with_secrets
 from .sharding import contiguous_shards
 from .simhash import near_duplicate_groups, with_fingerprint
@@ -19,6 +20,10 @@ from .substrings import remove_repeated_passages
 from .toxicity import score_toxicity, train_toxicity_model
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Ranks of the vocabulary for packed sequences, the id after each document there, and their length.
+PACKED_RANK_FILE = "byte_bpe_50k.tiktoken"
+PACKED_END_ID = 2
+PACKED_TOKENS = 1024
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +77,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tokenizer_ranks(spark: SparkSession) -> dict[bytes, int]:
-    """The ranks in the folder that the environment variable TOKENIZER_DIR names."""
-    return read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+def tokenizer_ranks(spark: SparkSession, file: str = RANK_FILE) -> dict[bytes, int]:
+    """The ranks in a file of the folder that the environment variable TOKENIZER_DIR names."""
+    return read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], file))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +105,10 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 20 words or more that repeat earlier text."""
     kept = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 1,024 tokens: where each piece of a document stands."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = document_pieces(with_token_ids(docs, tokenizer_ranks(spark, PACKED_RANK_FILE), PACKED_END_ID), PACKED_TOKENS)
+    return pack_best_fit(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), PACKED_TOKENS)
