@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources.tables import read_table
 from .byte_bpe import encode_texts, read_ranks, with_token_digests
 from .decontamination import benchmark_overlap
@@ -18,6 +19,7 @@ from .sharding import contiguous_shards
 from .simhash import near_duplicate_groups, with_fingerprint
 from .substrings import remove_repeated_passages
 from .toxicity import score_toxicity, train_toxicity_model
+from .whitening import fit_whitening, identity_error, with_whitened
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Ranks of the vocabulary for packed sequences, the id after each document there, and their length.
@@ -112,3 +114,22 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     pieces = document_pieces(with_token_ids(docs, tokenizer_ranks(spark, PACKED_RANK_FILE), PACKED_END_ID), PACKED_TOKENS)
     return pack_best_fit(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), PACKED_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the eight largest principal components of all vectors, each scaled to unit variance.
+
+    Entries are counted in steps of 1/1024. A row per vector and component. ``deviation`` is null where a long can't
+    hold it. Without variance there are no components, and so no rows.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    columns = "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    model = fit_whitening(vectors)
+    if model is None or not model.roots:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    stored = materialize(with_whitened(vectors, model).select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), "whitened"))
+    each = stored.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*map(F.lit, model.explained))
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened", explained[F.col("at")].alias("explained"), F.lit(identity_error(stored, len(model.roots))).alias("identity_error")
+    ).select(*columns)
