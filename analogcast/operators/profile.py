@@ -9,6 +9,8 @@ grid per segment, whose size does not grow with the archive.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,21 +38,23 @@ def segment_mean_speed(clean: DataFrame) -> DataFrame:
     )
 
 
-def raw_profile_quantiles(clean: DataFrame) -> DataFrame:
+def raw_profile_quantiles(clean: DataFrame, copies: str | None = None) -> DataFrame:
     """Exact statistics of every occupied (segment, weekday, slot) cell, plus the segment mean.
 
+    A row counts as often as the column ``copies`` says, or once.
     The mean comes from a window over the segment's cells (at most 2,016 rows),
     which leaves the cells partitioned by segment for the fill and smoothing steps.
     """
+    times = F.lit(1) if copies is None else F.col(copies)
     cells = (
         clean.filter(F.col("speed").isNotNull())
         .groupBy("pair_id", "dow", "slot")
         .agg(
-            F.count("speed").alias("n"),
+            F.sum(times).alias("n"),
             F.min("speed").alias("p_min"),
-            F.percentile("speed", list(PERCENTILES)).alias("_q"),
+            F.percentile("speed", list(PERCENTILES), times).alias("_q"),
             F.max("speed").alias("p_max"),
-            F.sum("speed").alias("_sum"),
+            F.sum(F.col("speed") * times).alias("_sum"),
         )
     )
     seg = Window.partitionBy("pair_id")
@@ -90,15 +94,15 @@ def approx_profile_quantiles(clean: DataFrame, accuracy: int = DEFAULT_PARAMS.ap
     )
 
 
-def fill_profile(raw: DataFrame) -> DataFrame:
-    """Complete the 7 x 288 grid of every profiled segment.
+def fill_profile(raw: DataFrame, stats: Sequence[str] = PROFILE_STATS) -> DataFrame:
+    """Complete the 7 x 288 grid of every profiled segment, for the columns ``stats``.
 
     An empty cell takes the nearest earlier occupied slot of its weekday; leading
     empty slots take the segment's mean speed. Each segment's occupied cells (at
     most 2,016) are gathered into one map and the grid is generated from it, so
     the cell aggregate is computed once and stays partitioned by segment.
     """
-    cell = F.struct(*PROFILE_STATS)
+    cell = F.struct(*stats)
     segs = raw.groupBy("pair_id").agg(
         F.map_from_entries(
             F.collect_list(F.struct((F.col("dow") * SLOTS_PER_DAY + F.col("slot")).alias("ws"), cell.alias("c")))
@@ -124,11 +128,11 @@ def fill_profile(raw: DataFrame) -> DataFrame:
         "pair_id",
         "dow",
         "slot",
-        *[F.coalesce(F.col(f"_cell.{s}"), F.col("mean_speed")).alias(s) for s in PROFILE_STATS],
+        *[F.coalesce(F.col(f"_cell.{s}"), F.col("mean_speed")).alias(s) for s in stats],
     )
 
 
-def smooth_profile(filled: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
+def smooth_profile(filled: DataFrame, params: ForecastParams = DEFAULT_PARAMS, stats: Sequence[str] = PROFILE_STATS) -> DataFrame:
     """Circular moving mean of slots ``i - before .. i + after`` within each weekday, rounded.
 
     Each (segment, weekday) gathers its 288 filled slots into an array; every
@@ -137,25 +141,27 @@ def smooth_profile(filled: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -
     before, after = params.smoothing_before, params.smoothing_after
     width = float(before + after + 1)
     days = filled.groupBy("pair_id", "dow").agg(
-        F.array_sort(F.collect_list(F.struct("slot", *PROFILE_STATS))).alias("_a")
+        F.array_sort(F.collect_list(F.struct("slot", *stats))).alias("_a")
     )
     offsets = F.sequence(F.lit(-before), F.lit(after))
 
     def smoothed(stat: str):
-        def at(i):
+        def mean_at(slots, i):
             total = F.aggregate(
                 offsets,
                 F.lit(0.0),
-                lambda acc, k: acc + F.element_at(F.col("_a"), F.pmod(i + k, F.lit(SLOTS_PER_DAY)) + 1)[stat],
+                lambda acc, k: acc + F.element_at(slots, F.pmod(i + k, F.lit(SLOTS_PER_DAY)) + 1)[stat],
             )
             return round_half_away(total / F.lit(width))
 
-        return F.transform(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1)), at).alias(stat)
+        # The outer transform holds the sorted slots, which would else be sorted again for each of their uses.
+        every = F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))
+        return F.transform(F.array("_a"), lambda slots: F.transform(every, lambda i: mean_at(slots, i)))[0].alias(stat)
 
-    arrays = days.select("pair_id", "dow", *[smoothed(s) for s in PROFILE_STATS])
+    arrays = days.select("pair_id", "dow", *[smoothed(s) for s in stats])
     return arrays.select(
-        "pair_id", "dow", F.posexplode(F.arrays_zip(*PROFILE_STATS)).alias("slot", "_v")
-    ).select("pair_id", "dow", F.col("slot").cast("int").alias("slot"), *[F.col(f"_v.{s}").alias(s) for s in PROFILE_STATS])
+        "pair_id", "dow", F.posexplode(F.arrays_zip(*stats)).alias("slot", "_v")
+    ).select("pair_id", "dow", F.col("slot").cast("int").alias("slot"), *[F.col(f"_v.{s}").alias(s) for s in stats])
 
 
 def build_weekly_profile(clean: DataFrame, as_of=None, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
@@ -164,6 +170,11 @@ def build_weekly_profile(clean: DataFrame, as_of=None, params: ForecastParams =
     return smooth_profile(fill_profile(raw), params).select(*PROFILE_COLUMNS)
 
 
+def profile_of_counts(counts: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
+    """The smoothed weekly profile from counts ``pair_id, dow, slot, speed, n``, which may be split in any way."""
+    return smooth_profile(fill_profile(raw_profile_quantiles(counts, "n")), params).select(*PROFILE_COLUMNS)
+
+
 def merge_profiles(stored: DataFrame, built: DataFrame) -> DataFrame:
     """Stored rows unchanged, plus built rows of segments the store does not hold."""
     fresh = built.join(stored.select("pair_id").distinct(), "pair_id", "left_anti")

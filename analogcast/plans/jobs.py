@@ -21,6 +21,7 @@ from analogcast.operators.departures import trip_minutes
 from analogcast.operators import profile as P
 from analogcast.operators.episodes import slowdown_episodes as _slowdown_episodes
 from analogcast.operators.episodes import tick_departures
+from analogcast.operators.profile_moves import weekly_moves
 from analogcast.operators.feed_history import feed_speeds, missing_speeds
 from analogcast.operators.features import attach_residual, attach_weather, memory_scores, number_rows
 from analogcast.functions.weather_codes import weather_cost
@@ -31,7 +32,7 @@ from analogcast.sources.catalog import segment_centroids as _segment_centroids
 from analogcast.sources.catalog import station_directory as _station_directory
 from analogcast.sources.road_volumes import road_volume_table as _road_volume_table
 from analogcast.sources.requests import resolve_scenarios
-from analogcast.session import materialize
+from analogcast.session import materialize, work_folder
 from analogcast.sinks import documents as D
 from analogcast.sinks.tables import append_feed_speeds, export_features_csv, merge_stored_profiles, store_version
 
@@ -159,6 +160,20 @@ def profile_merge(spark: SparkSession, data_dir: str, stored: DataFrame | None =
     return P.merge_profiles(built.limit(0) if stored is None else stored, built)
 
 
+def profile_upkeep(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How far each segment's usual speeds moved every week, after the stored readings and profiles were brought up to date.
+
+    New archive lines are taken in once and added to the reading store in ``folder`` (default: under the session's
+    checkpoint folder). Profiles of segments with new readings are built again from its speed counts.
+    """
+    pl = _pl(spark, data_dir)
+    store = pl.reading_store(folder)
+    store.refresh_profiles(pl.segments, pl.params)
+    known = pl.segments.select("pair_id").distinct()
+    newest = store.clean.join(known, "pair_id", "left_semi").agg(F.max("day").alias("day"))
+    return weekly_moves(store.counts().join(known, "pair_id", "left_semi"), newest, pl.params)
+
+
 def segment_ceilings(spark: SparkSession, data_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Highest recorded speed of every catalog segment; kept as JSON documents in the folder ``store`` if given."""
     pl = _pl(spark, data_dir)
@@ -600,7 +615,7 @@ def stream_conditions(spark: SparkSession, data_dir: str, folder=None, profile_e
     pl = _pl(spark, data_dir, reuse=True)
     known = _stream_start(pl, profile_end)
     profile = materialize(pl.full_profile(pl.profile(known), donor, known))
-    folder = f"{folder or S.work_folder(spark, 'stream_conditions', data_dir)}/{known:%Y%m%dT%H%M%S}-{donor or 'busiest'}"
+    folder = f"{folder or work_folder(spark, 'stream_conditions', data_dir)}/{known:%Y%m%dT%H%M%S}-{donor or 'busiest'}"
     return S.run_stream_conditions(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", profile, pl.weights, folder)
 
 
@@ -641,7 +656,7 @@ def stream_forecasts(spark: SparkSession, data_dir: str, folder=None, profile_en
         documents = D.forecast_documents(_snapshot_forecasts(pl, moments, known), F.col("as_of"), ("as_of", "pair_id"))
         return documents.select(F.date_format("as_of", "yyyyMMdd'T'HHmmss").alias("run"), "doc")
 
-    folder = folder or S.work_folder(spark, "stream_forecasts", data_dir)
+    folder = folder or work_folder(spark, "stream_forecasts", data_dir)
     return S.forecast_batches(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", folder, issue)
 
 

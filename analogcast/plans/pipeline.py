@@ -25,7 +25,8 @@ from analogcast.operators.stations import station_assignment
 from analogcast.sources import feeds, readings, station_pages, weather_archive
 from analogcast.sources.catalog import default_station_code
 from analogcast.sources.requests import class_days
-from analogcast.session import materialize
+from analogcast.session import checkpoint_dir, file_version, materialize, work_folder
+from analogcast.sources.reading_store import ReadingStore
 from analogcast.sources.tables import read_table
 
 
@@ -48,8 +49,9 @@ class Pipeline:
     """Lazily derived frames of the forecaster over the tables in ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, params: ForecastParams = DEFAULT_PARAMS, reuse: bool = False):
-        """With ``reuse`` the clean readings are materialized once, for jobs that read them many times
-        (profile, features, ceilings, donor choice) instead of parsing the raw archive for each."""
+        """With ``reuse`` readings come from the reading store, for jobs that read them many times (profile, features,
+        ceilings, donor choice): only lines that landed since the last job are parsed, and profiles are made from stored
+        counts. Without a checkpoint folder they are cleaned once for the job."""
         self.spark = spark
         self.data_dir = data_dir
         self.params = params
@@ -78,14 +80,31 @@ class Pipeline:
     def cleaned(self) -> readings.CleanReadings:
         return readings.clean_readings(self.raw_readings, self.segments)
 
+    def reading_store(self, folder: str | None = None) -> ReadingStore:
+        """The stored readings, after all lines that landed since were taken in.
+
+        The default folder is named after the archive; a table landed as one file gets a new one when it is replaced.
+        """
+        landed = f"{self.data_dir.rstrip('/')}/readings.parquet"
+        folder = folder or work_folder(self.spark, "readings", f"{landed} {file_version(self.spark, landed)}")
+        return ReadingStore(self.spark, folder).take_in(landed)
+
+    @cached_property
+    def store(self) -> ReadingStore | None:
+        return self.reading_store() if self.reuse and checkpoint_dir(self.spark) else None
+
     @property
     def clean(self) -> DataFrame:
+        if self.store:
+            return self.store.clean.join(self.segments.select("pair_id").distinct(), "pair_id", "left_semi").select(*readings.CLEAN_COLUMNS)
         if self.reuse:
             return self._keep(("clean",), lambda: self.cleaned.clean)
         return self.cleaned.clean
 
     def profile(self, as_of=None) -> DataFrame:
         """Weekly profile from readings up to ``as_of``; small (2,016 rows per segment), kept once."""
+        if self.store:
+            return self._keep(("profile", as_of), lambda: self.store.profile(self.segments, as_of, self.params))
         return self._keep(("profile", as_of), lambda: P.build_weekly_profile(self.clean, as_of, self.params))
 
     @cached_property

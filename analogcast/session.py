@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
 
 from pyspark import StorageLevel
@@ -75,6 +77,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isFile()
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Size and time of a single file; empty for a folder, to which files are added."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target)
+    return f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else ""
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on any file system that Spark reads."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -85,3 +94,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder, on any file system that Spark reads."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return [f.getPath().getName() for f in target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)]
+
+
+def work_folder(spark: SparkSession, name: str, source: str) -> str:
+    """A folder for a job's state and output under the shared checkpoint folder.
+
+    The folder is named after the job and its source, so restarts over the same
+    source resume from their checkpoint and other sources never share it.
+
+    ``spark.checkpoint.dir`` or the session must name one.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a shared folder for jobs that keep state")
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(base, f"{name}-{tag}")

@@ -52,11 +52,8 @@ class CleanReadings:
     quarantine: DataFrame
 
 
-def clean_readings(raw: DataFrame, catalog: DataFrame) -> CleanReadings:
-    """Validate raw archive lines for catalog segments.
-
-    ``catalog`` needs a ``pair_id`` column. Re-delivered copies stay as separate rows.
-    """
+def typed_lines(raw: DataFrame) -> DataFrame:
+    """Every archive line with its time read, its speed typed, and the ``reason`` if it can't be used."""
     tagged = with_parsed_time(
         raw.select(
             "seq",
@@ -66,17 +63,22 @@ def clean_readings(raw: DataFrame, catalog: DataFrame) -> CleanReadings:
             has_sentinel(raw.select("insert_time", "speed")).alias("_sentinel"),
         )
     )
-    ids = catalog.select("pair_id").distinct()
-    in_catalog = tagged.join(ids, "pair_id", "left_semi")
-    good = in_catalog.filter(~F.col("_sentinel") & F.col("ts").isNotNull())
-    clean = with_grid_keys(good.withColumn("speed", parse_speed(F.col("speed")))).select(*CLEAN_COLUMNS)
+    reason = F.when(F.col("_sentinel"), F.lit("sentinel")).when(F.col("ts").isNull(), F.lit("unparseable_time"))
+    return tagged.withColumns({"reason": reason, "speed_text": F.col("speed")}).drop("_sentinel").withColumn("speed", parse_speed(F.col("speed")))
 
-    outside = tagged.join(ids, "pair_id", "left_anti").withColumn("reason", F.lit("not_in_catalog"))
-    rejected = in_catalog.filter(F.col("_sentinel") | F.col("ts").isNull()).withColumn(
-        "reason", F.when(F.col("_sentinel"), F.lit("sentinel")).otherwise(F.lit("unparseable_time"))
-    )
-    quarantine = rejected.unionByName(outside).select("seq", "pair_id", "insert_time", "speed", "reason")
-    return CleanReadings(clean=clean, quarantine=quarantine)
+
+def clean_readings(raw: DataFrame, catalog: DataFrame) -> CleanReadings:
+    """Validate raw archive lines for catalog segments.
+
+    ``catalog`` needs a ``pair_id`` column. Re-delivered copies stay as separate rows.
+    """
+    lines = typed_lines(raw)
+    ids = catalog.select("pair_id").distinct()
+    in_catalog = lines.join(ids, "pair_id", "left_semi")
+    clean = with_grid_keys(in_catalog.filter(F.col("reason").isNull())).select(*CLEAN_COLUMNS)
+    outside = lines.join(ids, "pair_id", "left_anti").withColumn("reason", F.lit("not_in_catalog"))
+    rejected = in_catalog.filter(F.col("reason").isNotNull()).unionByName(outside)
+    return CleanReadings(clean=clean, quarantine=rejected.select("seq", "pair_id", "insert_time", F.col("speed_text").alias("speed"), "reason"))
 
 
 def reading_quality_summary(raw: DataFrame, segments: DataFrame) -> DataFrame:
