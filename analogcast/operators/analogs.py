@@ -41,26 +41,24 @@ def ranged_history(features: DataFrame, conditions: DataFrame) -> DataFrame:
     )
 
 
-def with_range_row_no(history: DataFrame) -> DataFrame:
-    """Adds ``range_row_no``, which counts each segment's rows from the first inside the date range."""
-    first = history.groupBy(*KEYS).agg(F.min("row_no").alias("_first_row"))
-    return history.join(first, KEYS).withColumn("range_row_no", (F.col("row_no") - F.col("_first_row")).cast("int")).drop("_first_row")
-
-
 def weather_band(history: DataFrame, conditions: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
-    """Rows whose weather memory lies within ``max(0.3 w, 2)`` of the scenario's score ``w``, inclusive."""
+    """Rows whose weather memory lies within ``max(0.3 w, 2)`` of the scenario's score ``w``, inclusive.
+
+    Scenarios whose ``use_weather`` is false keep all their rows.
+    """
     w = F.col("_w")
     half = F.greatest(F.lit(params.weather_band_fraction) * w, F.lit(params.weather_band_floor))
-    cond = conditions.select(*KEYS, F.col("weather_score").alias("_w"))
+    cond = conditions.select(*KEYS, F.col("weather_score").alias("_w"), _flag(conditions, "use_weather").alias("_used"))
     return (
         history.join(cond, KEYS)
-        .filter((F.col("weather_score") >= w - half) & (F.col("weather_score") <= w + half))
-        .drop("_w")
+        .filter(~F.col("_used") | ((F.col("weather_score") >= w - half) & (F.col("weather_score") <= w + half)))
+        .drop("_w", "_used")
     )
 
 
-def _trunc(x: Column) -> Column:
-    return F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))
+def _flag(conditions: DataFrame, name: str) -> Column:
+    """A scenario's choice of filter; on without such a column."""
+    return F.col(name) if name in conditions.columns else F.lit(True)
 
 
 def traffic_band(candidates: DataFrame, conditions: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
@@ -69,33 +67,34 @@ def traffic_band(candidates: DataFrame, conditions: DataFrame, params: ForecastP
     Ranks (by score, ties by row number) are exact but computed per score
     bucket, so a busy segment is ranked by many tasks.
     """
-    cond = conditions.select(*KEYS, F.col("traffic_score").alias("_c"))
+    own = F.col("traffic_band") if "traffic_band" in conditions.columns else F.lit(params.traffic_band)
+    # Thousandths of a row, as whole numbers: an edge that falls on a row must not slip by float noise.
+    cond = conditions.select(*KEYS, F.col("traffic_score").alias("_c"), F.round(own * 1000).cast("long").alias("_r"))
     rows = candidates.join(cond, KEYS)
     stats = rows.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("_L"),
         F.max("traffic_score").alias("_max"),
         F.sum(F.when(F.col("traffic_score") <= F.col("_c"), 1).otherwise(0)).alias("_le"),
         F.first("_c").alias("_c"),
+        F.first("_r").alias("_r"),
         quantile_cuts("traffic_score", params.rank_buckets).alias("_cuts"),
     )
-    L = F.col("_L").cast("double")
-    g = F.when(F.col("_c") >= F.col("_max"), F.lit(0.999) * L).otherwise(F.col("_le").cast("double"))
-    q = g / L
-
-    def bounds(r: float):
-        lo = _trunc(F.greatest(q - F.lit(r), F.lit(0.0)) * L)
-        hi = _trunc(F.least(q + F.lit(r), F.lit(1.0)) * L - F.lit(1.0))
-        return lo, hi
-
-    lo1, hi1 = bounds(params.traffic_band)
-    lo2, hi2 = bounds(2 * params.traffic_band)
-    wide = (hi1 - lo1) < params.traffic_band_min_rows
+    stats = stats.withColumn("_g", F.when(F.col("_c") >= F.col("_max"), 999 * F.col("_L")).otherwise(1000 * F.col("_le")))
+
+    def edges(times: int) -> dict[str, Column]:
+        return {
+            f"_lo{times}": F.expr(f"greatest(_g - {times} * _r * _L, 0) div 1000"),
+            f"_hi{times}": F.expr(f"(least(_g + {times} * _r * _L, 1000 * _L) - 1000) div 1000"),
+        }
+
+    stats = stats.withColumns({**edges(1), **edges(2)})
+    times = F.when(F.col("_hi1") - F.col("_lo1") < params.traffic_band_min_rows, 2).otherwise(1)
     band = stats.select(
         *KEYS,
         "_cuts",
-        F.when(wide, lo2).otherwise(lo1).cast("long").alias("_lo"),
-        F.when(wide, hi2).otherwise(hi1).cast("long").alias("_hi"),
-        F.when(wide, F.lit(2 * params.traffic_band)).otherwise(F.lit(params.traffic_band)).alias("band"),
+        F.when(times == 2, F.col("_lo2")).otherwise(F.col("_lo1")).alias("_lo"),
+        F.when(times == 2, F.col("_hi2")).otherwise(F.col("_hi1")).alias("_hi"),
+        (times * F.col("_r") / 1000).alias("band"),
     )
     ranked = rank_in_buckets(
         candidates.join(band, KEYS),
@@ -199,21 +198,18 @@ def analog_futures(analogs: DataFrame, features: DataFrame, horizon: int) -> Dat
     )
 
 
-def search_analogs(
-    features: DataFrame,
-    conditions: DataFrame,
-    use_weather: bool,
-    use_traffic: bool,
-    params: ForecastParams = DEFAULT_PARAMS,
-):
-    """Run the whole search; returns ``(history, candidates, levelled, relaxed, analogs)``."""
+def search_analogs(features: DataFrame, conditions: DataFrame, params: ForecastParams = DEFAULT_PARAMS):
+    """Run the whole search; returns ``(history, candidates, levelled, relaxed, analogs)``.
+
+    The columns ``use_weather`` and ``use_traffic`` of ``conditions`` say which filters each scenario has, so that
+    scenarios with different filters share one search. ``traffic_band``, if there, replaces the parameter of that name.
+    """
     history = ranged_history(features, conditions)
     cands = history.select(*KEYS, "seq", "ts", "row_no", "week_slot", "traffic_score", "weather_score", "residual", "end_ts")
-    if use_weather:
-        cands = weather_band(cands, conditions, params)
-    if use_traffic:
-        # Ranking reads the candidates three times, and its result is read twice.
-        cands = materialize(traffic_band(materialize(cands), conditions, params))
+    # Ranking reads the candidates three times, and its result is read twice.
+    cands = materialize(weather_band(cands, conditions, params).join(conditions.select(*KEYS, _flag(conditions, "use_traffic").alias("_ranked")), KEYS))
+    ranked = traffic_band(cands.filter("_ranked"), conditions, params).drop("_ranked")
+    cands = materialize(ranked.unionByName(cands.filter("NOT _ranked").drop("_ranked"), allowMissingColumns=True))
     levelled = time_levels(cands, conditions)
     relaxed = relaxation(levelled, params)
     analogs = chosen_analogs(levelled, relaxed)

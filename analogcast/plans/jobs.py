@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from analogcast.config import DEFAULT_PARAMS, FORECAST_STATS, PROFILE_STATS, RESIDUAL_STATS, TRAVEL_STATS, ForecastParams
-from analogcast.functions.timegrid import from_ordinal, tick_of, to_ordinal, week_slot_of_tick
+from analogcast.functions.timegrid import from_ordinal, to_ordinal
 from analogcast.operators import analogs as A
 from analogcast.operators import forecast as FC
 from analogcast.operators.departures import trip_minutes
@@ -26,6 +26,7 @@ from analogcast.operators.feed_history import feed_speeds, missing_speeds
 from analogcast.operators.features import attach_residual, attach_weather, memory_scores, number_rows
 from analogcast.functions.weather_codes import weather_cost
 from analogcast.operators.stations import nearest_station as _nearest_station
+from analogcast.plans import requests as Q
 from analogcast.plans.pipeline import Pipeline, moment_week_slot
 from analogcast.sources import feeds, readings as R, station_pages
 from analogcast.sources.catalog import segment_centroids as _segment_centroids
@@ -393,15 +394,15 @@ def _stages(spark, data_dir, as_of=None, use_weather=True, use_traffic=True) ->
 def weather_band_matches(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """History whose weather memory is close to each segment's current weather score."""
     st = _stages(spark, data_dir, as_of)
-    band = A.weather_band(A.with_range_row_no(st["history"]), st["scenario"])
-    return band.select("seq", "pair_id", F.col("range_row_no").alias("row_no"), "weather_score")
+    band = A.weather_band(st["history"], st["scenario"])
+    return band.select("seq", "pair_id", "row_no", "weather_score")
 
 
 def traffic_band_matches(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Weather-matched history ranked near each segment's current traffic score."""
     st = _stages(spark, data_dir, as_of)
-    band = A.traffic_band(A.weather_band(A.with_range_row_no(st["history"]), st["scenario"]), st["scenario"])
-    return band.select("seq", "pair_id", F.col("range_row_no").alias("row_no"), "rank", "band")
+    band = A.traffic_band(A.weather_band(st["history"], st["scenario"]), st["scenario"])
+    return band.select("seq", "pair_id", "row_no", "rank", "band")
 
 
 def time_neighbourhood_matches(spark: SparkSession, data_dir: str, as_of=None, radius_minutes: int = 30, dows=None) -> DataFrame:
@@ -486,19 +487,29 @@ def _bands_with_status(st: dict) -> DataFrame:
 
 
 def live_forecast(
-    spark: SparkSession, data_dir: str, as_of=None, use_weather: bool = True, use_traffic: bool = True, day: str = "today", start=None, end=None
+    spark: SparkSession,
+    data_dir: str,
+    as_of=None,
+    use_weather: bool = True,
+    use_traffic: bool = True,
+    day: str = "today",
+    start=None,
+    end=None,
+    archive_end=None,
+    params: ForecastParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Percentile speed bands for the next 24 hours on every catalog segment.
 
     ``day`` chooses the weekdays that past situations may come from (``today``,
     ``weekday``, ``weekend``, a weekday's name or 0 to 6), ``start`` and ``end``
-    their dates.
-    Segments with status ``ok`` get H rows; the others one row with their status.
+    their dates. Readings from ``archive_end`` on (default: after ``as_of``) are taken as unknown.
+    Segments with status ``ok`` get a row for each of the ``params.horizon`` steps; the others one row with their status.
     """
-    pl = _pl(spark, data_dir, reuse=True)
+    pl = _pl(spark, data_dir, params, reuse=True)
     as_of = pl.resolve_as_of(as_of)
     start, end = (None if t is None else pl.resolve_as_of(t) for t in (start, end))
-    return _bands_with_status(pl.live_forecast_stages(as_of, use_weather, use_traffic, _day_choice(day, as_of)[0], start, end))
+    known = None if archive_end is None else pl.resolve_as_of(archive_end) - timedelta(microseconds=1)
+    return _bands_with_status(pl.live_forecast_stages(as_of, use_weather, use_traffic, _day_choice(day, as_of)[0], start, end, known))
 
 
 _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
@@ -540,31 +551,24 @@ def typical_day_outlook(spark: SparkSession, data_dir: str, day: str = "friday",
     return _bands_with_status(pl.typical_stages(days, baseline_dow, start))
 
 
+def _report_rows(rows: DataFrame, cap: float, *columns: str) -> DataFrame:
+    """Readings as a report shows them: speeds up to ``cap``, ISO times."""
+    speed = F.when(F.col("speed") > cap, F.lit(cap)).otherwise(F.col("speed"))
+    return rows.select(*columns, "pair_id", "seq", F.date_format(F.col("snapped"), D.ISO_FORMAT).alias("insert_time"), speed.alias("speed"))
+
+
 def history_report(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Recorded speeds of catalog segments in a date range, capped at 85, ISO times, null speeds kept."""
     pl = _pl(spark, data_dir)
     rows = R.date_range(pl.clean, start, end)
-    cap = pl.params.report_speed_cap
-    return rows.select(
-        "pair_id",
-        "seq",
-        F.date_format(F.col("snapped"), D.ISO_FORMAT).alias("insert_time"),
-        F.when(F.col("speed") > cap, F.lit(cap)).otherwise(F.col("speed")).alias("speed"),
-    )
+    return _report_rows(rows, pl.params.report_speed_cap)
 
 
 def report_documents(spark: SparkSession, data_dir: str, start=None, end=None, out_dir=None, run_label=None) -> DataFrame:
     """The history report as one nested JSON document per segment; written gzipped when ``out_dir`` is given."""
     pl = _pl(spark, data_dir)
     rows = R.date_range(pl.clean, start, end)
-    cap = pl.params.report_speed_cap
-    report = rows.select(
-        "pair_id",
-        "seq",
-        "snapped",
-        F.date_format(F.col("snapped"), D.ISO_FORMAT).alias("insert_time"),
-        F.when(F.col("speed") > cap, F.lit(cap)).otherwise(F.col("speed")).alias("speed"),
-    )
+    report = _report_rows(rows, pl.params.report_speed_cap, "snapped")
     docs = D.report_documents(report, start, end)
     if out_dir is not None:
         D.write_documents(docs, out_dir, run_label or "report")
@@ -660,139 +664,40 @@ def stream_forecasts(spark: SparkSession, data_dir: str, folder=None, profile_en
     return S.forecast_batches(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", folder, issue)
 
 
-def _request_scenarios(pl: Pipeline, req: DataFrame, conds: DataFrame, profile: DataFrame, as_of) -> dict:
-    """Distinct forecast scenarios of the live and typical requests, keyed by the smallest request id sharing them.
+def request_forecasts(spark: SparkSession, data_dir: str, archive_end=None) -> DataFrame:
+    """Answer every submitted request as of its own moment.
 
-    Requests asking the same question share one analog search; ``members``
-    maps every request to its scenario.
-    """
-    from analogcast.plans.pipeline import moment_tick
-    from analogcast.sources.requests import class_days
-
-    live = req.filter(F.col("mode") == "live")
-    typical = req.filter(F.col("mode") == "typical")
-    live_sig = ["days", "use_weather", "use_traffic", "range_start", "range_end"]
-    typ_sig = ["days", "baseline_dow", "start"]
-    live_ids = live.groupBy(*live_sig).agg(F.min("request_id").alias("scenario_id"))
-    typ_ids = typical.groupBy(*typ_sig).agg(F.min("request_id").alias("scenario_id"))
-
-    def scenario_of(requests: DataFrame, ids: DataFrame, sig: list[str]) -> DataFrame:
-        # An open date range is null on both sides.
-        same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in sig]
-        return requests.alias("r").join(ids.alias("s"), same).select("r.request_id", "s.scenario_id")
-
-    members = scenario_of(live, live_ids, live_sig).unionByName(scenario_of(typical, typ_ids, typ_sig))
-    ws = moment_week_slot(as_of)
-    # Every live scenario covers every feed segment: the small, deduplicated scenario table is broadcast.
-    live_sc = conds.crossJoin(live_ids).select(
-        "scenario_id",
-        "pair_id",
-        "traffic_score",
-        "weather_score",
-        "current_speed",
-        F.lit(ws).alias("target_week_slot"),
-        "days",
-        class_days(F.col("days")).alias("class_days"),
-        A.severity_radius(F.col("weather_score"), pl.params).alias("radius_minutes"),
-        F.col("range_start").alias("start_ts"),
-        F.col("range_end").alias("end_ts"),
-        F.lit(moment_tick(as_of)).cast("long").alias("forecast_tick"),
-        F.lit(ws).alias("baseline_week_slot"),
-        "use_weather",
-        "use_traffic",
-    )
-    slot = F.pmod(week_slot_of_tick(tick_of(F.col("start"))), F.lit(288))
-    typ = typ_ids.withColumn("week_slot", (F.col("baseline_dow") * 288 + slot).cast("int"))
-    med = P.with_week_slot(profile).select("pair_id", "week_slot", "p50")
-    typ_sc = typ.join(med, "week_slot").select(
-        "scenario_id",
-        "pair_id",
-        F.lit(0.0).alias("traffic_score"),
-        F.lit(0.0).alias("weather_score"),
-        F.col("p50").alias("current_speed"),
-        F.col("week_slot").alias("target_week_slot"),
-        "days",
-        class_days(F.col("days")).alias("class_days"),
-        F.lit(0).alias("radius_minutes"),
-        F.lit(None).cast("timestamp_ntz").alias("start_ts"),
-        F.lit(None).cast("timestamp_ntz").alias("end_ts"),
-        tick_of(F.col("start")).alias("forecast_tick"),
-        F.col("week_slot").alias("baseline_week_slot"),
-        F.lit(False).alias("use_weather"),
-        F.lit(False).alias("use_traffic"),
-    )
-    return {"members": members, "scenarios": live_sc.unionByName(typ_sc)}
-
-
-def request_forecasts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Answer every submitted request in one run at ``as_of`` (default: the newest feed moment).
-
-    Live requests use the conditions at ``as_of`` with their own days, filters
-    and date range; typical requests their day and clock with scores zero;
-    report requests get the history report of their date range, or one row with status
-    ``no_readings``. Rows carry
-    ``request_id, mode, pair_id`` and either a forecast step (``status,
-    horizon, ts`` and the speed bands) or a report row (``seq, insert_time,
-    speed``). An invalid request gives one row with status ``invalid_request``.
+    Live requests use the feeds and station pages up to their start, with their own days, filters and date range; typical
+    requests their day and clock with scores zero. Both draw on readings before ``archive_end`` (default: 00:00 of the
+    first such request's day), as :func:`live_forecast` does when given it. Report requests get the history report of
+    their date range, or one row with status ``no_readings``. Rows carry ``request_id, mode, pair_id`` and either a
+    forecast step (``status, horizon, ts`` and the speed bands) or a report row (``seq, insert_time, speed``). An invalid
+    request gives one row with status ``invalid_request``.
     """
     pl = _pl(spark, data_dir, reuse=True)
-    as_of = pl.resolve_as_of(as_of)
     req = pl._keep(("requests",), lambda: resolve_scenarios(pl.table("forecast_requests")))
-    profile = pl.profile(as_of)
-    features = pl.history(as_of)
-    ceilings = P.segment_ceilings(pl.clean, pl.segments, as_of, pl.params.ceiling_fill)
-    conds = pl._keep(("conditions", as_of), lambda: pl.live_conditions(as_of, profile))
-    sc = _request_scenarios(pl, req, conds, profile, as_of)
-    scenarios = pl._keep(("request_scenarios", as_of), lambda: sc["scenarios"])
-    parts = []
-    for uw in (True, False):
-        for ut in (True, False):
-            group = scenarios.filter((F.col("use_weather") == uw) & (F.col("use_traffic") == ut))
-            st = pl.forecast(group, features, profile, ceilings, uw, ut, as_of=as_of)
-            keys = group.select(*A.KEYS).distinct()
-            cov = keys.join(st["relaxed"].select(*A.KEYS, "status"), A.KEYS, "left").select(
-                *A.KEYS, F.coalesce(F.col("status"), F.lit("insufficient_history")).alias("status")
-            )
-            bands = st["bands"].join(st["baseline"].select(*A.KEYS, "horizon", "ts"), [*A.KEYS, "horizon"])
-            parts.append(cov.join(bands, A.KEYS, "left"))
-    answers = parts[0]
-    for part in parts[1:]:
-        answers = answers.unionByName(part)
-    catalog = pl.segments.select("pair_id").distinct()
-    members = sc["members"].join(req.select("request_id", "mode"), "request_id")
-    # One answer per request and catalog segment; segments a scenario could not cover get a status only.
-    wanted = catalog.crossJoin(members)
-    covered = wanted.join(answers, ["scenario_id", "pair_id"], "left").select(
-        "request_id",
-        "mode",
-        "pair_id",
-        F.coalesce(
-            F.col("status"),
-            F.when(F.col("mode") == "live", F.lit("no_live_data")).otherwise(F.lit("insufficient_history")),
-        ).alias("status"),
-        "horizon",
-        "ts",
-        *FORECAST_STATS,
-    )
-    reports = req.filter(F.col("mode") == "report").select("request_id", "mode", "range_start", "range_end")
-    clean = pl.clean
-    cap = pl.params.report_speed_cap
-    in_range = (F.col("range_start").isNull() | (F.col("snapped") >= F.col("range_start"))) & (
-        F.col("range_end").isNull() | (F.col("snapped") <= F.col("range_end"))
-    )
-    report_rows = clean.join(reports, in_range).select(
-        "request_id",
-        "mode",
-        "pair_id",
-        "seq",
-        F.date_format(F.col("snapped"), D.ISO_FORMAT).alias("insert_time"),
-        F.when(F.col("speed") > cap, F.lit(cap)).otherwise(F.col("speed")).alias("speed"),
-    )
-    empty = reports.join(clean.select("snapped").distinct(), in_range, "left_anti").select(
-        "request_id", "mode", F.lit(None).cast("long").alias("pair_id"), F.lit("no_readings").alias("status")
-    )
-    invalid = req.filter(F.col("mode") == "invalid").select(
-        "request_id", "mode", F.lit(None).cast("long").alias("pair_id"), F.lit("invalid_request").alias("status")
-    )
-    answered = covered.unionByName(report_rows, allowMissingColumns=True)
-    return answered.unionByName(empty.unionByName(invalid), allowMissingColumns=True)
+    reports = req.filter(F.col("mode") == "report")
+    report_rows = _report_rows(Q.readings_in_ranges(pl.clean, reports), pl.params.report_speed_cap, "request_id", "mode")
+    told = report_rows.withColumn("status", F.lit(None).cast("string"))
+    empty = reports.join(report_rows.select("request_id").distinct(), "request_id", "left_anti").select("request_id", "mode", F.lit("no_readings").alias("status"))
+    invalid = req.filter(F.col("mode") == "invalid").select("request_id", "mode", F.lit("invalid_request").alias("status"))
+    told = told.unionByName(empty.unionByName(invalid), allowMissingColumns=True)
+    known = Q.last_known(pl, req, archive_end)
+    if known is None:
+        return told
+    forecasts = Q.answers(pl, req, known).select("request_id", "mode", "pair_id", "status", "horizon", "ts", *FORECAST_STATS)
+    return forecasts.unionByName(told, allowMissingColumns=True)
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str, archive_end=None) -> DataFrame:
+    """How close the answers to live requests came to the speeds recorded afterwards, by filters and hour ahead.
+
+    ``profile_error`` is what the plain weekly profile would have missed by. ``archive_end`` is that of
+    :func:`request_forecasts`; all readings count as recorded speeds.
+    """
+    pl = _pl(spark, data_dir, reuse=True)
+    live = pl._keep(("requests",), lambda: resolve_scenarios(pl.table("forecast_requests")).filter("mode = 'live'"))
+    known = Q.last_known(pl, live, archive_end)
+    if known is None:
+        raise ValueError("no live request to measure")
+    return Q.accuracy(Q.answers(pl, live, known), pl.clean)

@@ -20,7 +20,7 @@ from analogcast.operators import analogs as A
 from analogcast.operators import conditions as C
 from analogcast.operators import forecast as FC
 from analogcast.operators import profile as P
-from analogcast.operators.features import build_features, load_weights
+from analogcast.operators.features import attach_residual, build_features, load_weights, number_rows
 from analogcast.operators.stations import station_assignment
 from analogcast.sources import feeds, readings, station_pages, weather_archive
 from analogcast.sources.catalog import default_station_code
@@ -145,9 +145,13 @@ class Pipeline:
             ),
         )
 
-    def history(self, as_of) -> DataFrame:
-        """Feature rows that were known at ``as_of``: analogs and what followed them."""
-        return self.features(as_of).filter(F.col("ts") <= F.lit(as_of).cast("timestamp_ntz"))
+    def history(self, as_of, start=None, end=None) -> DataFrame:
+        """Feature rows between ``start`` and ``end`` that were known at ``as_of``, numbered anew.
+
+        They are the analogs and what followed them.
+        """
+        last = as_of if end is None else min(as_of, end)
+        return self._keep(("history", as_of, start, last), lambda: number_rows(readings.date_range(self.features(as_of).drop("row_no"), start, last, "ts"), self.params))
 
     # ---- live feeds -----------------------------------------------------------
     @cached_property
@@ -209,18 +213,20 @@ class Pipeline:
     def full_profile(self, profile: DataFrame, donor=None, as_of=None, segments: DataFrame | None = None) -> DataFrame:
         return profile.unionByName(self.borrowed(profile, donor, as_of, segments))
 
-    def live_speeds(self, as_of, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def live_speeds(self, as_of, profile: DataFrame, known=None) -> tuple[DataFrame, DataFrame]:
         """Current speeds, and traffic scores, of the segments in the recent feed.
 
-        Only the two payloads that count at ``as_of`` are expanded.
+        Only the two payloads that count at ``as_of`` are expanded. A recent one is dated by its newest value, so no
+        later speed has a part in the scores. The donor of missing profiles comes from readings up to ``known``.
         """
-        moment = self._keep(("moment", as_of), lambda: C.moments_for(as_of, self.current.rows, self.recent.rows))
+        dated = self.recent.rows.withColumn("start", feeds.recent_time(F.col("start")))
+        moment = self._keep(("moment", as_of), lambda: C.moments_for(as_of, self.current.rows, dated))
         used = [i for row in moment.select("current_id", "recent_id").take(1) for i in row if i is not None]
         payloads = self.snapshots.filter(F.col("snapshot_id").isin(used))
         keys = feeds.recent_keys(feeds.recent_snapshots(payloads).rows)
-        known = self.full_profile(profile, as_of=as_of, segments=keys)
-        speeds = C.resolve_current_speeds(moment, feeds.current_feed_rows(payloads).rows, keys, known)
-        return speeds, C.live_traffic_scores(speeds, feeds.recent_feed_rows(payloads).rows, known, self.weights)
+        full = self.full_profile(profile, as_of=known or as_of, segments=keys)
+        speeds = C.resolve_current_speeds(moment, feeds.current_feed_rows(payloads).rows, keys, full)
+        return speeds, C.live_traffic_scores(speeds, feeds.recent_feed_rows(payloads).rows, full, self.weights)
 
     def current_speeds(self, as_of, profile: DataFrame) -> DataFrame:
         return self.live_speeds(as_of, profile)[0]
@@ -240,9 +246,9 @@ class Pipeline:
     def weather_scores(self, as_of) -> DataFrame:
         return C.segment_weather_scores(self.station_scores(as_of), self.assignment())
 
-    def live_conditions(self, as_of, profile: DataFrame) -> DataFrame:
+    def live_conditions(self, as_of, profile: DataFrame, known=None) -> DataFrame:
         """One row per segment of the latest recent feed: both scores and the current speed."""
-        speeds, traffic = self.live_speeds(as_of, profile)
+        speeds, traffic = self.live_speeds(as_of, profile, known)
         weather = self.weather_scores(as_of).select("pair_id", "weather_score")
         return (
             speeds.select("as_of", "pair_id", F.col("speed").alias("current_speed"))
@@ -298,8 +304,6 @@ class Pipeline:
         features: DataFrame,
         profile: DataFrame,
         ceilings: DataFrame,
-        use_weather: bool,
-        use_traffic: bool,
         borrow: bool = True,
         as_of=None,
     ) -> dict[str, DataFrame]:
@@ -309,7 +313,7 @@ class Pipeline:
         profile, through the donor's profile.
         """
         p = self.params
-        history, cands, levelled, relaxed, chosen = A.search_analogs(features, scenario, use_weather, use_traffic, p)
+        history, cands, levelled, relaxed, chosen = A.search_analogs(features, scenario, p)
         futures = A.analog_futures(chosen, features, p.horizon)
         quant = FC.horizon_quantiles(futures, relaxed, p.horizon)
         starts = scenario.select(*A.KEYS, F.col("forecast_tick").alias("start_tick"), "baseline_week_slot")
@@ -332,32 +336,41 @@ class Pipeline:
         }
 
     def live_forecast_stages(
-        self, as_of=None, use_weather: bool = True, use_traffic: bool = True, days=None, start=None, end=None
+        self, as_of=None, use_weather: bool = True, use_traffic: bool = True, days=None, start=None, end=None, known=None
     ) -> dict:
-        """Every stage of the live forecast; analogs come from weekdays ``days`` (default: today's) between ``start`` and ``end``."""
+        """Every stage of the live forecast; analogs come from weekdays ``days`` (default: today's) between ``start`` and ``end``.
+
+        History, profile and ceilings come from readings up to ``known``, by default ``as_of``.
+        """
         as_of = self.resolve_as_of(as_of)
-        profile = self.profile(as_of)
-        features = self.history(as_of)
-        ceilings = P.segment_ceilings(self.clean, self.segments, as_of, self.params.ceiling_fill)
-        conds = self._keep(("conditions", as_of), lambda: self.live_conditions(as_of, profile))
-        scenario = self.live_scenario(as_of, conds, days, start, end)
-        stages = self.forecast(scenario, features, profile, ceilings, use_weather, use_traffic, as_of=as_of)
+        known = as_of if known is None else min(known, as_of)
+        profile = self.profile(known)
+        features = self.history(known, start, end)
+        ceilings = P.segment_ceilings(self.clean, self.segments, known, self.params.ceiling_fill)
+        conds = self._keep(("conditions", as_of, known), lambda: self.live_conditions(as_of, profile, known))
+        filters = {"use_weather": F.lit(use_weather), "use_traffic": F.lit(use_traffic)}
+        scenario = self.live_scenario(as_of, conds, days).withColumns(filters)
+        stages = self.forecast(scenario, features, profile, ceilings, as_of=known)
         stages.update(as_of=as_of, profile=profile, features=features, conditions=conds, scenario=scenario, ceilings=ceilings)
         catalog = self.segments.select("pair_id").distinct().withColumn("scenario_id", F.lit(0))
         stages["coverage"] = FC.forecast_coverage(catalog, scenario, stages["relaxed"])
         return stages
 
+    def weather_at(self, moments: DataFrame) -> DataFrame:
+        """``as_of, pair_id, weather_score`` of every segment whose station has reports, at many moments."""
+        pages = C.pages_in_use(self.table("station_pages"), moments)
+        reports = station_pages.page_reports(pages, F.col("station_code.as_of"))
+        sequence = C.recent_weather_sequence(reports, F.col("station_code.as_of"), self.params.memory)
+        scores = C.station_weather_scores(sequence, self.weights, self.params).select("station_code.as_of", "station_code.station_code", "weather_score")
+        return self.assignment().select("pair_id", "station_code").join(scores, "station_code").select("as_of", "pair_id", "weather_score")
+
     def forecasts_at(self, moments: DataFrame, conditions: DataFrame, known: datetime) -> DataFrame:
         """Live forecasts of many moments in one search: ``as_of, pair_id, status, horizon, ts`` and the speed bands.
 
         ``conditions`` has a row per moment and live segment (``as_of, pair_id, traffic_score, current_speed``). Each
         of the ``moments`` is a scenario whose history ends there. Profile and ceilings come from readings up to ``known``.
         """
-        pages = C.pages_in_use(self.table("station_pages"), moments)
-        reports = station_pages.page_reports(pages, F.col("station_code.as_of"))
-        sequence = C.recent_weather_sequence(reports, F.col("station_code.as_of"), self.params.memory)
-        scores = C.station_weather_scores(sequence, self.weights, self.params).select("station_code.as_of", "station_code.station_code", "weather_score")
-        weather = self.assignment().select("pair_id", "station_code").join(scores, "station_code").select("as_of", "pair_id", "weather_score")
+        weather = self.weather_at(moments)
         tick = tick_of(F.col("as_of"))
         slot = week_slot_of_tick(tick)
         scenario = materialize(
@@ -381,7 +394,7 @@ class Pipeline:
             )
         )
         ceilings = P.segment_ceilings(self.clean, self.segments, known, self.params.ceiling_fill)
-        st = self.forecast(scenario, self.features(known), self.profile(known), ceilings, True, True, as_of=known)
+        st = self.forecast(scenario, self.features(known), self.profile(known), ceilings, as_of=known)
         # One status for each catalog segment and moment.
         wanted = self.segments.select("pair_id").distinct().crossJoin(moments.select(wall_seconds(F.col("as_of")).alias("scenario_id")))
         bands = st["bands"].join(st["baseline"].select(*A.KEYS, "horizon", "ts"), [*A.KEYS, "horizon"])
@@ -423,10 +436,13 @@ class Pipeline:
     def typical_stages(self, days, baseline_dow: int, start: datetime) -> dict:
         """Every stage of a typical-day outlook over all history."""
         profile = self.profile()
-        features = self.features()
+        # Both filters are off, so neither weather nor memories are needed.
+        unscored = {"traffic_score": F.lit(0.0), "weather_score": F.lit(0.0)}
+        features = self._keep(("residuals",), lambda: attach_residual(number_rows(self.clean, self.params), profile).withColumns(unscored))
         ceilings = P.segment_ceilings(self.clean, self.segments, None, self.params.ceiling_fill)
         scenario = self.typical_scenario(profile, days, baseline_dow, start)
-        stages = self.forecast(scenario, features, profile, ceilings, False, False, borrow=False)
+        scenario = scenario.withColumns({"use_weather": F.lit(False), "use_traffic": F.lit(False)})
+        stages = self.forecast(scenario, features, profile, ceilings, borrow=False)
         catalog = self.segments.select("pair_id").distinct().withColumn("scenario_id", F.lit(0))
         coverage = FC.forecast_coverage(catalog, scenario, stages["relaxed"])
         stages["coverage"] = coverage.withColumn(

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from analogcast.functions.numeric import parse_speed
+
 # Feed stamps look like "Tue Nov 04 2014 08:02:31 GMT-0500": weekday, month, day, year, clock, zone.
 FEED_TIME_PATTERN = r"^\s*\w{3}\s+(\w{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2}):(\d{2})"
 ISO_TIME_PATTERN = r"^\s*(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}))?\s*$"
@@ -83,7 +85,7 @@ def _flag(v):
 
 def _number(v, path: str):
     """A number or numeric text; null for anything else, booleans too."""
-    return F.try_variant_get(v, path, "string").try_cast("double")
+    return parse_speed(F.try_variant_get(v, path, "string"))
 
 
 def current_feed_rows(snapshots: DataFrame) -> FeedRows:
