@@ -1,37 +1,42 @@
 """Language identification with a character language model for each language.
 
-The models are interpolated Kneser-Ney models of character runs inside words. Their probabilities stand in sorted
-hash arrays, one column a language, so one search answers for all languages. A text gets the language of the lowest
-cross-entropy per character. It is rejected if even that is far above what the language's own text has.
+The models are interpolated Kneser-Ney models of all character runs inside words, worked out in Spark. A character's
+log-probability is a sum of what each shorter run and context before it adds. These terms stand in sorted hash arrays,
+one column a language, so one search answers for all languages; a large model is split by hash into parts, and each part
+adds its own terms. A text gets the language of the lowest cross-entropy per character. It is rejected if even that is
+far above what the language's own text has.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from .text import LETTERS, Texts, Words, mix, slices, with_text_columns
 
 ORDER = 4
-# Character runs that a language's model keeps, the most frequent first; rarer ones are scored by shorter runs.
-MAX_RUNS = 400_000
+# Terms of a part of the model: what the driver and a task hold at a time.
+PART_TERMS = 8_000_000
 # Different words a task counts or remembers before it starts anew.
 TASK_WORDS = 400_000
 # Bits a character above the language's own text, and standard errors, at which a text is rejected.
 TOLERANCE_BITS = 2.0
 TOLERANCE_ERRORS = 5.0
 UNKNOWN = "und"
+# Stands before a context where a run would begin; no run holds it.
+CONTEXT = "\x00"
 # Characters that count as evidence for the score; more don't make it surer.
 EVIDENCE = 100
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 LANGUAGE_FIELDS = T.StructType(
     [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("cross_entropy", T.DoubleType()), T.StructField("rejected", T.BooleanType())]
@@ -40,14 +45,22 @@ LANGUAGE_FIELDS = T.StructType(
 
 @dataclass
 class LanguageModel:
-    """Log2 probabilities of runs of 1 to ``ORDER`` characters, and log2 weights of shorter runs after a context."""
+    """Languages by name, and the terms of their log2 probabilities: ``hash, lang, value`` and the ``part`` that each is in."""
 
     languages: list[str]
-    runs: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-    floor: float
-    mean: np.ndarray  # cross-entropy of the training text
-    spread: np.ndarray  # standard deviation of a character's
+    terms: DataFrame
+    parts: int
+    floor: float  # log2 probability of a character never seen
+    mean: list[float]  # cross-entropy of the training text
+    spread: list[float]  # standard deviation of a character's
+
+
+@dataclass
+class ModelPart:
+    """Terms of some runs and contexts by sorted hash, a column for each language."""
+
+    keys: np.ndarray
+    values: np.ndarray
 
 
 def _padded(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,78 +120,76 @@ def count_runs(docs: DataFrame, label: str, text: str) -> DataFrame:
 
 
 def train_language_model(docs: DataFrame, label: str = "lang", text: str = "text") -> LanguageModel | None:
-    """A model of every labelled language in ``docs``, or None if no text has a label and a letter."""
-    runs = count_runs(docs, label, text).withColumn("size", F.floor(F.log2("count"))).checkpoint()
-    # The number of runs by language and power of two, from the frequent ones down, until the next would be too many.
-    least, kept = {}, {}
-    for r in sorted(runs.groupBy("lang", "size").agg(F.count("*").alias("n")).collect(), key=lambda r: -r["size"]):
-        kept[r.lang] = kept.get(r.lang, 0) + r.n
-        if kept[r.lang] <= MAX_RUNS or r.lang not in least:
-            least[r.lang] = r["size"]
-    if not least:
-        return None
-    frequent = F.lit(False)
-    for lang, size in least.items():
-        frequent |= (F.col("lang") == lang) & (F.col("size") >= size)
-    frame = runs.where(frequent).select("lang", "run", "count").toPandas().sort_values(["lang", "run"])
-    codes = np.frombuffer("".join(frame["run"]).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, ORDER)
-    return _kneser_ney(sorted(frame["lang"].unique()), frame["lang"].to_numpy(), codes, frame["count"].to_numpy(float))
-
-
-def _kneser_ney(languages: list[str], lang: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> LanguageModel:
-    size = len(languages)
-    own = np.searchsorted(languages, lang)
-    # By order: the runs of each language with their counts; below the top, the number of characters seen before them.
-    levels = [(own, codes, counts)]
+    """A model of every labelled language in ``docs``, or None if no text has a label and a letter.
+
+    All runs count, however many there are. The driver sees a few numbers for each language.
+    """
+    level = materialize(count_runs(docs, label, text).withColumnRenamed("count", "c"))
+    levels = [level]  # by order: runs with their counts; below the top, the number of characters seen before them
     for _ in range(ORDER - 1):
-        who, chars, _ = levels[0]
-        _, first, run = np.unique(mix(_run_hashes([*chars[:, 1:].T]) + who.astype(np.uint64)), return_index=True, return_inverse=True)
-        levels.insert(0, (who[first], chars[first, 1:], np.bincount(run).astype(float)))
-    floor = 1 / (len(np.unique(codes)) + 1)
-    runs, contexts, lower = [], [], None
-    for who, chars, c in levels:
-        columns = [*chars.T]
-        hashes, context = _run_hashes(columns), np.broadcast_to(_run_hashes(columns[:-1]), len(c))
-        keys, at = np.unique(hashes, return_inverse=True)
-        places, of = np.unique(context, return_inverse=True)
-        total, kinds, direct = np.zeros((len(places), size)), np.zeros((len(places), size)), np.zeros((len(keys), size))
-        np.add.at(total, (of, who), c)
-        np.add.at(kinds, (of, who), 1)
-        once, twice = (np.bincount(who, c == n, size) for n in (1, 2))
-        discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-        direct[at, who] = (c - discount[who]) / total[of, who]
-        weight = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1)
-        first = np.unique(hashes, return_index=True)[1]
-        shorter = np.full((len(keys), size), floor) if lower is None else lower[1][np.searchsorted(lower[0], _run_hashes([x[first] for x in columns[1:]]))]
-        lower = keys, direct + weight[of[first]] * shorter
-        runs.append((keys, np.log2(lower[1]).astype(np.float32)))
-        contexts.append((places, np.log2(weight).astype(np.float32)))
-    bits = -runs[-1][1][np.searchsorted(runs[-1][0], _run_hashes([*codes.T])), own].astype(float)
-    n = np.bincount(own, counts, size)
-    mean = np.bincount(own, counts * bits, size) / n
-    spread = np.sqrt(np.maximum(np.bincount(own, counts * bits**2, size) / n - mean**2, 0))
-    return LanguageModel(list(languages), runs, contexts, float(np.log2(floor)), mean, spread)
-
-
-def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-def word_scores(model: LanguageModel, words: list[str]) -> np.ndarray:
-    """For each word its log2 probability by language, and last the number of characters predicted."""
+        level = materialize(level.groupBy("lang", F.expr("substring(run, 2)").alias("run")).agg(F.count("*").alias("c")))
+        levels.insert(0, level)
+    floor = 1 / (levels[0].select("run").distinct().count() + 1)
+    lower, terms = None, []
+    for k, level in enumerate(levels, 1):
+        seen = level.groupBy("lang").agg(F.count_if(F.col("c") == 1).alias("once"), F.count_if(F.col("c") == 2).alias("twice"))
+        discount = F.greatest(F.lit(0.1), F.least(F.lit(0.9), F.col("once") / F.greatest(F.col("once") + 2 * F.col("twice"), F.lit(1))))
+        runs = level.join(seen.select("lang", discount.alias("discount")), "lang").withColumn("context", F.substring("run", 1, k - 1))
+        contexts = runs.groupBy("lang", "context").agg(F.sum("c").alias("total"), (F.first("discount") * F.count("*") / F.sum("c")).alias("weight"))
+        runs = runs.join(contexts, ["lang", "context"]).withColumn("suffix", F.expr("substring(run, 2)"))
+        runs = runs.withColumn("below", F.lit(floor)) if lower is None else runs.join(lower, ["lang", "suffix"])
+        p = (F.col("c") - F.col("discount")) / F.col("total") + F.col("weight") * F.col("below")
+        runs = materialize(runs.select("lang", "run", "c", p.alias("p"), F.log2(p / F.col("weight") / F.col("below")).alias("value")))
+        lower = runs.select("lang", F.col("run").alias("suffix"), F.col("p").alias("below"))
+        terms += [runs.select("lang", "run", "value"), contexts.select("lang", F.concat(F.lit(CONTEXT), "context").alias("run"), F.log2("weight").alias("value"))]
+    bits = -F.log2("p")
+    each = runs.groupBy("lang").agg((F.sum(F.col("c") * bits) / F.sum("c")).alias("mean"), (F.sum(F.col("c") * bits * bits) / F.sum("c")).alias("square")).orderBy("lang").collect()
+    if not each:
+        return None
+    languages = [r.lang for r in each]
+    together = terms[0]
+    for more in terms[1:]:
+        together = together.union(more)
+    found = materialize(together.mapInArrow(lambda batches: _hashed(batches, languages), "hash long, lang int, value float"))
+    parts = found.count() // PART_TERMS + 1
+    spread = [max(r.square - r["mean"] ** 2, 0.0) ** 0.5 for r in each]
+    return LanguageModel(languages, found.withColumn("part", F.pmod("hash", F.lit(parts))), parts, float(np.log2(floor)), [r["mean"] for r in each], spread)
+
+
+def _hashed(batches, languages: list[str]):
+    for batch in batches:
+        runs = batch.column("run").to_pylist()
+        hashes = np.zeros(len(runs), np.uint64)
+        for size in set(map(len, runs)):
+            own = np.flatnonzero([len(r) == size for r in runs])
+            codes = np.frombuffer("".join(runs[i] for i in own).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, size)
+            hashes[own] = _run_hashes([*codes.T])
+        lang = np.searchsorted(languages, batch.column("lang").to_pylist()).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(lang), batch.column("value").cast(pa.float32())], names=["hash", "lang", "value"])
+
+
+def model_part(model: LanguageModel, part: int) -> ModelPart:
+    """One part of the model, of about ``PART_TERMS`` terms."""
+    table = model.terms.where(F.col("part") == part).select("hash", "lang", "value").toArrow()
+    hashes, lang, value = (table.column(c).to_numpy() for c in ("hash", "lang", "value"))
+    keys, at = np.unique(hashes.view(np.uint64), return_inverse=True)
+    values = np.zeros((len(keys), len(model.languages)), np.float32)
+    values[at, lang] = value
+    return ModelPart(keys, values)
+
+
+def word_scores(part: ModelPart, words: list[str]) -> np.ndarray:
+    """For each word what the part adds to its log2 probability by language, and last the number of characters predicted."""
     codes, word = _padded(words)
     at = _predicted(codes)
-    bits, rest = np.zeros((len(at), len(model.languages)), np.float32), np.arange(len(at))
-    for k in range(ORDER, 0, -1):
-        columns = [codes[at[rest] - i] for i in range(k - 1, -1, -1)]
-        (keys, values), (places, weights) = model.runs[k - 1], model.contexts[k - 1]
-        i, seen = _found(keys, _run_hashes(columns))
-        bits[rest[seen]] += values[i[seen]]
-        rest, columns = rest[~seen], [c[~seen] for c in columns[:-1]]
-        i, seen = _found(places, np.broadcast_to(_run_hashes(columns), len(rest)))
-        bits[rest[seen]] += weights[i[seen]]
-    bits[rest] += model.floor
+    bits = np.zeros((len(at), part.values.shape[1]), np.float32)
+    mark = np.full(len(at), ord(CONTEXT), np.uint32)
+    for k in range(1, ORDER + 1):
+        run = [codes[at - i] for i in range(k - 1, -1, -1)]
+        for columns in (run, [mark, *run[:-1]]):
+            hashes = _run_hashes(columns)
+            i = np.minimum(np.searchsorted(part.keys, hashes), len(part.keys) - 1)
+            bits += np.where((part.keys[i] == hashes)[:, None], part.values[i], 0)
     return np.stack([np.bincount(word[at], b, len(words)) for b in [*bits.T, np.ones(len(at))]], 1)
 
 
@@ -190,17 +201,42 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text: str =
     score 0, no cross-entropy, and are rejected; so are all texts if there is no model. Columns of ``docs`` that have
     the names of new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    kept = docs.select(*[f"`{c}`" for c in docs.columns if c not in LANGUAGE_FIELDS.names])
+    if model is None:
+        return kept.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("cross_entropy"), F.lit(True).alias("rejected"))
+    scored, sums = kept, []
+    for part in range(model.parts):
+        scored = _with_part_scores(materialize(scored) if part else scored, model_part(model, part), text, f"_bits{part}")
+        sums.append(F.col(f"_bits{part}"))
+    bits = sums[0]
+    for more in sums[1:]:
+        bits = F.zip_with(bits, more, lambda a, b: a + b)
+    # Every part counts the characters.
+    scored = scored.withColumn("_bits", bits).withColumn("_chars", F.element_at("_bits", -1) / model.parts)
+    some, size = F.greatest(F.col("_chars"), F.lit(1.0)), len(model.languages)
+    scored = scored.withColumn("_entropy", F.transform(F.slice("_bits", 1, size), lambda b: -b / some - model.floor)).withColumn("_low", F.array_min("_entropy"))
+    best, none = F.array_position("_entropy", F.col("_low")).cast("int"), F.col("_chars") == 0
+    at_best = lambda values: F.element_at(F.array(*map(F.lit, values)), best)
+    others = F.aggregate("_entropy", F.lit(0.0), lambda total, e: total + F.pow(F.lit(2.0), (F.col("_low") - e) * F.least(some, F.lit(float(EVIDENCE)))))
+    return scored.select(
+        *[f"`{c}`" for c in kept.columns],
+        F.when(none, F.lit(UNKNOWN)).otherwise(at_best(model.languages)).alias("lang_pred"),
+        F.when(none, F.lit(0.0)).otherwise(1 / others).alias("score"),
+        F.when(~none, F.col("_low")).alias("cross_entropy"),
+        (none | (F.col("_low") > at_best(model.mean) + TOLERANCE_BITS + TOLERANCE_ERRORS * at_best(model.spread) / F.sqrt(some))).alias("rejected"),
+    )
+
+
+def _with_part_scores(docs: DataFrame, part: ModelPart, text: str, name: str) -> DataFrame:
+    """``docs`` plus the column ``name``: what the part adds to each text by language, and its number of characters."""
+    shared = docs.sparkSession.sparkContext.broadcast(part)
 
     def setup():
         own, known = shared.value, {}
-        scores = np.zeros((0, 0))
+        scores = np.zeros((0, own.values.shape[1] + 1))
 
         def work(texts: Texts) -> list:
             nonlocal scores
-            n = len(texts)
-            if own is None:
-                return [[UNKNOWN] * n, [0.0] * n, [None] * n, [True] * n]
             w = Words(texts, LETTERS, lower=True)
             hashes, first, of = np.unique(w.hashes(), return_index=True, return_inverse=True)
             if len(known) > TASK_WORDS:
@@ -211,30 +247,13 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text: str =
             data, start, end = w.data.tobytes(), w.start[first], w.end[first]
             fresh = word_scores(own, [data[start[i] : end[i]].decode() for i in new])
             known.update(zip((hashes[i] for i in new), range(len(scores), len(scores) + len(new))))
-            scores = np.concatenate([scores.reshape(-1, fresh.shape[1]), fresh])
-            each = scores[[known[h] for h in hashes]][of] if hashes else np.zeros((0, fresh.shape[1]))
-            total = np.stack([np.bincount(w.text_of(), x, n) for x in each.T], 1)
-            return _decide(own, total[:, :-1], total[:, -1])
+            scores = np.concatenate([scores, fresh])
+            each = scores[[known[h] for h in hashes]][of] if hashes else scores[:0]
+            return [np.stack([np.bincount(w.text_of(), x, len(texts)) for x in each.T], 1).tolist()]
 
         return work
 
-    return with_text_columns(docs, text, LANGUAGE_FIELDS, setup)
-
-
-def _decide(model: LanguageModel, bits: np.ndarray, chars: np.ndarray) -> list:
-    some = np.maximum(chars, 1)
-    entropy = -bits / some[:, None]
-    best = entropy.argmin(1)
-    low = entropy[np.arange(len(best)), best]
-    score = 1 / np.exp2((low[:, None] - entropy) * np.minimum(some, EVIDENCE)[:, None]).sum(1)
-    rejected = low > model.mean[best] + TOLERANCE_BITS + TOLERANCE_ERRORS * model.spread[best] / np.sqrt(some)
-    none = chars == 0
-    return [
-        [UNKNOWN if no else model.languages[b] for no, b in zip(none, best)],
-        np.where(none, 0, score),
-        [None if no else x for no, x in zip(none, low.tolist())],
-        rejected | none,
-    ]
+    return with_text_columns(docs, text, T.StructType([T.StructField(name, T.ArrayType(T.DoubleType()))]), setup)
 
 
 def held_out(id: str | Column, folds: int, fold: int) -> Column:

@@ -19,9 +19,8 @@ from pyspark.sql import types as T
 
 from .text import LETTERS, Texts, Words, slices, with_text_columns
 
-# Labelled texts of each label that the model is fitted to at most, and insult stems that it keeps.
+# Labelled texts of each label that the model is fitted to at most.
 MAX_LABELLED = 15_000
-MAX_STEMS = 20_000
 # A stem is an insult if it is so many times as frequent in toxic texts, beyond chance by this likelihood ratio.
 STEM_RATIO, STEM_EVIDENCE = 80.0, 24.0
 STEM_LENGTHS = range(3, 9)
@@ -32,7 +31,7 @@ REMEMBERED = 500_000
 INSULTS = "idiot idiots idiota idioten stupid stupide estúpido moron loser scum trash pathetic worthless disgusting imbecile imbécile imbécil crétin connard trottel abschaum dummkopf basura escoria"
 THREATS = "kill murder destroy strangle tuer étrangler töten umbringen matar asesinar"
 TARGETS = "you your they them he she vous tu toi ils du dich ihr euch tú usted ellos"
-NEGATIONS = "not never isn't aren't pas jamais nicht kein keine niemals nunca jamás"
+NEGATIONS = "not never pas jamais nicht kein keine niemals nunca jamás"
 REPORTS = "said says called claimed wrote dit écrit sagte schrieb dijo escribió"
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, REPEATED, AIMED, THREATENED, WEAKENED = range(10)
@@ -41,7 +40,10 @@ FOUND = {INSULT: 3.0, REPEATED: 3.0, AIMED: 4.0, THREATENED: 3.0, WEAKENED: 0.5}
 BIAS = -3.0
 
 SCORE_FIELDS = T.StructType([T.StructField("score", T.DoubleType())])
-_CLAUSE_END = np.isin(np.arange(256), list(b".!?;:\n"))
+# A colon goes on with the clause, as reported speech may follow it.
+_CLAUSE_END = np.isin(np.arange(256), list(b".!?;\n"))
+# Words are read with their apostrophes; bytes above 127, and so the curly one, are letters already.
+_JOINED = LETTERS | (np.arange(256) == ord("'"))
 
 Transducer = dict[tuple[int, int], tuple[int, int]]
 
@@ -90,6 +92,13 @@ class ToxicityModel:
     weights: np.ndarray
 
     def symbol(self, word: str) -> int:
+        """What a word is to the grammar; of one with an apostrophe, what its first telling part is."""
+        parts = word.replace("\u2019", "'").strip("'").split("'")
+        if len(parts) > 1 and (parts[-1] == "t" and parts[-2].endswith("n")):
+            return NEGATION
+        return next((x for p in parts if (x := self._part(p)) != OTHER), OTHER)
+
+    def _part(self, word: str) -> int:
         known = self.words.get(word)
         if known is None:
             known = INSULT if word + "$" in self.stems or any(word[:k] in self.stems for k in STEM_LENGTHS) else OTHER
@@ -104,7 +113,7 @@ class ClauseReader:
 
     def found(self, texts: Texts) -> np.ndarray:
         """How often the grammar found each kind in each text, as log(1 + n), and a last column of ones."""
-        w = Words(texts, LETTERS, lower=True)
+        w = Words(texts, _JOINED, lower=True)
         hashes, first, of = np.unique(w.hashes(), return_index=True, return_inverse=True)
         data, hashes = w.data.tobytes(), hashes.tolist()
         if len(self.known) > REMEMBERED:
@@ -179,7 +188,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id",
     share = (F.col("clean") + F.col("toxic")) / float(clean + bad)
     evidence = 2 * (F.col("toxic") * F.ln(F.col("toxic") / (share * bad)) + F.when(F.col("clean") > 0, F.col("clean") * F.ln(F.col("clean") / (share * clean))).otherwise(0.0))
     stems = counted.where("toxic > 0").where((F.col("toxic") + 0.5) / bad >= STEM_RATIO * (F.col("clean") + 0.5) / clean).where(evidence >= STEM_EVIDENCE)
-    model.stems = frozenset(r.stem for r in stems.orderBy(evidence.desc(), "stem").limit(MAX_STEMS).collect())
+    # Every stem that passes; the fitted texts bound their number.
+    model.stems = frozenset(r.stem for r in stems.select("stem").collect())
 
     def features(batches):
         reader = ClauseReader(model)

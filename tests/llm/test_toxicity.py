@@ -2,25 +2,32 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from analogcast.llm import toxicity as t
+from analogcast.llm.text import column_texts
 
 
 def read(text):
-    model, state, out, rules = t.ToxicityModel(t._known_words(), frozenset(), None), 0, [], t.grammar()
-    for word in text.split():
-        state, symbol = rules[state, model.symbol(word)]
-        out.append(symbol)
-    return [x for x in out if x in t.FOUND]
+    """What the grammar finds in a text, with how often."""
+    reader = t.ClauseReader(t.ToxicityModel(t._known_words(), frozenset(), None))
+    found = np.expm1(reader.found(column_texts(pa.array([text])))[0, :-1]).round().astype(int)
+    return {kind: n for kind, n in zip(t.FOUND, found.tolist()) if n}
 
 
 def test_clauses():
-    assert read("what an idiot") == [t.INSULT]
-    assert read("you are an idiot") == [t.AIMED]
-    assert read("you are not an idiot") == [t.WEAKENED]
-    assert read("someone said you are an idiot") == [t.WEAKENED]
-    assert read("i will kill you") == [t.THREATENED]
-    assert read("how to kill weeds in a garden for you") == []
-    assert read("stupid worthless moron") == [t.INSULT, t.REPEATED, t.REPEATED]
+    assert read("what an idiot") == {t.INSULT: 1}
+    assert read("you are an idiot") == {t.AIMED: 1}
+    assert read("you are not an idiot") == {t.WEAKENED: 1}
+    assert read("someone said you are an idiot") == {t.WEAKENED: 1}
+    assert read("i will kill you") == {t.THREATENED: 1}
+    assert read("how to kill weeds in a garden for you") == {}
+    assert read("stupid worthless moron") == {t.INSULT: 1, t.REPEATED: 2}
+    for negated in ("you aren't an idiot", "you aren\u2019t an idiot", "someone said: you are an idiot"):
+        assert read(negated) == {t.WEAKENED: 1}
+    assert read("tu es l'idiot") == read("you're an idiot") == read("'you' are an 'idiot'") == {t.AIMED: 1}
+    assert read("not here. you are an idiot") == {t.AIMED: 1}
 
 
 def test_learns_stems_from_labels(spark):
