@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from analogcast.llm.byte_bpe import encode_texts
@@ -15,9 +15,19 @@ from analogcast.session import checkpoint_dir, materialize
 from analogcast.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text beside all other columns in one, whose names then can't clash with those that an operator adds."""
+    return docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("_kept"), "text")
+
+
+def _together(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, the text as found and others as ``changed``."""
+    return found.select(*[F.col("text") if c == "text" else changed.get(c, F.col(f"_kept.`{c}`")).alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a letter and those unlike the text of every labelled language."""
-    return identify_language(docs, train_language_model(docs)).where("NOT rejected").select(*docs.columns)
+    return _together(identify_language(_apart(docs), train_language_model(docs)).where("NOT rejected"), docs)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +44,13 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more stands in benchmark items."""
-    return benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark")).where(~is_contaminated()).select(*docs.columns)
+    return _together(benchmark_overlap(_apart(docs), read_table(spark, sf_dir, "benchmark")).where(~is_contaminated()), docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts a mark in place of each secret; ``n_chars`` follows the text."""
-    found = with_secrets(docs, fit_randomness_cut(docs)).withColumn("text", redacted("text", "secrets"))
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    found = with_secrets(_apart(docs), fit_randomness_cut(docs)).withColumn("text", redacted("text", "secrets"))
+    return _together(found, docs, n_chars=F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
