@@ -134,7 +134,7 @@ def train_language_model(docs: DataFrame, label: str = "lang", text: str = "text
     for k, level in enumerate(levels, 1):
         seen = level.groupBy("lang").agg(F.count_if(F.col("c") == 1).alias("once"), F.count_if(F.col("c") == 2).alias("twice"))
         discount = F.greatest(F.lit(0.1), F.least(F.lit(0.9), F.col("once") / F.greatest(F.col("once") + 2 * F.col("twice"), F.lit(1))))
-        runs = level.join(seen.select("lang", discount.alias("discount")), "lang").withColumn("context", F.substring("run", 1, k - 1))
+        runs = level.join(F.broadcast(seen.select("lang", discount.alias("discount"))), "lang").withColumn("context", F.substring("run", 1, k - 1))
         contexts = runs.groupBy("lang", "context").agg(F.sum("c").alias("total"), (F.first("discount") * F.count("*") / F.sum("c")).alias("weight"))
         runs = runs.join(contexts, ["lang", "context"]).withColumn("suffix", F.expr("substring(run, 2)"))
         runs = runs.withColumn("below", F.lit(floor)) if lower is None else runs.join(lower, ["lang", "suffix"])
