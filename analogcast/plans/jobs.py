@@ -35,7 +35,7 @@ from analogcast.sources.road_volumes import road_volume_table as _road_volume_ta
 from analogcast.sources.requests import resolve_scenarios
 from analogcast.session import materialize, work_folder
 from analogcast.sinks import documents as D
-from analogcast.sinks.tables import append_feed_speeds, export_features_csv, merge_stored_profiles, store_version
+from analogcast.sinks.tables import append_feed_speeds, export_features_csv, merge_stored_profiles, store_version, write_features
 
 
 def _pl(spark, data_dir, params=None, reuse: bool = False) -> Pipeline:
@@ -262,13 +262,19 @@ def weather_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     return memory_scores(numbered, {"weather_score": "_cost"}, pl.weights, pl.params).select("seq", "pair_id", "weather_score")
 
 
-def reading_features(spark: SparkSession, data_dir: str, as_of=None, csv_folder: str | None = None) -> DataFrame:
-    """The feature table of all profiled segments; exported as CSV per segment to the new ``csv_folder`` if given."""
+def reading_features(spark: SparkSession, data_dir: str, as_of=None, csv_folder: str | None = None, store: str | None = None) -> DataFrame:
+    """The feature table of all profiled segments.
+
+    Written sorted by segment and tick to the new folder ``store``, and as CSV per segment to the new ``csv_folder``, if given.
+    """
     from analogcast.operators.features import FEATURE_COLUMNS
 
     found = _pl(spark, data_dir, reuse=True).features(as_of).select(*FEATURE_COLUMNS)
     if csv_folder is not None:
         export_features_csv(found, csv_folder)
+    if store is not None:
+        write_features(found, store)
+        return spark.read.schema(found.schema).parquet(store)
     return found
 
 
