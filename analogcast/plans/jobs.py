@@ -21,6 +21,7 @@ from analogcast.operators.departures import trip_minutes
 from analogcast.operators import profile as P
 from analogcast.operators.episodes import slowdown_episodes as _slowdown_episodes
 from analogcast.operators.episodes import tick_departures
+from analogcast.operators.storms import storm_effects as _storm_effects
 from analogcast.operators.profile_moves import weekly_moves
 from analogcast.operators.feed_history import feed_speeds, missing_speeds
 from analogcast.operators.features import attach_residual, attach_weather, memory_scores, number_rows
@@ -285,6 +286,13 @@ def slowdown_episodes(spark: SparkSession, data_dir: str, drop: float = 15, gap_
     return attach_weather(found, pl.assignment(), pl.hourly).select("pair_id", "start_ts", "end_ts", "ticks", "worst", "weather")
 
 
+def storm_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each spell of bad weather pressed each segment below its usual speed, and when it was back to usual."""
+    pl = _pl(spark, data_dir, reuse=True)
+    nearest = _nearest_station(_segment_centroids(pl.segments), pl.stations)
+    return _storm_effects(attach_residual(pl.clean, pl.profile()), nearest, pl.hourly)
+
+
 # ---- live feeds and pages ------------------------------------------------------
 
 def current_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
