@@ -609,7 +609,7 @@ def forecast_documents(spark: SparkSession, data_dir: str, as_of=None, out_dir=N
 
 def _stream_start(pl: Pipeline, profile_end) -> datetime:
     """The last moment before ``profile_end``; by default the day of the earliest current payload begins there."""
-    from analogcast.streaming.feeds import on_time
+    from analogcast.streaming.feed_state import on_time
 
     if profile_end is None:
         first = on_time(pl.snapshots)[0].agg(F.min("as_of")).first()[0]
@@ -639,7 +639,7 @@ def stream_conditions(spark: SparkSession, data_dir: str, folder=None, profile_e
 
 def _snapshot_forecasts(pl: Pipeline, moments: DataFrame, known: datetime) -> DataFrame:
     """Speed bands of each of ``moments`` from the payloads and readings up to it."""
-    from analogcast.streaming.feeds import conditions_at
+    from analogcast.streaming.feed_state import conditions_at
 
     profile = pl.full_profile(pl.profile(known), as_of=known)
     return pl.forecasts_at(moments, materialize(conditions_at(moments, pl.snapshots, profile, pl.weights)), known)
@@ -650,7 +650,7 @@ def departure_advice(spark: SparkSession, data_dir: str, profile_end=None) -> Da
 
     Speeds are the medians of the newest run of :func:`stream_forecasts`.
     """
-    from analogcast.streaming.feeds import on_time
+    from analogcast.streaming.feed_state import on_time
 
     pl = _pl(spark, data_dir, reuse=True)
     newest = materialize(on_time(pl.snapshots)[0].agg(F.max("as_of").alias("as_of")))
@@ -661,8 +661,8 @@ def departure_advice(spark: SparkSession, data_dir: str, profile_end=None) -> Da
 def stream_forecasts(spark: SparkSession, data_dir: str, folder=None, profile_end=None) -> DataFrame:
     """Forecast documents issued by a stream, one run for each landed current-feed snapshot.
 
-    The snapshots of a micro-batch are forecast in one search, each from readings and payloads up to its own
-    moment. Runs are archived under ``<folder>/documents``; the result lists every archived document with
+    The snapshots of a micro-batch are forecast in one search, each from the readings up to its own moment and the
+    payloads up to it that have landed. Runs are archived under ``<folder>/documents``; the result lists every archived document with
     its run. ``profile_end`` is that of :func:`stream_conditions`.
     """
     from analogcast.streaming import feeds as S
@@ -670,12 +670,14 @@ def stream_forecasts(spark: SparkSession, data_dir: str, folder=None, profile_en
     pl = _pl(spark, data_dir, reuse=True)
     known = _stream_start(pl, profile_end)
 
-    def issue(moments: DataFrame) -> DataFrame:
-        documents = D.forecast_documents(_snapshot_forecasts(pl, moments, known), F.col("as_of"), ("as_of", "pair_id"))
+    profile = materialize(pl.full_profile(pl.profile(known), as_of=known))
+
+    def issue(moments: DataFrame, conditions: DataFrame) -> DataFrame:
+        documents = D.forecast_documents(pl.forecasts_at(moments, conditions, known), F.col("as_of"), ("as_of", "pair_id"))
         return documents.select(F.date_format("as_of", "yyyyMMdd'T'HHmmss").alias("run"), "doc")
 
     folder = folder or work_folder(spark, "stream_forecasts", data_dir)
-    return S.forecast_batches(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", folder, issue)
+    return S.forecast_batches(spark, f"{data_dir.rstrip('/')}/feed_snapshots.parquet", folder, pl.weights, profile, issue)
 
 
 def request_forecasts(spark: SparkSession, data_dir: str, archive_end=None) -> DataFrame:

@@ -88,12 +88,9 @@ def _number(v, path: str):
     return parse_speed(F.try_variant_get(v, path, "string"))
 
 
-def current_feed_rows(snapshots: DataFrame) -> FeedRows:
-    """One row per current snapshot and segment: live speed and stale flag."""
-    snaps = current_snapshots(snapshots)
-    rows = snaps.rows.select(
-        "snapshot_id", "landed_at", "as_of", F.explode("_pairs").alias("_key", "_entry")
-    ).select(
+def live_speeds(current: DataFrame) -> DataFrame:
+    """One row per segment of each payload that :func:`current_snapshots` gives: live speed and stale flag."""
+    return current.select("snapshot_id", "landed_at", "as_of", F.explode("_pairs").alias("_key", "_entry")).select(
         "snapshot_id",
         "landed_at",
         "as_of",
@@ -101,7 +98,12 @@ def current_feed_rows(snapshots: DataFrame) -> FeedRows:
         _number(F.col("_entry"), "$.speed").alias("speed"),
         _flag(F.col("_entry")).alias("stale"),
     ).filter(F.col("pair_id").isNotNull())
-    return FeedRows(rows=rows, quarantine=snaps.quarantine)
+
+
+def current_feed_rows(snapshots: DataFrame) -> FeedRows:
+    """One row per current snapshot and segment: live speed and stale flag."""
+    snaps = current_snapshots(snapshots)
+    return FeedRows(rows=live_speeds(snaps.rows), quarantine=snaps.quarantine)
 
 
 def recent_snapshots(snapshots: DataFrame) -> FeedRows:
@@ -140,11 +142,9 @@ def recent_keys(recent: DataFrame) -> DataFrame:
     )
 
 
-def recent_feed_rows(snapshots: DataFrame) -> FeedRows:
-    """One row per recent snapshot, segment and list position; age 0 is the newest value."""
-    snaps = recent_snapshots(snapshots)
-    keys = recent_keys(snaps.rows).filter(F.col("values").isNotNull())
-    rows = keys.select(
+def aged_speeds(keys: DataFrame) -> DataFrame:
+    """One row per list position of what :func:`recent_keys` gives; age 0 is the newest value."""
+    return keys.filter(F.col("values").isNotNull()).select(
         "snapshot_id", "start", "pair_id", F.size("values").alias("_n"),
         F.posexplode("values").alias("pos", "speed"),
     ).select(
@@ -155,4 +155,9 @@ def recent_feed_rows(snapshots: DataFrame) -> FeedRows:
         (F.col("_n") - 1 - F.col("pos")).cast("int").alias("age"),
         "speed",
     )
-    return FeedRows(rows=rows, quarantine=snaps.quarantine)
+
+
+def recent_feed_rows(snapshots: DataFrame) -> FeedRows:
+    """One row per recent snapshot, segment and list position; age 0 is the newest value."""
+    snaps = recent_snapshots(snapshots)
+    return FeedRows(rows=aged_speeds(recent_keys(snaps.rows)), quarantine=snaps.quarantine)
