@@ -39,6 +39,10 @@ class ForecastParams:
     smoothing_before: int = 6
     smoothing_after: int = 5
     memory: int = 72
+    # What memories look back over and futures look ahead over: "row" counts a segment's readings, "time" five-minute steps.
+    step: str = "row"
+    # What past traffic is ranked by: its "memory" of the hours before, or the "residual" of the moment alone.
+    traffic_measure: str = "memory"
     weather_band_fraction: float = 0.3
     weather_band_floor: float = 2.0
     traffic_band: float = 0.1

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from analogcast.config import DEFAULT_PARAMS, SLOTS_PER_DAY, ForecastParams
-from analogcast.functions.timegrid import circular_distance
+from analogcast.functions.timegrid import circular_distance, tick_of
 from analogcast.operators.ordering import bucket_of, quantile_cuts, rank_in_buckets
 from analogcast.session import materialize
 
@@ -177,6 +177,15 @@ def chosen_analogs(levelled: DataFrame, relaxed: DataFrame) -> DataFrame:
     return levelled.join(ok, KEYS).filter(F.col("level") <= F.col("_chosen")).drop("_chosen")
 
 
+def timed_futures(analogs: DataFrame, features: DataFrame, horizon: int) -> DataFrame:
+    """Each analog paired with the mean residual of the five-minute ticks 1..H after it inside the date range.
+
+    A tick without a reading gives no row. A tick that the range cuts gives none either.
+    """
+    ticks = features.groupBy("pair_id", tick_of(F.col("ts")).alias("row_no")).agg(F.max("ts").alias("ts"), F.avg("residual").alias("residual"))
+    return analog_futures(analogs.withColumn("row_no", tick_of(F.col("ts"))), ticks, horizon)
+
+
 def analog_futures(analogs: DataFrame, features: DataFrame, horizon: int) -> DataFrame:
     """Each analog paired with the residual of the rows 1..H after it inside the date range.
 

@@ -113,6 +113,56 @@ def memory_scores(
     return df.withColumn("_block", F.explode(blocks)).groupBy(*keys, "_block").applyInArrow(score, schema)
 
 
+def timed_memory_scores(
+    df: DataFrame,
+    inputs: dict[str, str],
+    weights: Sequence[float],
+    params: ForecastParams = DEFAULT_PARAMS,
+    keys: Sequence[str] = ("pair_id",),
+) -> DataFrame:
+    """Like :func:`memory_scores`, with lags in five-minute ticks instead of rows.
+
+    A weight belongs to the tick so many steps back. Ticks without a reading
+    count 0, and several readings of one tick count as their mean, so an outage
+    does not draw older traffic nearer. Rows of one tick share a score. The sum
+    is divided by the weights' total until the group's first tick is
+    ``len(weights)`` ticks back.
+    """
+    m, block = len(weights), params.memory_block_rows
+    total = float(sum(weights))
+    if block < m:
+        raise ValueError("memory_block_rows must be at least the memory length")
+    first = df.groupBy(*keys).agg(F.min("tick").alias("_first"))
+    own = F.floor(F.col("tick") / block)
+    blocks = F.when(F.pmod(F.col("tick"), F.lit(block)) >= block - m, F.array(own, own + 1)).otherwise(F.array(own))
+    kernel = np.concatenate([[0.0], np.asarray(weights, dtype="float64")])
+    columns = df.columns
+    schema = StructType(df.schema.fields + [StructField(out, DoubleType()) for out in inputs])
+
+    def score(table: pa.Table) -> pa.Table:
+        ticks, number = table["tick"].to_numpy(), table["_block"][0].as_py()
+        at = ticks - (number * block - m)
+        whole = ticks - table["_first"].to_numpy() >= m
+        scored = table.select(columns)
+        for out, col in inputs.items():
+            values = table[col].cast(pa.float64())
+            known = values.is_valid().to_numpy()
+            sums = np.bincount(at[known], values.fill_null(0.0).to_numpy()[known], block + m)
+            means = sums / np.maximum(np.bincount(at[known], minlength=block + m), 1)
+            raw = np.convolve(means, kernel)[at]
+            scored = scored.append_column(out, pa.array(np.where(whole, raw, raw / total)))
+        return scored.filter(pa.array(ticks // block == number))
+
+    return df.join(first, list(keys)).select(*columns, "_first", F.explode(blocks).alias("_block")).groupBy(*keys, "_block").applyInArrow(score, schema)
+
+
+def memories(df: DataFrame, inputs: dict[str, str], weights: Sequence[float], params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
+    """Memory scores of each segment's rows, by rows or by time as ``params.step`` says."""
+    if params.step not in ("row", "time"):
+        raise ValueError(f"unknown step: {params.step!r}")
+    return (memory_scores if params.step == "row" else timed_memory_scores)(df, inputs, weights, params)
+
+
 def build_features(
     clean: DataFrame,
     profile: DataFrame,
@@ -130,5 +180,5 @@ def build_features(
     )
     kept = [c for c in FEATURE_COLUMNS if c not in ("traffic_score", "weather_score")] + ["snapped", "week_slot", "station_code"]
     scores = {"traffic_score": "residual", "weather_score": "_cost"}
-    scored = memory_scores(with_weather.select(*kept, "_cost"), scores, weights, params)
+    scored = memories(with_weather.select(*kept, "_cost"), scores, weights, params)
     return scored.select(*FEATURE_COLUMNS, "snapped", "week_slot", "station_code")

@@ -2,40 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from analogcast.sources.catalog import live_station_candidates, segment_centroids
 
 
+# Sides of the cells of each grid in degrees, each four times the one before. The last cell holds the whole map.
+CELL_DEGREES = tuple(4.0**i / 32 for i in range(8))
+
+
+def _cell(level: int, lat, lon, north: int = 0, east: int = 0) -> Column:
+    """The cell of a position in a grid, or one so many cells north and east of it."""
+    if level == len(CELL_DEGREES) - 1:
+        return F.struct(F.lit(level).alias("level"), F.lit(0).cast("long").alias("y"), F.lit(0).cast("long").alias("x"))
+    side = CELL_DEGREES[level]
+    return F.struct(F.lit(level).alias("level"), (F.floor(lat / side) + north).alias("y"), (F.floor(lon / side) + east).alias("x"))
+
+
+def _around(level: int) -> list[Column]:
+    """A position's own cell and the eight next to it; one cell for the whole map."""
+    steps = (0,) if level == len(CELL_DEGREES) - 1 else (-1, 0, 1)
+    return [_cell(level, F.col("lat"), F.col("lon"), north, east) for north in steps for east in steps]
+
+
 def nearest_station(centroids: DataFrame, stations: DataFrame) -> DataFrame:
     """For each centroid, the live station of least squared degree distance; ties to the lower list_order.
 
-    The station list is one row that every centroid is scored against.
+    Stations stand in grids of ever wider cells. The finest grid with a station in or next to a centroid's cell bounds
+    the distance to less than three cells; the cells of the next grid around the centroid then hold every station as
+    near. So a centroid meets the stations of its surroundings only, however many there are elsewhere.
     """
-    candidates = live_station_candidates(stations)
-    table = candidates.select(
-        F.collect_list(F.struct("station_code", "lat", "lon", "list_order")).alias("_stations")
-    )
-    scored = centroids.select("pair_id", "lat", "lon").join(table, how="inner").select(
-        "pair_id",
-        F.transform(
-            "_stations",
-            lambda s: F.struct(
-                ((F.col("lat") - s["lat"]) ** 2 + (F.col("lon") - s["lon"]) ** 2).alias("d2"),
-                s["list_order"].alias("o"),
-                s["station_code"].alias("code"),
-            ),
-        ).alias("_scored"),
-    )
-    best = F.array_min("_scored")
-    return scored.filter(F.size("_scored") > 0).select(
-        "pair_id", best["code"].alias("station_code"), best["d2"].alias("dist2")
+    last = len(CELL_DEGREES) - 1
+    placed = live_station_candidates(stations).select(
+        "station_code", "list_order", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
+        F.explode(F.array(*[_cell(i, F.col("lat"), F.col("lon")) for i in range(last + 1)])).alias("_cell"),
     )
+    positions = centroids.select("lat", "lon").distinct()
+    near = positions.select("lat", "lon", F.explode(F.array(*[c for i in range(last + 1) for c in _around(i)])).alias("_cell"))
+    finest = near.join(placed.select("_cell").distinct(), "_cell").groupBy("lat", "lon").agg(F.min("_cell.level").alias("_level"))
+    wider = F.least(F.col("_level") + 1, F.lit(last))
+    searched = F.element_at(F.array(*[F.array(*_around(i)) for i in range(last + 1)]), wider + 1)
+    met = finest.select("lat", "lon", F.explode(searched).alias("_cell")).join(placed, "_cell")
+    distance = ((F.col("lat") - F.col("_lat")) ** 2 + (F.col("lon") - F.col("_lon")) ** 2).alias("dist2")
+    best = met.groupBy("lat", "lon").agg(F.min(F.struct(distance, "list_order", "station_code")).alias("_best"))
+    return centroids.select("pair_id", "lat", "lon").join(best, ["lat", "lon"]).select("pair_id", "_best.station_code", "_best.dist2")
 
 
-def station_assignment(segments: DataFrame, stations: DataFrame, default_code) -> DataFrame:
-    """Every catalog segment's nearest station, or ``default_code`` when its position is unknown."""
+def station_assignment(segments: DataFrame, stations: DataFrame, default_code, only=None) -> DataFrame:
+    """Every catalog segment's nearest station, or ``default_code`` when its position is unknown.
+
+    With ``only`` every segment has that station.
+    """
     cents = segment_centroids(segments)
     near = nearest_station(cents, stations)
     return (
@@ -47,7 +65,8 @@ def station_assignment(segments: DataFrame, stations: DataFrame, default_code) -
             "pair_id",
             "centroid_lat",
             "centroid_lon",
-            F.when(F.col("centroid_lat").isNull(), F.lit(default_code))
+            F.when(F.lit(only is not None), F.lit(only))
+            .when(F.col("centroid_lat").isNull(), F.lit(default_code))
             .otherwise(F.coalesce(F.col("station_code"), F.lit(default_code)))
             .alias("station_code"),
         )

@@ -24,7 +24,7 @@ from analogcast.operators.episodes import tick_departures
 from analogcast.operators.storms import storm_effects as _storm_effects
 from analogcast.operators.profile_moves import weekly_moves
 from analogcast.operators.feed_history import feed_speeds, missing_speeds
-from analogcast.operators.features import attach_residual, attach_weather, memory_scores, number_rows
+from analogcast.operators.features import attach_residual, attach_weather, memories, number_rows
 from analogcast.functions.weather_codes import weather_cost
 from analogcast.operators.stations import nearest_station as _nearest_station
 from analogcast.plans import requests as Q
@@ -207,12 +207,12 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return _nearest_station(_segment_centroids(pl.segments), pl.stations)
 
 
-def station_assignment(spark: SparkSession, data_dir: str, default_code=None, store: str | None = None) -> DataFrame:
-    """Every catalog segment's station: the nearest, or the default when unlocated.
+def station_assignment(spark: SparkSession, data_dir: str, default_code=None, store: str | None = None, only: str | None = None) -> DataFrame:
+    """Every catalog segment's station: the nearest, or the default when unlocated. ``only`` names one station for all.
 
     Kept as JSON documents in the folder ``store`` if given.
     """
-    found = _pl(spark, data_dir).assignment(default_code)
+    found = _pl(spark, data_dir).assignment(default_code, only)
     return found if store is None else store_version(found, store, "json")
 
 
@@ -245,22 +245,22 @@ def reading_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def traffic_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_memory(spark: SparkSession, data_dir: str, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
     """Six-hour decay-weighted memory of each reading's preceding residuals."""
-    pl = _pl(spark, data_dir)
+    pl = _pl(spark, data_dir, params)
     res = number_rows(attach_residual(pl.clean, pl.profile()), pl.params)
-    scored = memory_scores(res.select("seq", "pair_id", "row_no", "residual"), {"traffic_score": "residual"}, pl.weights, pl.params)
+    scored = memories(res.select("seq", "pair_id", "tick", "row_no", "residual"), {"traffic_score": "residual"}, pl.weights, pl.params)
     return scored.select("seq", "pair_id", "row_no", "traffic_score")
 
 
-def weather_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_memory(spark: SparkSession, data_dir: str, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
     """Six-hour decay-weighted memory of the weather cost preceding each reading."""
-    pl = _pl(spark, data_dir)
+    pl = _pl(spark, data_dir, params)
     rw = attach_weather(pl.clean, pl.assignment(), pl.hourly).withColumn(
         "_cost", weather_cost(F.col("weather"), pl.params.weather_costs)
     )
-    numbered = number_rows(rw, pl.params).select("seq", "pair_id", "row_no", "_cost")
-    return memory_scores(numbered, {"weather_score": "_cost"}, pl.weights, pl.params).select("seq", "pair_id", "weather_score")
+    numbered = number_rows(rw, pl.params).select("seq", "pair_id", "tick", "row_no", "_cost")
+    return memories(numbered, {"weather_score": "_cost"}, pl.weights, pl.params).select("seq", "pair_id", "weather_score")
 
 
 def reading_features(spark: SparkSession, data_dir: str, as_of=None, csv_folder: str | None = None, store: str | None = None) -> DataFrame:
@@ -401,21 +401,36 @@ def scenario_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- analog search and forecasts -----------------------------------------------
 
-def _stages(spark, data_dir, as_of=None, use_weather=True, use_traffic=True) -> dict:
-    return _pl(spark, data_dir, reuse=True).live_forecast_stages(as_of, use_weather, use_traffic)
+def _stages(spark, data_dir, as_of=None, start=None, end=None, conditions=None, params=DEFAULT_PARAMS) -> dict:
+    pl = _pl(spark, data_dir, params, reuse=True)
+    start, end = (None if t is None else pl.resolve_as_of(t) for t in (start, end))
+    if conditions is not None:
+        absent = {c: F.lit(0.0) for c in ("traffic_score", "weather_score", "current_speed") if c not in conditions.columns}
+        conditions = conditions.withColumns(absent)
+    return pl.live_forecast_stages(as_of, start=start, end=end, conditions=conditions)
 
 
-def weather_band_matches(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """History whose weather memory is close to each segment's current weather score."""
-    st = _stages(spark, data_dir, as_of)
-    band = A.weather_band(st["history"], st["scenario"])
+def weather_band_matches(
+    spark: SparkSession, data_dir: str, as_of=None, start=None, end=None, conditions: DataFrame | None = None, params: ForecastParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """History between ``start`` and ``end`` whose weather memory is close to each segment's current weather score.
+
+    ``conditions`` (``pair_id, weather_score``) replaces the scores of the live pages.
+    """
+    st = _stages(spark, data_dir, as_of, start, end, conditions, params)
+    band = A.weather_band(st["history"], st["scenario"], params)
     return band.select("seq", "pair_id", "row_no", "weather_score")
 
 
-def traffic_band_matches(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Weather-matched history ranked near each segment's current traffic score."""
-    st = _stages(spark, data_dir, as_of)
-    band = A.traffic_band(A.weather_band(st["history"], st["scenario"]), st["scenario"])
+def traffic_band_matches(
+    spark: SparkSession, data_dir: str, as_of=None, start=None, end=None, conditions: DataFrame | None = None, params: ForecastParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Weather-matched history ranked near each segment's current traffic score.
+
+    ``conditions`` (``pair_id, traffic_score, weather_score``) replaces the scores of the live feeds.
+    """
+    st = _stages(spark, data_dir, as_of, start, end, conditions, params)
+    band = A.traffic_band(A.weather_band(st["history"], st["scenario"], params), st["scenario"], params)
     return band.select("seq", "pair_id", "row_no", "rank", "band")
 
 
@@ -439,9 +454,9 @@ def analog_search(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return st["analogs"].select("pair_id", "seq", "ts", "row_no", "level", "traffic_score", "weather_score", "residual")
 
 
-def analog_futures(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Every analog with the residuals of the H rows after it."""
-    return _stages(spark, data_dir, as_of)["futures"].select("pair_id", "analog_seq", "horizon", "future_residual")
+def analog_futures(spark: SparkSession, data_dir: str, as_of=None, start=None, end=None, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every analog between ``start`` and ``end`` with the residuals of the ``params.horizon`` rows or steps after it."""
+    return _stages(spark, data_dir, as_of, start, end, params=params)["futures"].select("pair_id", "analog_seq", "horizon", "future_residual")
 
 
 def horizon_quantiles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -120,9 +120,9 @@ class Pipeline:
     def default_code(self):
         return _scalar(default_station_code(self.stations), "default_code")
 
-    def assignment(self, default_code=None) -> DataFrame:
+    def assignment(self, default_code=None, only=None) -> DataFrame:
         code = default_code if default_code is not None else self.default_code
-        return station_assignment(self.segments, self.stations, code)
+        return station_assignment(self.segments, self.stations, code, only)
 
     @cached_property
     def archive(self) -> weather_archive.MergedArchive:
@@ -314,7 +314,7 @@ class Pipeline:
         """
         p = self.params
         history, cands, levelled, relaxed, chosen = A.search_analogs(features, scenario, p)
-        futures = A.analog_futures(chosen, features, p.horizon)
+        futures = (A.analog_futures if p.step == "row" else A.timed_futures)(chosen, features, p.horizon)
         quant = FC.horizon_quantiles(futures, relaxed, p.horizon)
         starts = scenario.select(*A.KEYS, F.col("forecast_tick").alias("start_tick"), "baseline_week_slot")
         if borrow:
@@ -336,18 +336,23 @@ class Pipeline:
         }
 
     def live_forecast_stages(
-        self, as_of=None, use_weather: bool = True, use_traffic: bool = True, days=None, start=None, end=None, known=None
+        self, as_of=None, use_weather: bool = True, use_traffic: bool = True, days=None, start=None, end=None, known=None, conditions=None
     ) -> dict:
         """Every stage of the live forecast; analogs come from weekdays ``days`` (default: today's) between ``start`` and ``end``.
 
-        History, profile and ceilings come from readings up to ``known``, by default ``as_of``.
+        History, profile and ceilings come from readings up to ``known``, by default ``as_of``. ``conditions`` replaces
+        those of the live feeds: ``pair_id, traffic_score, weather_score, current_speed``.
         """
         as_of = self.resolve_as_of(as_of)
         known = as_of if known is None else min(known, as_of)
         profile = self.profile(known)
         features = self.history(known, start, end)
         ceilings = P.segment_ceilings(self.clean, self.segments, known, self.params.ceiling_fill)
-        conds = self._keep(("conditions", as_of, known), lambda: self.live_conditions(as_of, profile, known))
+        conds = conditions if conditions is not None else self._keep(("conditions", as_of, known), lambda: self.live_conditions(as_of, profile, known))
+        if self.params.traffic_measure == "residual":
+            features = features.withColumn("traffic_score", F.coalesce("residual", F.lit(0.0)))
+            if conditions is None:
+                conds = self._present_residuals(conds, profile, as_of)
         filters = {"use_weather": F.lit(use_weather), "use_traffic": F.lit(use_traffic)}
         scenario = self.live_scenario(as_of, conds, days).withColumns(filters)
         stages = self.forecast(scenario, features, profile, ceilings, as_of=known)
@@ -356,6 +361,13 @@ class Pipeline:
         stages["coverage"] = FC.forecast_coverage(catalog, scenario, stages["relaxed"])
         return stages
 
+    def _present_residuals(self, conditions: DataFrame, profile: DataFrame, as_of) -> DataFrame:
+        """``conditions`` with the current speed's distance from the profile median as traffic score."""
+        full = self.full_profile(profile, as_of=as_of, segments=conditions)
+        usual = P.with_week_slot(full).filter(F.col("week_slot") == moment_week_slot(as_of)).select("pair_id", F.col("p50").alias("_usual"))
+        score = F.coalesce(F.col("current_speed") - F.col("_usual"), F.lit(0.0))
+        return conditions.join(usual, "pair_id", "left").withColumn("traffic_score", score).drop("_usual")
+
     def weather_at(self, moments: DataFrame) -> DataFrame:
         """``as_of, pair_id, weather_score`` of every segment whose station has reports, at many moments."""
         pages = C.pages_in_use(self.table("station_pages"), moments)
