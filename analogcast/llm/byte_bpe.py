@@ -11,10 +11,11 @@ import base64
 import os
 import struct
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
 import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,6 +88,22 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     return b"".join([*pieces, unknown, trainer, normalizer])
 
 
+@cache
+def stand_ins() -> dict[str, str]:
+    """Characters that are letters or numbers by one Unicode version and not by another, each with one that is alike.
+
+    Texts are split as the library tiktoken splits them, whose Unicode version differs from that of ``regex``. An
+    encoding of single bytes shows which characters it takes for letters and numbers.
+    """
+    every = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000)]))
+    kind: dict[str, dict[str, str]] = {"there": {}, "here": {}}
+    for pattern, like in ((r"\p{L}+", "é"), (r"\p{N}+", "5")):
+        encoding = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        kind["there"] |= dict.fromkeys(bytes(encoding.encode_ordinary(every)).decode(), like)
+        kind["here"] |= dict.fromkeys("".join(regex.findall(pattern, every)), like)
+    return {c: kind["there"].get(c, "§") for c in kind["there"].keys() | kind["here"].keys() if kind["there"].get(c) != kind["here"].get(c)}
+
+
 class ByteBpe:
     """Encoder and decoder of one task.
 
@@ -98,25 +115,41 @@ class ByteBpe:
         self.written = (lambda i: i.to_bytes(token_bytes, "little")) if token_bytes else str
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(ranks))
         self.whole = {t.decode(): self.written(r) for t, r in ranks.items() if _is_text(t)}
-        self.split, self.known = regex.compile(SPLIT_PATTERN).findall, dict(self.whole)
+        self.split = regex.compile(SPLIT_PATTERN)
+        # Pre-tokens with characters that may split otherwise are never remembered, so they are always noticed.
+        self.unsure, self.alike = frozenset(stand_ins()), str.maketrans(stand_ins())
+        self.usual = {t: i for t, i in self.whole.items() if self.unsure.isdisjoint(t)}
+        self.known = dict(self.usual)
 
     @cached_property
     def bytes_of(self) -> dict[str, bytes]:
         return {str(r): t for t, r in self.ranks.items()}
 
+    def _merged(self, parts: list[str]) -> dict[str, str | bytes]:
+        """The ids of each of the pre-tokens ``parts``."""
+        mapped = [p.encode().decode("latin-1").translate(_TO_PRINTABLE) for p in parts]
+        return dict(zip(parts, (self.between.join(map(self.written, ids)) for ids in self.pieces.encode(mapped, num_threads=1))))
+
     def encode(self, text: str) -> str | bytes:
         """The text's token ids."""
-        parts, known = self.split(text), self.known
+        parts, known = self.split.findall(text), self.known
         if new := [p for p in set(parts) if p not in known]:
-            if len(known) > REMEMBERED + len(self.whole):
+            if not self.unsure.isdisjoint("".join(new)):
+                return self._encode_unsure(text)
+            if len(known) > REMEMBERED + len(self.usual):
                 known.clear()
-                known.update(self.whole)
+                known.update(self.usual)
                 new = [p for p in set(parts) if p not in known]
             # A pre-token that is a token itself stays one, even where merges would not lead to it.
-            mapped = [p.encode().decode("latin-1").translate(_TO_PRINTABLE) for p in new]
-            known.update(zip(new, (self.between.join(map(self.written, ids)) for ids in self.pieces.encode(mapped, num_threads=1))))
+            known.update(self._merged(new))
         return self.between.join(map(known.__getitem__, parts))
 
+    def _encode_unsure(self, text: str) -> str | bytes:
+        """The ids of a text that is split as its stand-ins are."""
+        parts = [text[m.start() : m.end()] for m in self.split.finditer(text.translate(self.alike))]
+        ids = self._merged(list(set(parts))) | self.whole
+        return self.between.join(map(ids.__getitem__, parts))
+
     def decode(self, ids: str) -> bytes:
         """The bytes that decimal ids stand for."""
         return b"".join(map(self.bytes_of.__getitem__, ids.split(","))) if ids else b""

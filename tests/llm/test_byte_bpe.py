@@ -38,9 +38,18 @@ def test_ids_and_round_trip(spark, ranks):
 
 
 def test_every_character_splits_alike(ranks):
-    """All characters but those that only newer versions of Unicode have."""
+    """All assigned characters, and those that are letters or numbers in one version of Unicode only."""
     coder, known = byte_bpe.ByteBpe(ranks), tiktoken.Encoding("t", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    assigned = [c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs")]
-    for i in range(0, len(assigned), 64):
-        text = "".join(f"a{c}a1{c}1 {c} {c}{c}" for c in assigned[i : i + 64])
+    unsure = byte_bpe.stand_ins()
+    tried = sorted({c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs")} | unsure.keys())
+    for i in range(0, len(tried), 64):
+        text = "".join(f"a{c}a1{c}1 {c} {c}{c}!" for c in tried[i : i + 64])
         assert coder.encode(text) == ",".join(map(str, known.encode_ordinary(text)))
+
+
+def test_texts_beside_those_with_newer_characters(ranks):
+    """What a text with such characters was split into has no effect on later texts."""
+    coder, known = byte_bpe.ByteBpe(ranks), tiktoken.Encoding("t", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for c in sorted(byte_bpe.stand_ins())[::500]:
+        for text in (c, f"{c}!", f"a{c}", f"a {c}!", f"5{c}5", "plain text!", f"é{c}é 's{c}"):
+            assert coder.encode(text) == ",".join(map(str, known.encode_ordinary(text))), text
