@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from analogcast.sources.catalog import live_station_candidates, segment_centroids
 
 
-# Sides of the cells of each grid in degrees, each four times the one before. The last cell holds the whole map.
-CELL_DEGREES = tuple(4.0**i / 32 for i in range(8))
+# Grids of square cells: sides of 1/32 degree in the first, four times as long in each further one. The last has one cell.
+GRIDS = 8
 
 
-def _cell(level: int, lat, lon, north: int = 0, east: int = 0) -> Column:
-    """The cell of a position in a grid, or one so many cells north and east of it."""
-    if level == len(CELL_DEGREES) - 1:
-        return F.struct(F.lit(level).alias("level"), F.lit(0).cast("long").alias("y"), F.lit(0).cast("long").alias("x"))
-    side = CELL_DEGREES[level]
-    return F.struct(F.lit(level).alias("level"), (F.floor(lat / side) + north).alias("y"), (F.floor(lon / side) + east).alias("x"))
-
-
-def _around(level: int) -> list[Column]:
-    """A position's own cell and the eight next to it; one cell for the whole map."""
-    steps = (0,) if level == len(CELL_DEGREES) - 1 else (-1, 0, 1)
-    return [_cell(level, F.col("lat"), F.col("lon"), north, east) for north in steps for east in steps]
+def _in_cells(rows: DataFrame, around: bool) -> DataFrame:
+    """``rows`` with the cell ``_y, _x`` of their position in the grid ``_grid``; with ``around`` also in each cell next to it."""
+    whole = F.col("_grid") == GRIDS - 1
+    side = F.pow(F.lit(4.0), F.col("_grid")) / 32
+    steps = F.when(whole | F.lit(not around), F.array(F.lit(0))).otherwise(F.array(*map(F.lit, (-1, 0, 1))))
+    rows = rows.withColumn("_north", F.explode(steps)).withColumn("_east", F.explode(steps))
+    cell = {to: F.when(whole, 0).otherwise(F.floor(F.col(at) / side) + F.col(step)) for to, at, step in (("_y", "lat", "_north"), ("_x", "lon", "_east"))}
+    return rows.withColumns(cell).drop("_north", "_east")
 
 
 def nearest_station(centroids: DataFrame, stations: DataFrame) -> DataFrame:
@@ -33,17 +29,14 @@ def nearest_station(centroids: DataFrame, stations: DataFrame) -> DataFrame:
     the distance to less than three cells; the cells of the next grid around the centroid then hold every station as
     near. So a centroid meets the stations of its surroundings only, however many there are elsewhere.
     """
-    last = len(CELL_DEGREES) - 1
-    placed = live_station_candidates(stations).select(
-        "station_code", "list_order", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
-        F.explode(F.array(*[_cell(i, F.col("lat"), F.col("lon")) for i in range(last + 1)])).alias("_cell"),
-    )
+    cell, every_grid = ["_grid", "_y", "_x"], F.explode(F.sequence(F.lit(0), F.lit(GRIDS - 1))).alias("_grid")
+    placed = _in_cells(live_station_candidates(stations).select("*", every_grid), around=False)
+    placed = placed.withColumnsRenamed({"lat": "_lat", "lon": "_lon"})
     positions = centroids.select("lat", "lon").distinct()
-    near = positions.select("lat", "lon", F.explode(F.array(*[c for i in range(last + 1) for c in _around(i)])).alias("_cell"))
-    finest = near.join(placed.select("_cell").distinct(), "_cell").groupBy("lat", "lon").agg(F.min("_cell.level").alias("_level"))
-    wider = F.least(F.col("_level") + 1, F.lit(last))
-    searched = F.element_at(F.array(*[F.array(*_around(i)) for i in range(last + 1)]), wider + 1)
-    met = finest.select("lat", "lon", F.explode(searched).alias("_cell")).join(placed, "_cell")
+    near = _in_cells(positions.select("*", every_grid), around=True).join(placed.select(cell).distinct(), cell)
+    finest = near.groupBy("lat", "lon").agg(F.min("_grid").alias("_grid"))
+    wider = finest.withColumn("_grid", F.least(F.col("_grid") + 1, F.lit(GRIDS - 1)))
+    met = _in_cells(wider, around=True).join(placed, cell)
     distance = ((F.col("lat") - F.col("_lat")) ** 2 + (F.col("lon") - F.col("_lon")) ** 2).alias("dist2")
     best = met.groupBy("lat", "lon").agg(F.min(F.struct(distance, "list_order", "station_code")).alias("_best"))
     return centroids.select("pair_id", "lat", "lon").join(best, ["lat", "lon"]).select("pair_id", "_best.station_code", "_best.dist2")
