@@ -36,7 +36,7 @@ from analogcast.sources.road_volumes import road_volume_table as _road_volume_ta
 from analogcast.sources.requests import resolve_scenarios
 from analogcast.session import materialize, work_folder
 from analogcast.sinks import documents as D
-from analogcast.sinks.tables import append_feed_speeds, export_features_csv, merge_stored_profiles, store_version, write_features
+from analogcast.sinks.tables import append_feed_speeds, export_features_csv, merge_stored_profiles, read_stored_profiles, store_version, write_features
 
 
 def _pl(spark, data_dir, params=None, reuse: bool = False) -> Pipeline:
@@ -140,26 +140,30 @@ def profile_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.smooth_profile(P.fill_profile(P.raw_profile_quantiles(pl.clean)), pl.params).select(*P.PROFILE_COLUMNS)
 
 
+def _new_profiles(pl: Pipeline, stored: DataFrame | None, as_of=None) -> DataFrame:
+    """Profiles of the segments that ``stored`` lacks; readings of the others are dropped before they are summed up."""
+    if stored is None:
+        return pl.profile(as_of)
+    readings = pl.clean.join(stored.select("pair_id").distinct(), "pair_id", "left_anti")
+    return materialize(P.build_weekly_profile(readings, as_of, pl.params))
+
+
 def weekly_profile(spark: SparkSession, data_dir: str, as_of=None, stored: DataFrame | None = None, store=None) -> DataFrame:
     """Smoothed weekly profile; segments already stored keep their stored rows.
 
     ``stored`` is a profile table already read; ``store`` a profile table folder
     that gains the profiles of segments it does not hold.
     """
-    built = _pl(spark, data_dir).profile(as_of)
+    pl = _pl(spark, data_dir)
     if store is not None:
-        return merge_stored_profiles(built, store)
-    if stored is None:
-        return built
-    return P.merge_profiles(stored, built)
+        return merge_stored_profiles(_new_profiles(pl, read_stored_profiles(spark, store), as_of), store)
+    built = _new_profiles(pl, stored, as_of)
+    return built if stored is None else P.merge_profiles(stored, built)
 
 
 def profile_merge(spark: SparkSession, data_dir: str, stored: DataFrame | None = None, store: str | None = None) -> DataFrame:
     """Upsert of freshly built profiles into a stored table (empty by default), or into the one in the folder ``store``."""
-    built = _pl(spark, data_dir).profile()
-    if store is not None:
-        return merge_stored_profiles(built, store)
-    return P.merge_profiles(built.limit(0) if stored is None else stored, built)
+    return weekly_profile(spark, data_dir, stored=stored, store=store)
 
 
 def profile_upkeep(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
