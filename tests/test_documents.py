@@ -1,10 +1,16 @@
 """Document sinks: written and read back."""
 
 import gzip
+import io
 import json
 import os
+from contextlib import redirect_stdout
+from datetime import datetime
+
+from pyspark.sql import functions as F
 
 from analogcast.plans import jobs
+from analogcast.sinks import documents as D
 from analogcast.sinks.documents import read_model_documents
 
 
@@ -72,3 +78,19 @@ def test_features_written_and_read_back(spark, small_dir, tmp_path):
     out = str(tmp_path / "features")
     write_features(feats, out)
     assert spark.read.parquet(out).count() == feats.count()
+
+
+def test_report_documents_gather_a_days_readings_at_most(spark):
+    """Readings and speeds are made up for the test: two days, one speed missing, landed in no order."""
+    t = lambda day, hour: datetime(2012, 1, day, hour)
+    made = [(1, 4, t(2, 1), 40.5), (1, 3, t(1, 9), None), (1, 2, t(2, 1), 39.0), (1, 1, t(1, 8), 60.0), (2, 5, t(1, 0), 7.0)]
+    report = spark.createDataFrame(made, "pair_id long, seq long, snapped timestamp_ntz, speed double").withColumn("insert_time", F.date_format("snapped", D.ISO_FORMAT))
+    docs = D.report_documents(report)
+    told = {r.pair_id: json.loads(r.doc)[str(r.pair_id)] for r in docs.collect()}
+    assert told[1] == {"speed": [60.0, "null", 39.0, 40.5], "insert_time": ["2012-01-01T08:00:00", "2012-01-01T09:00:00", "2012-01-02T01:00:00", "2012-01-02T01:00:00"]}
+    assert told[2] == {"speed": [7.0], "insert_time": ["2012-01-01T00:00:00"]}
+    out = io.StringIO()
+    with redirect_stdout(out):
+        docs.explain()
+    gathered = [line for line in out.getvalue().splitlines() if "collect_list" in line]
+    assert gathered and not any("snapped" in line for line in gathered)
