@@ -11,8 +11,12 @@ import base64
 import os
 import struct
 from collections.abc import Callable
-from functools import cache, cached_property
+from functools import cache
+from itertools import accumulate, chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 import tiktoken
@@ -54,6 +58,8 @@ def _printable() -> list[str]:
 PRINTABLE = _printable()
 # The same mapping for str.translate of text read as Latin-1.
 _TO_PRINTABLE = {b: c for b, c in enumerate(PRINTABLE)}
+_BREAK = "\ud800"
+_PRINTED_BREAK = "".join(PRINTABLE[b] for b in _BREAK.encode("utf-8", "surrogatepass"))
 
 
 def _field(number: int, value: bytes | str | int | float) -> bytes:
@@ -105,54 +111,64 @@ def stand_ins() -> dict[str, str]:
 
 
 class ByteBpe:
-    """Encoder and decoder of one task.
+    """Encoder and decoder of one task. Ids are held as numbers of four bytes, lowest first."""
 
-    Ids are written in decimal and joined by commas, or with ``token_bytes`` as so many bytes each, lowest first.
-    """
-
-    def __init__(self, ranks: dict[bytes, int], token_bytes: int | None = None):
-        self.ranks, self.between = ranks, b"" if token_bytes else ","
-        self.written = (lambda i: i.to_bytes(token_bytes, "little")) if token_bytes else str
+    def __init__(self, ranks: dict[bytes, int]):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(ranks))
-        self.whole = {t.decode(): self.written(r) for t, r in ranks.items() if _is_text(t)}
+        self.whole = {t.decode(): r.to_bytes(4, "little") for t, r in ranks.items() if _is_text(t)}
         self.split = regex.compile(SPLIT_PATTERN)
         # Pre-tokens with characters that may split otherwise are never remembered, so they are always noticed.
         self.unsure, self.alike = frozenset(stand_ins()), str.maketrans(stand_ins())
         self.usual = {t: i for t, i in self.whole.items() if self.unsure.isdisjoint(t)}
         self.known = dict(self.usual)
+        self.tokens = pa.array(sorted(ranks, key=ranks.get), pa.binary())
+        self.decimals = pa.array(map(str, range(len(ranks))), pa.string())
 
-    @cached_property
-    def bytes_of(self) -> dict[str, bytes]:
-        return {str(r): t for t, r in self.ranks.items()}
-
-    def _merged(self, parts: list[str]) -> dict[str, str | bytes]:
+    def _merged(self, parts: list[str]) -> dict[str, bytes]:
         """The ids of each of the pre-tokens ``parts``."""
-        mapped = [p.encode().decode("latin-1").translate(_TO_PRINTABLE) for p in parts]
-        return dict(zip(parts, (self.between.join(map(self.written, ids)) for ids in self.pieces.encode(mapped, num_threads=1))))
-
-    def encode(self, text: str) -> str | bytes:
-        """The text's token ids."""
-        parts, known = self.split.findall(text), self.known
-        if new := [p for p in set(parts) if p not in known]:
-            if not self.unsure.isdisjoint("".join(new)):
-                return self._encode_unsure(text)
-            if len(known) > REMEMBERED + len(self.usual):
-                known.clear()
-                known.update(self.usual)
-                new = [p for p in set(parts) if p not in known]
+        # All are mapped at once: no text holds a lone surrogate, so its bytes tell them apart.
+        mapped = _BREAK.join(parts).encode("utf-8", "surrogatepass").decode("latin-1").translate(_TO_PRINTABLE).split(_PRINTED_BREAK)
+        found = self.pieces.encode(mapped, num_threads=1)
+        packed = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        ends = list(accumulate((4 * len(ids) for ids in found), initial=0))
+        return {part: packed[a:b] for part, a, b in zip(parts, ends, ends[1:])}
+
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text."""
+        if len(self.known) > REMEMBERED + len(self.usual):
+            self.known = dict(self.usual)
+        split = [self.split.findall(t) for t in texts]
+        new = set().union(*split).difference(self.known)
+        odd = set() if self.unsure.isdisjoint("".join(new)) else {p for p in new if not self.unsure.isdisjoint(p)}
+        if new := list(new - odd):
             # A pre-token that is a token itself stays one, even where merges would not lead to it.
-            known.update(self._merged(new))
-        return self.between.join(map(known.__getitem__, parts))
+            self.known.update(self._merged(new))
+        ids_of = self.known.__getitem__
+        return [self._packed_unsure(t) if odd and not odd.isdisjoint(parts) else b"".join(map(ids_of, parts)) for t, parts in zip(texts, split)]
 
-    def _encode_unsure(self, text: str) -> str | bytes:
+    def _packed_unsure(self, text: str) -> bytes:
         """The ids of a text that is split as its stand-ins are."""
         parts = [text[m.start() : m.end()] for m in self.split.finditer(text.translate(self.alike))]
         ids = self._merged(list(set(parts))) | self.whole
-        return self.between.join(map(ids.__getitem__, parts))
+        return b"".join(map(ids.__getitem__, parts))
+
+    def written(self, packed: list[bytes]) -> pa.Array:
+        """The ids of each text in decimal, joined by commas."""
+        return pc.binary_join(_looked_up(self.decimals, packed), ",")
+
+    def decoded(self, packed: list[bytes]) -> pa.Array:
+        """The bytes that the ids of each text stand for."""
+        return pc.binary_join(_looked_up(self.tokens, packed), b"")
 
-    def decode(self, ids: str) -> bytes:
-        """The bytes that decimal ids stand for."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.split(","))) if ids else b""
+    def encode(self, text: str) -> str:
+        """The text's token ids in decimal, joined by commas."""
+        return self.written(self.packed([text]))[0].as_py()
+
+
+def _looked_up(values: pa.Array, packed: list[bytes]) -> pa.ListArray:
+    """For each text the ``values`` at its ids."""
+    ends = pa.array(accumulate((len(p) // 4 for p in packed), initial=0), pa.int32())
+    return pa.ListArray.from_arrays(ends, values.take(pa.array(np.frombuffer(b"".join(packed), "<u4"))))
 
 
 def _is_text(token: bytes) -> bool:
@@ -175,8 +191,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -
         coder = ByteBpe(shared.value)
 
         def work(texts: Texts) -> list:
-            ids = [coder.encode(t.decode()) for t in texts.blobs()]
-            return [ids, [i.count(",") + 1 if i else 0 for i in ids], [coder.decode(i) for i in ids]]
+            packed = coder.packed([t.decode() for t in texts.blobs()])
+            return [coder.written(packed), [len(p) // 4 for p in packed], coder.decoded(packed)]
 
         return work
 
@@ -191,8 +207,15 @@ def pack_texts(docs: DataFrame, ranks: dict[bytes, int], token_bytes: int, text:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def setup() -> Callable[[Texts], list]:
-        coder = ByteBpe(shared.value, token_bytes)
-        return lambda texts: [[coder.encode(t.decode()) for t in texts.blobs()]]
+        coder = ByteBpe(shared.value)
+
+        def narrowed(packed: bytes) -> bytes:
+            ids = np.frombuffer(packed, "<u4")
+            if len(ids) and int(ids.max()) >> 8 * token_bytes:
+                raise OverflowError(f"token id {ids.max()} does not fit {token_bytes} bytes")
+            return ids.view(np.uint8).reshape(-1, 4)[:, :token_bytes].tobytes()
+
+        return lambda texts: [[narrowed(p) for p in coder.packed([t.decode() for t in texts.blobs()])]]
 
     return with_text_columns(docs, text, T.StructType([T.StructField("packed", T.BinaryType())]), setup)
 

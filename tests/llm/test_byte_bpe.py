@@ -53,3 +53,15 @@ def test_texts_beside_those_with_newer_characters(ranks):
     for c in sorted(byte_bpe.stand_ins())[::500]:
         for text in (c, f"{c}!", f"a{c}", f"a {c}!", f"5{c}5", "plain text!", f"é{c}é 's{c}"):
             assert coder.encode(text) == ",".join(map(str, known.encode_ordinary(text))), text
+
+
+def test_texts_of_a_slice_are_merged_at_once(ranks, monkeypatch):
+    """New words of many texts meet the model in one call, and each text has the ids that it has alone."""
+    coder, known = byte_bpe.ByteBpe(ranks), tiktoken.Encoding("t", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = [f"qzxv{i} wörtlich{i}\n漢{i}字  " for i in range(50)] + ["", "qzxv1"]
+    calls, merged = [], coder._merged
+    monkeypatch.setattr(coder, "_merged", lambda parts: calls.append(parts) or merged(parts))
+    packed = coder.packed(texts)
+    assert len(calls) == 1
+    assert coder.written(packed).to_pylist() == [",".join(map(str, known.encode_ordinary(t))) for t in texts]
+    assert coder.decoded(packed).to_pylist() == [t.encode() for t in texts]
