@@ -2,11 +2,12 @@
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from analogcast.config import ForecastParams
 from analogcast.functions.timegrid import from_ordinal, parse_mixed_timestamp, to_ordinal, with_grid_keys
-from analogcast.operators.features import memory_scores
+from analogcast.operators.features import memory_scores, timed_memory_scores
 from analogcast.operators.analogs import analog_futures, relaxation, severity_radius
 
 
@@ -96,3 +97,18 @@ def test_memory_of_a_split_segment_equals_that_of_one_block(spark):
 
     assert scores(3) == scores(7) == scores(1000)
     assert len(scores(3)) == 23
+
+
+@pytest.mark.parametrize("scores", [memory_scores, timed_memory_scores])
+def test_a_segment_is_scored_by_several_tasks(spark, scores):
+    """Also when its rows come from a join that left them all in one partition."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.range(400).selectExpr("7L AS pair_id", "CAST(id AS INT) AS row_no", "id AS tick", "1D AS x").repartition(4, "pair_id")
+        found = scores(rows, {"score": "x"}, [2.0, 1.0], ForecastParams(memory_block_rows=20))
+        parts = found.groupBy(F.spark_partition_id().alias("part")).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(parts) > 1 and sum(r["count"] for r in parts) == 400
