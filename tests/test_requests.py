@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from analogcast.operators import analogs as A
 from analogcast.plans import jobs, requests
+from analogcast.plans.pipeline import Pipeline
 from analogcast.sources.tables import read_table
+from analogcast.streaming.feed_state import conditions_at
 
 FORECAST = ["pair_id", "status", "horizon", "ts", "y_min", "y10", "y25", "y50", "y75", "y90", "y_max"]
 
@@ -85,3 +87,12 @@ def test_traffic_band_edges(spark, band, count, score, first, last):
     conditions = spark.createDataFrame([(0, 1, score, band)], "scenario_id int, pair_id long, traffic_score double, traffic_band double")
     kept = [r["rank"] for r in A.traffic_band(history, conditions).collect()]
     assert (min(kept), max(kept), len(kept)) == (first, last, last - first + 1)
+
+
+def test_plan_of_many_moments_does_not_hold_the_parsing_of_payloads_and_pages(spark, asked):
+    folder, at = asked
+    pl = Pipeline(spark, folder, reuse=True)
+    moments = spark.createDataFrame([(at,), (at - timedelta(days=1),)], "as_of timestamp_ntz")
+    conditions = conditions_at(moments, pl.snapshots, pl.profile(at), pl.weights)
+    read = conditions.inputFiles() + pl.weather_at(moments).inputFiles()
+    assert not [f for f in read if "feed_snapshots" in f or "station_pages" in f]
